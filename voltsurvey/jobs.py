@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltsurvey.plans import charging, codebook, decoding, facts, parking
+from voltsurvey.operators import profile
+from voltsurvey.plans import census, charging, codebook, decoding, facts, parking
+from voltsurvey.plans import census_estimates as estimates
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE, SurveyData
 from voltsurvey.session import run_folder
 from voltsurvey.sources.sinks import write_table, write_tsv_report
@@ -163,3 +165,97 @@ def charging_by_vehicle_type(spark: SparkSession, folder: str, out_dir: str | No
     path = write_tsv_report(report, f"{out_dir or run_folder(spark, 'vehicle_type_report')}/report_tsv")
     return spark.read.option("header", True).option("sep", "\t").option("nullValue", "NA") \
         .schema("veh_size string, veh_body string, n bigint, lX_gar string, lX_lot string").csv(path)
+
+
+# ---------------------------------------------------------------- census
+
+def column_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values of every census dwelling column, NULL as a value."""
+    return profile.distinct_counts(SurveyData(spark, folder).census)
+
+
+def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Census dwelling columns holding a single value (all-NULL included)."""
+    return profile.constant_columns(SurveyData(spark, folder).census)
+
+
+def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct values of every column, exact for small counts."""
+    return profile.approx_distinct_counts(SurveyData(spark, folder).census)
+
+
+def census_variable_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Dictionary variables present and varying in the dwelling records,
+    exported as a tab-separated list."""
+    data = SurveyData(spark, folder)
+    listing = census.variable_list(data.census, data.dictionary).drop("_file", "_row")
+    path = write_tsv_report(listing, f"{out_dir or run_folder(spark, 'census_variables')}/variables_tsv")
+    return spark.read.option("header", True).option("sep", "\t").option("nullValue", "NA").schema(
+        "pums_variable string, variable_type string, length int, description string").csv(path)
+
+
+def census_value_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-to-label maps of the kept census columns."""
+    data = SurveyData(spark, folder)
+    return census.value_maps(data.census, data.dictionary)
+
+
+def census_column_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Snake-case column names derived from dictionary descriptions."""
+    data = SurveyData(spark, folder)
+    return census.column_names(census.variable_list(data.census, data.dictionary))
+
+
+def census_household_extract(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The decoded and renamed housing extract, saved as a compressed table."""
+    data = SurveyData(spark, folder)
+    extract = census.household_extract(data.census, data.dictionary)
+    path = write_table(extract, f"{out_dir or run_folder(spark, 'census_extract')}/extract", compression="gzip")
+    return spark.read.parquet(path).select(*extract.columns)
+
+
+def census_household_extract_keep_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract with unlabelled values kept as their text."""
+    data = SurveyData(spark, folder)
+    return census.household_extract(data.census, data.dictionary, unmatched="keep")
+
+
+def census_unmapped_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of decoded census columns that have no single-code label."""
+    data = SurveyData(spark, folder)
+    return census.unmapped_values(data.census, data.dictionary)
+
+
+def census_replicate_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dwelling's replicate weights as rows."""
+    return census.replicate_weights(SurveyData(spark, folder).census)
+
+
+def puma_weighted_household_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted occupied households, persons and mean vehicles per area."""
+    return estimates.puma_weighted_household_counts(SurveyData(spark, folder).census)
+
+
+def replicate_weight_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate-weight standard errors of weighted household counts per area."""
+    return estimates.replicate_weight_standard_errors(SurveyData(spark, folder).census)
+
+
+def housing_class_weighted_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted occupied households per broad housing class."""
+    return estimates.housing_class_weighted_counts(SurveyData(spark, folder).census)
+
+
+def vehicles_available_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted distribution of households by vehicles at home, per area."""
+    return estimates.vehicles_available_distribution(SurveyData(spark, folder).census)
+
+
+def census_tenure_by_housing_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted housing class x tenure crosstab with totals."""
+    return estimates.census_tenure_by_housing_class(SurveyData(spark, folder).census)
+
+
+def puma_property_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of owner property value per area."""
+    return estimates.puma_property_value_quantiles(SurveyData(spark, folder).census)
