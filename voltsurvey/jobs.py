@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
-from voltsurvey.plans import census, charging, codebook, decoding, facts, parking
+from voltsurvey.plans import census, charging, codebook, decoding, estimation, facts, households, parking, vehicles
 from voltsurvey.plans import census_estimates as estimates
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE, SurveyData
 from voltsurvey.session import run_folder
@@ -259,3 +259,153 @@ def census_tenure_by_housing_class(spark: SparkSession, folder: str) -> DataFram
 def puma_property_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of owner property value per area."""
     return estimates.puma_property_value_quantiles(SurveyData(spark, folder).census)
+
+
+# ---------------------------------------------------------------- households and vehicles
+
+def _latest(data: SurveyData) -> DataFrame:
+    """Latest answers per household with the raw housing code kept aside."""
+    return households.latest_answers(data.households).withColumn("housing_code", F.col("housing"))
+
+
+def _charging_households(data: SurveyData) -> DataFrame:
+    latest = _latest(data)
+    decoded = decoding.decode_survey(latest, data.codebook, HOUSEHOLD_SOURCE)
+    return households.household_charging(latest, decoded, _options(data))
+
+
+def _powertrains(data: SurveyData) -> DataFrame:
+    return facts.classify_powertrain(_decoded(data, "survey_vehicles"))
+
+
+def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Households with more than one questionnaire row."""
+    return households.duplicate_submissions(SurveyData(spark, folder).households)
+
+
+def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers that changed between a household's first and latest rows."""
+    return households.resubmission_changes(SurveyData(spark, folder).households)
+
+
+def households_without_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Households that reported no vehicle."""
+    data = SurveyData(spark, folder)
+    return households.households_without_vehicles(data.households, data.vehicles)
+
+
+def orphan_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle records without a household questionnaire."""
+    data = SurveyData(spark, folder)
+    return households.orphan_vehicles(data.households, data.vehicles)
+
+
+def vehicle_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Households by number of distinct vehicles."""
+    data = SurveyData(spark, folder)
+    return households.vehicle_count_distribution(data.households, data.vehicles)
+
+
+def sample_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Households by sample source and region (latest answers)."""
+    data = SurveyData(spark, folder)
+    latest = decoding.decode_survey(households.latest_answers(data.households), data.codebook, HOUSEHOLD_SOURCE)
+    return households.sample_source_mix(latest)
+
+
+def electricity_access_by_housing(spark: SparkSession, folder: str) -> DataFrame:
+    """Households by housing type and electricity access (latest answers)."""
+    data = SurveyData(spark, folder)
+    latest = decoding.decode_survey(households.latest_answers(data.households), data.codebook, HOUSEHOLD_SOURCE)
+    return households.electricity_access_by_housing(latest)
+
+
+def household_level_charging_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional charging-access shares of households rather than vehicles."""
+    data = SurveyData(spark, folder)
+    return households.household_level_charging_shares(_charging_households(data), data.vehicles)
+
+
+def approx_households_per_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct households per decoded county."""
+    data = SurveyData(spark, folder)
+    return households.approx_households_per_county(_decoded(data, "survey_households"))
+
+
+def mileage_by_powertrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean annual mileage and fuel economy per powertrain."""
+    return vehicles.mileage_by_powertrain(_powertrains(SurveyData(spark, folder)))
+
+
+def top_vehicle_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common vehicle makes."""
+    data = SurveyData(spark, folder)
+    return vehicles.top_vehicle_makes(data.vehicles, data.make_codes)
+
+
+def _vehicle_households(data: SurveyData) -> DataFrame:
+    return vehicles.with_household(_powertrains(data), _charging_households(data)
+                                   .select("sampno", "region", "housing", "any_charging", "parking_ranking"))
+
+
+def powertrain_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles by home region and powertrain with regional shares."""
+    return vehicles.powertrain_mix_by_region(_vehicle_households(SurveyData(spark, folder)))
+
+
+def ev_adoption_by_housing(spark: SparkSession, folder: str) -> DataFrame:
+    """Plug-in share by housing type and home-charging possibility."""
+    return vehicles.ev_adoption_by_housing(_vehicle_households(SurveyData(spark, folder)))
+
+
+def ev_switch_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Conventional vehicles with home charging and a long solo commute."""
+    data = SurveyData(spark, folder)
+    return vehicles.ev_switch_candidates(_vehicle_households(data), data.persons)
+
+
+def vehicle_primary_driver_commute(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle with its primary driver's commute."""
+    data = SurveyData(spark, folder)
+    return vehicles.vehicle_primary_driver_commute(_powertrains(data), _decoded(data, "survey_persons"))
+
+
+def commute_distance_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Workers and mean commute distance per travel mode."""
+    return vehicles.commute_distance_by_mode(_decoded(SurveyData(spark, folder), "survey_persons"))
+
+
+def long_commute_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Drive-alone households with and without two long commutes."""
+    return vehicles.long_commute_households(_decoded(SurveyData(spark, folder), "survey_persons"))
+
+
+# ---------------------------------------------------------------- population estimates
+
+def statewide_home_charging_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Census households able to charge at home, by housing class."""
+    data = SurveyData(spark, folder)
+    return estimation.statewide_home_charging_estimate(
+        estimates.housing_class_weighted_counts(data.census),
+        estimation.survey_class_shares(_charging_households(data)))
+
+
+def statewide_estimate_standard_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate-weight standard error of the statewide estimate."""
+    data = SurveyData(spark, folder)
+    return estimation.statewide_estimate_standard_error(
+        estimates.replicate_census_counts(data.census),
+        estimation.survey_class_shares(_charging_households(data)))
+
+
+def rake_survey_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey household weights raked to census housing and vehicle totals."""
+    data = SurveyData(spark, folder)
+    return estimation.rake_survey_weights(households.latest_answers(data.households), data.vehicles, data.census)
+
+
+def weighted_charging_shares_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Household charging shares per region with raked weights."""
+    data = SurveyData(spark, folder)
+    raked = estimation.rake_survey_weights(households.latest_answers(data.households), data.vehicles, data.census)
+    return estimation.weighted_charging_shares_by_region(raked, _charging_households(data))

@@ -1,16 +1,34 @@
 """Column profiles of wide tables: exact and approximate distinct counts and
-constant-column detection, each as one aggregate over all columns."""
+constant-column detection.
+
+Wide tables are profiled in chunks of ``CHUNK_COLUMNS`` columns.  Each chunk
+is its own small aggregate over a scan of just its columns (Parquet reads
+only those), so the generated code stays compact, and the chunks run as
+independent stages: the work spreads over the cluster even when the file
+arrives in few splits.  The results are stacked with ``unionByName``.
+"""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CHUNK_COLUMNS = 20
 # Columns whose estimated distinct count is at most this are recounted exactly.
 EXACT_RECOUNT_LIMIT = 1000
 
 
-def _long_text(df: DataFrame, columns: list[str]) -> DataFrame:
+def column_chunks(columns: list[str], size: int = CHUNK_COLUMNS) -> list[list[str]]:
+    return [columns[i:i + size] for i in range(0, len(columns), size)]
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def long_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """(name, value-as-text) rows, one per input row and column."""
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns
@@ -20,12 +38,12 @@ def _long_text(df: DataFrame, columns: list[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact distinct values per column, NULL counting as one value.
 
-    Values compare as text, so ``01`` and ``1`` differ.  The (column, value)
-    pairs are combined in each map task before the shuffle, so a column with
-    few values costs few shuffled rows however long the table is.
+    Values compare as text, so ``01`` and ``1`` differ.  Distinct (column,
+    value) pairs are combined in each map task before the shuffle, so a column
+    with few values costs few shuffled rows however long the table is.
     """
     columns = columns or df.columns
-    pairs = _long_text(df, columns).distinct()
+    pairs = _stack([long_text(df, chunk).distinct() for chunk in column_chunks(columns)])
     return pairs.groupBy(F.col("name").alias("pums_variable")).agg(F.count(F.lit(1)).alias("uniques"))
 
 
@@ -33,41 +51,46 @@ def constant_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Columns holding one value over a non-empty table, all-NULL included,
     with that value as text (NULL for an all-NULL column).
 
-    One aggregate of count, min and max per column; no distinct counting.
+    Count, min and max per column, with no distinct counting.
     """
     columns = columns or df.columns
-    stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[
-        F.struct(F.count(c).alias("n"), F.min(c).cast("string").alias("lo"),
-                 F.max(c).cast("string").alias("hi")).alias(f"_s{i}") for i, c in enumerate(columns)])
-    rows = stats.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("pums_variable"), F.col(f"_s{i}").alias("s")) for i, c in enumerate(columns)
-    ])).alias("_c"))
-    const = (F.col("_rows") > 0) & ((F.col("_c.s.n") == 0) |
-                                    ((F.col("_c.s.n") == F.col("_rows")) & (F.col("_c.s.lo") == F.col("_c.s.hi"))))
-    return rows.where(const).select(F.col("_c.pums_variable").alias("pums_variable"),
-                                    F.col("_c.s.lo").alias("value_text"))
+    parts = []
+    for chunk in column_chunks(columns):
+        stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[
+            F.struct(F.count(c).alias("n"), F.min(c).cast("string").alias("lo"),
+                     F.max(c).cast("string").alias("hi")).alias(f"_s{i}") for i, c in enumerate(chunk)])
+        parts.append(stats.select("_rows", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("pums_variable"), F.col(f"_s{i}").alias("s")) for i, c in enumerate(chunk)
+        ])).alias("_c")).select("_rows", "_c.pums_variable", "_c.s.*"))
+    rows = _stack(parts)
+    const = (F.col("_rows") > 0) & ((F.col("n") == 0) | ((F.col("n") == F.col("_rows")) & (F.col("lo") == F.col("hi"))))
+    return rows.where(const).select("pums_variable", F.col("lo").alias("value_text"))
 
 
 def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01,
                            exact_limit: int = EXACT_RECOUNT_LIMIT) -> DataFrame:
     """Estimated distinct non-NULL values per column, exact for small counts.
 
-    A HyperLogLog++ sketch per column (relative standard deviation ``rsd``)
-    runs in one pass.  Columns whose estimate is at most ``exact_limit`` are
-    then counted exactly in a second pass over just those columns; their
-    (column, value) pairs are few, so that pass shuffles little.
+    One HyperLogLog++ sketch (relative standard deviation ``rsd``) per column
+    name, merged across tasks.  Columns whose estimate is at most
+    ``exact_limit`` are then counted exactly over just those columns, whose
+    (column, value) pairs are few.
     """
     columns = columns or df.columns
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_e{i}") for i, c in enumerate(columns)]).first()
-    small = [c for i, c in enumerate(columns) if est[f"_e{i}"] <= exact_limit]
-    spark = df.sparkSession
-    estimates = spark.createDataFrame([(c, int(est[f"_e{i}"])) for i, c in enumerate(columns)],
-                                      "pums_variable string, approx_uniques bigint")
+    sketch = _stack([long_text(df, chunk).where(F.col("value").isNotNull())
+                     .groupBy("name").agg(F.approx_count_distinct("value", rsd).alias("_est"))
+                     for chunk in column_chunks(columns)])
+    estimates = {r["name"]: r["_est"] for r in sketch.collect()}
+    small = [c for c in columns if estimates.get(c, 0) <= exact_limit]
+    est = df.sparkSession.createDataFrame([(c, int(estimates.get(c, 0))) for c in columns],
+                                          "pums_variable string, _est bigint")
     if small:
-        exact = (_long_text(df, small).where(F.col("value").isNotNull()).distinct()
-                 .groupBy(F.col("name").alias("pums_variable")).agg(F.count(F.lit(1)).alias("_exact")))
-        estimates = estimates.join(exact, "pums_variable", "left").select(
-            "pums_variable",
-            F.when(F.col("pums_variable").isin(small), F.coalesce("_exact", F.lit(0)))
-             .otherwise(F.col("approx_uniques")).cast("bigint").alias("approx_uniques"))
-    return estimates.withColumn("constant_flag", F.col("approx_uniques") <= 1)
+        exact = _stack([long_text(df, chunk).where(F.col("value").isNotNull()).distinct()
+                        for chunk in column_chunks(small)])
+        exact = exact.groupBy(F.col("name").alias("pums_variable")).agg(F.count(F.lit(1)).alias("_exact"))
+        est = est.join(exact, "pums_variable", "left")
+    else:
+        est = est.withColumn("_exact", F.lit(None).cast("bigint"))
+    value = F.when(F.col("pums_variable").isin(small), F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
+    return est.select("pums_variable", value.cast("bigint").alias("approx_uniques"),
+                      (value <= 1).alias("constant_flag"))

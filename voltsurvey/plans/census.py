@@ -36,12 +36,17 @@ def dict_order() -> Column:
     return F.struct("_file", "_row")
 
 
-def variable_list(census: DataFrame, dictionary: DataFrame, constants: DataFrame | None = None) -> DataFrame:
+def constant_names(census: DataFrame) -> list[str]:
+    """Names of the constant columns; bounded by the table's width."""
+    return [r["pums_variable"] for r in constant_columns(census).collect()]
+
+
+def variable_list(census: DataFrame, dictionary: DataFrame, constants: list[str] | None = None) -> DataFrame:
     """Dictionary variables present in the dwelling records and not constant."""
-    constants = constants if constants is not None else constant_columns(census)
-    names = dictionary.where((F.col("identifying_flag") == "NAME") & F.col("pums_variable").isin(census.columns))
-    return (names.join(F.broadcast(constants.select("pums_variable")), "pums_variable", "left_anti")
-            .select("pums_variable", "variable_type", "length",
+    constants = constants if constants is not None else constant_names(census)
+    varying = [c for c in census.columns if c not in constants]
+    names = dictionary.where((F.col("identifying_flag") == "NAME") & F.col("pums_variable").isin(varying))
+    return (names.select("pums_variable", "variable_type", "length",
                     F.col("starting_value").alias("description"), "_file", "_row"))
 
 
@@ -52,15 +57,14 @@ def column_names(variables: DataFrame) -> DataFrame:
     return first.select("pums_variable", snake_case(first_run(F.col("description"), NAME_RUN)).alias("name_use"))
 
 
-def value_maps(census: DataFrame, dictionary: DataFrame, constants: DataFrame | None = None,
+def value_maps(census: DataFrame, dictionary: DataFrame, constants: list[str] | None = None,
                columns: list[str] = EXTRACT_COLUMNS) -> DataFrame:
     """(pums_variable, value, text): single-code labels of the kept, varying
     columns, first label in dictionary order."""
-    constants = constants if constants is not None else constant_columns(census)
-    vals = dictionary.where((F.col("identifying_flag") == "VAL") & F.col("pums_variable").isin(columns)
-                            & ~F.col("pums_variable").isin(*UNDECODED)
+    constants = constants if constants is not None else constant_names(census)
+    decoded = [c for c in columns if c not in constants and c not in UNDECODED]
+    vals = dictionary.where((F.col("identifying_flag") == "VAL") & F.col("pums_variable").isin(decoded)
                             & (F.col("starting_value") == F.col("ending_value")))
-    vals = vals.join(F.broadcast(constants.select("pums_variable")), "pums_variable", "left_anti")
     return vals.groupBy("pums_variable", F.col("starting_value").alias("value")).agg(
         F.min_by("description", dict_order()).alias("text"))
 
@@ -109,7 +113,7 @@ def new_names(columns: list[str], names: dict[str, str | None]) -> list[str]:
 
 def household_extract(census: DataFrame, dictionary: DataFrame, unmatched: str = "null") -> DataFrame:
     """Kept columns, decoded and renamed, in one projection (no shuffle)."""
-    constants = constant_columns(census)
+    constants = constant_names(census)
     maps = collect_maps(value_maps(census, dictionary, constants))
     names = {r["pums_variable"]: r["name_use"]
              for r in column_names(variable_list(census, dictionary, constants)).collect()}
