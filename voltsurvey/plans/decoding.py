@@ -67,8 +67,9 @@ code_labels AS (
   GROUP BY source, var_name, value)"""
 
 
-def decoded_table_cte(name: str, table: str, source: str, coded: list[str]) -> str:
-    """A CTE ``name`` holding ``table`` with its ``coded`` columns decoded."""
+def decoded_table_cte(name: str, table: str, source: str, coded: list[str], from_name: str | None = None) -> str:
+    """A CTE ``name`` holding ``table`` (read from ``from_name``, by default
+    the table itself) with its ``coded`` columns decoded."""
     from voltsurvey.sources.tables import SCHEMAS
 
     cols, joins = [], []
@@ -79,7 +80,7 @@ def decoded_table_cte(name: str, table: str, source: str, coded: list[str]) -> s
                          f"AND l{i}.var_name = '{c}' AND l{i}.value = t.{c}")
         else:
             cols.append(f"t.{c}")
-    return f"{name} AS (SELECT {', '.join(cols)} FROM {table} t {' '.join(joins)})"
+    return f"{name} AS (SELECT {', '.join(cols)} FROM {from_name or table} t {' '.join(joins)})"
 
 
 HOUSEHOLDS_DECODED_CTE = decoded_table_cte("households_decoded", "survey_households", "survey_res_main",

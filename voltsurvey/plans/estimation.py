@@ -146,3 +146,42 @@ def weighted_charging_shares_by_region(raked: DataFrame, charging_households: Da
         F.try_divide(F.sum(F.when(F.col("_ok"), F.col("weight")).otherwise(0.0)), F.sum("weight")).alias("share"))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _estimate_ctes() -> list[str]:
+    from voltsurvey.plans.census_estimates import BLD_CLASS_SQL, OCCUPIED_SQL
+    from voltsurvey.plans.households import charging_households_ctes
+
+    survey_class = "CASE " + " ".join(f"WHEN housing_code = {c} THEN '{cls}'" for c, cls in SURVEY_HOUSING_CLASSES) + " END"
+    reps = ", ".join(f"sum(WGTP{r}) AS r{r}" for r in range(1, 81))
+    return charging_households_ctes() + [
+        f"""census_counts AS (
+  SELECT {BLD_CLASS_SQL} AS housing_class, sum(WGTP) AS households, {reps}
+  FROM census_households WHERE {OCCUPIED_SQL} AND BLD IS NOT NULL GROUP BY 1)""",
+        f"""survey_shares AS (
+  SELECT {survey_class} AS housing_class, count(*) AS survey_households,
+         avg(CAST(coalesce(any_charging AND parking_ranking <= {CHARGING_RANKING_LIMIT}, false) AS INTEGER)) AS share
+  FROM charging_households WHERE source IS NOT NULL AND NOT contains(source, 'ZEV') AND {survey_class} IS NOT NULL
+  GROUP BY 1)"""]
+
+
+def _with(final: str) -> str:
+    from voltsurvey.sql import with_ctes
+
+    return with_ctes(*_estimate_ctes(), final)
+
+
+STATEWIDE_HOME_CHARGING_ESTIMATE_SQL = _with("""
+SELECT coalesce(c.housing_class, s.housing_class) AS housing_class, CAST(c.households AS BIGINT) AS census_households,
+       CAST(coalesce(s.survey_households, 0) AS BIGINT) AS survey_households, s.share,
+       c.households * s.share AS estimate
+FROM census_counts c FULL JOIN survey_shares s ON s.housing_class = c.housing_class""")
+
+STATEWIDE_ESTIMATE_STANDARD_ERROR_SQL = _with(
+    "SELECT coalesce(sum(c.households * s.share), 0) AS estimate, sqrt(4.0 / 80 * ("
+    + " + ".join(f"pow(coalesce(sum(c.r{r} * s.share), 0) - coalesce(sum(c.households * s.share), 0), 2)"
+                 for r in range(1, 81))
+    + ")) AS se FROM census_counts c JOIN survey_shares s ON s.housing_class = c.housing_class "
+      "WHERE s.share IS NOT NULL")

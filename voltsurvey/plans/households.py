@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from voltsurvey.operators.keys import earliest_and_latest, latest_per_key
 from voltsurvey.plans import parking
 from voltsurvey.plans.charging import ACCESS_LEVELS
-from voltsurvey.plans.facts import any_charging
+from voltsurvey.plans.facts import any_charging, any_charging_sql
+from voltsurvey.sql import with_ctes
 
 KEY, ORDER = "sampno", "submitted_at"
 
@@ -118,3 +119,88 @@ def approx_households_per_county(decoded: DataFrame, rsd: float = 0.01) -> DataF
     """Estimated distinct households per county (HyperLogLog++), exact rows."""
     return decoded.groupBy("county").agg(
         F.approx_count_distinct(KEY, rsd).alias("households"), F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+LATEST_CTE = """
+latest AS (
+  SELECT * FROM survey_households
+  QUALIFY row_number() OVER (PARTITION BY sampno ORDER BY submitted_at DESC) = 1)"""
+
+
+def charging_households_ctes() -> list[str]:
+    """CTEs ending in ``charging_households``: latest answers per household,
+    decoded, with the raw housing code, best ranking and ``any_charging``."""
+    from voltsurvey.plans.codebook import CLEAN_CODEBOOK_CTE
+    from voltsurvey.plans.decoding import CODE_LABELS_CTE, HOUSEHOLD_CODED, decoded_table_cte
+
+    decoded = decoded_table_cte("latest_decoded", "survey_households", "survey_res_main", HOUSEHOLD_CODED,
+                                from_name="latest")
+    return [CLEAN_CODEBOOK_CTE, CODE_LABELS_CTE, LATEST_CTE, decoded, parking.best_parking_cte("latest"),
+            f"""charging_households AS (
+  SELECT d.*, l.housing AS housing_code,
+         (SELECT min(b.parking_ranking) FROM best_parking b WHERE b.sampno = d.sampno) AS parking_ranking,
+         {any_charging_sql("d.home_electricity_access")} AS any_charging
+  FROM latest_decoded d JOIN latest l ON l.sampno = d.sampno)"""]
+
+
+DUPLICATE_SUBMISSIONS_SQL = """
+SELECT sampno, count(*) AS rows, count(DISTINCT submitted_at) AS versions,
+       count(*) - count(DISTINCT submitted_at) AS exact_repeats,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM survey_households GROUP BY sampno HAVING count(*) > 1"""
+
+
+def _resubmission_sql() -> str:
+    from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS
+
+    cols = [c for c in SURVEY_HOUSEHOLDS.fieldNames() if c not in (KEY, ORDER)]
+    parts = [f"""SELECT f.sampno, '{c}' AS column_name, CAST(f.{c} AS VARCHAR) AS old_value,
+                       CAST(l.{c} AS VARCHAR) AS new_value
+                FROM firsts f JOIN lasts l ON l.sampno = f.sampno
+                WHERE f.{c} IS DISTINCT FROM l.{c}""" for c in cols]
+    return with_ctes(
+        """versions AS (SELECT sampno FROM survey_households GROUP BY sampno
+                       HAVING count(DISTINCT submitted_at) >= 2)""",
+        """firsts AS (SELECT * FROM survey_households WHERE sampno IN (SELECT sampno FROM versions)
+                     QUALIFY row_number() OVER (PARTITION BY sampno ORDER BY submitted_at) = 1)""",
+        """lasts AS (SELECT * FROM survey_households WHERE sampno IN (SELECT sampno FROM versions)
+                    QUALIFY row_number() OVER (PARTITION BY sampno ORDER BY submitted_at DESC) = 1)""",
+        "\nUNION ALL\n".join(parts))
+
+
+RESUBMISSION_CHANGES_SQL = _resubmission_sql()
+
+HOUSEHOLDS_WITHOUT_VEHICLES_SQL = """
+SELECT sampno, count(*) AS rows FROM survey_households h
+WHERE NOT EXISTS (SELECT 1 FROM survey_vehicles v WHERE v.sampno = h.sampno) GROUP BY sampno"""
+
+ORPHAN_VEHICLES_SQL = """
+SELECT DISTINCT vehicle_num, sampno, vehno FROM survey_vehicles v
+WHERE NOT EXISTS (SELECT 1 FROM survey_households h WHERE h.sampno = v.sampno)"""
+
+VEHICLE_COUNT_DISTRIBUTION_SQL = """
+SELECT CAST(coalesce(n, 0) AS INTEGER) AS vehicles, count(*) AS households
+FROM (SELECT DISTINCT sampno FROM survey_households) h
+LEFT JOIN (SELECT sampno, count(DISTINCT vehicle_num) AS n FROM survey_vehicles GROUP BY sampno) v
+  ON v.sampno = h.sampno
+GROUP BY 1"""
+
+SAMPLE_SOURCE_MIX_SQL = with_ctes(*charging_households_ctes(), """
+SELECT source, region, count(*) AS households, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM latest_decoded GROUP BY source, region""")
+
+ELECTRICITY_ACCESS_BY_HOUSING_SQL = with_ctes(*charging_households_ctes(), """
+SELECT housing, home_electricity_access, count(*) AS households,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY housing) AS share
+FROM latest_decoded GROUP BY housing, home_electricity_access""")
+
+HOUSEHOLD_LEVEL_CHARGING_SHARES_SQL = with_ctes(*charging_households_ctes(), "SELECT region, count(*) AS households, "
+    + ", ".join(f"avg(CAST(coalesce(any_charging AND parking_ranking <= {limit}, false) AS INTEGER)) AS {name}"
+                for name, limit in ACCESS_LEVELS)
+    + """ FROM charging_households c
+      WHERE source IS NOT NULL AND NOT contains(source, 'ZEV')
+        AND EXISTS (SELECT 1 FROM survey_vehicles v WHERE v.sampno = c.sampno)
+      GROUP BY region""")

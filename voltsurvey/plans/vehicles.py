@@ -107,3 +107,67 @@ def long_commute_households(persons_decoded: DataFrame) -> DataFrame:
     per = persons_decoded.where(F.col("work_mode") == DRIVE_ALONE_LABEL).groupBy(KEY).agg(
         sum_strict(F.col("work_distance") >= LONG_COMMUTE_MILES).alias("_long"))
     return per.groupBy((F.col("_long") > 1).alias("two_long_commutes")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _vehicle_sql(final: str, with_households: bool = True) -> str:
+    from voltsurvey.plans.decoding import PERSONS_DECODED_CTE
+    from voltsurvey.plans.facts import POWERTRAIN_CTE
+    from voltsurvey.plans.households import charging_households_ctes
+    from voltsurvey.sql import with_ctes
+    from voltsurvey.plans.decoding import VEHICLES_DECODED_CTE
+
+    ctes = charging_households_ctes() + [VEHICLES_DECODED_CTE, PERSONS_DECODED_CTE, POWERTRAIN_CTE,
+        """vehicle_households AS (
+  SELECT v.*, c.region, c.housing, c.any_charging, c.parking_ranking
+  FROM (SELECT DISTINCT * FROM powertrains) v JOIN charging_households c ON c.sampno = v.sampno)"""]
+    return with_ctes(*ctes, final)
+
+
+MILEAGE_BY_POWERTRAIN_SQL = _vehicle_sql("""
+SELECT ev_cat, count(*) AS vehicles, avg(annual_mileage) AS mean_annual_mileage, avg(mpg) AS mean_mpg
+FROM (SELECT DISTINCT * FROM powertrains) GROUP BY ev_cat""")
+
+TOP_VEHICLE_MAKES_SQL = f"""
+SELECT CAST(t.rank AS INTEGER) AS rank, t.make_clean, trim(m.description) AS make, t.vehicles
+FROM (SELECT make_clean, count(*) AS vehicles, row_number() OVER (ORDER BY count(*) DESC, make_clean) AS rank
+      FROM (SELECT DISTINCT vehicle_num, make_clean FROM survey_vehicles WHERE make_clean IS NOT NULL)
+      GROUP BY make_clean) t
+LEFT JOIN vehicle_make_codes m ON m.id = t.make_clean
+WHERE t.rank <= {TOP_MAKES}"""
+
+POWERTRAIN_MIX_BY_REGION_SQL = _vehicle_sql("""
+SELECT region, ev_cat, count(*) AS vehicles,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY region) AS share
+FROM vehicle_households GROUP BY region, ev_cat""")
+
+EV_ADOPTION_BY_HOUSING_SQL = _vehicle_sql(f"""
+SELECT housing, any_charging, count(*) AS vehicles,
+       avg(CASE WHEN ev_cat IN ({", ".join(f"'{p}'" for p in PLUG_IN)}) THEN 1.0 ELSE 0.0 END) AS plug_in_share
+FROM vehicle_households GROUP BY housing, any_charging""")
+
+EV_SWITCH_CANDIDATES_SQL = _vehicle_sql(f"""
+SELECT v.vehicle_num, v.sampno, v.parking_ranking AS best_ranking, p.work_distance, v.annual_mileage
+FROM vehicle_households v
+JOIN (SELECT DISTINCT * FROM survey_persons) p ON p.sampno = v.sampno AND p.perno = v.primary_driver_id
+WHERE v.ev_cat = 'ICEV' AND v.any_charging AND v.parking_ranking <= 4
+  AND p.work_mode = {DRIVE_ALONE_CODE} AND p.work_distance >= {LONG_COMMUTE_MILES}""")
+
+VEHICLE_PRIMARY_DRIVER_COMMUTE_SQL = _vehicle_sql("""
+SELECT v.vehicle_num, v.sampno, v.ev_cat, v.annual_mileage, p.perno AS driver_perno,
+       p.age_group AS driver_age_group, p.work_mode AS driver_work_mode, p.work_distance AS driver_work_distance
+FROM (SELECT DISTINCT * FROM powertrains) v
+LEFT JOIN (SELECT DISTINCT * FROM persons_decoded) p ON p.sampno = v.sampno AND p.perno = v.primary_driver_id""")
+
+COMMUTE_DISTANCE_BY_MODE_SQL = _vehicle_sql("""
+SELECT work_mode, count(*) AS persons, count(work_distance) AS with_distance, avg(work_distance) AS mean_distance
+FROM (SELECT DISTINCT * FROM persons_decoded) WHERE work_mode IS NOT NULL GROUP BY work_mode""")
+
+LONG_COMMUTE_HOUSEHOLDS_SQL = _vehicle_sql(f"""
+SELECT two_long_commutes, count(*) AS n FROM (
+  SELECT sampno,
+         CASE WHEN count(work_distance) = count(*)
+              THEN sum(CAST(work_distance >= {LONG_COMMUTE_MILES} AS INTEGER)) END > 1 AS two_long_commutes
+  FROM persons_decoded WHERE work_mode = '{DRIVE_ALONE_LABEL}' GROUP BY sampno)
+GROUP BY two_long_commutes""")
