@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
-from voltsurvey.plans import census, charging, codebook, decoding, estimation, facts, households, parking, vehicles
+from voltsurvey.plans import (
+    census, charging, codebook, decoding, estimation, facts, households, parking, upserts, vehicles,
+)
+from voltsurvey.streaming import households as streams
 from voltsurvey.plans import census_estimates as estimates
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE, SurveyData
 from voltsurvey.session import run_folder
@@ -409,3 +412,46 @@ def weighted_charging_shares_by_region(spark: SparkSession, folder: str) -> Data
     data = SurveyData(spark, folder)
     raked = estimation.rake_survey_weights(households.latest_answers(data.households), data.vehicles, data.census)
     return estimation.weighted_charging_shares_by_region(raked, _charging_households(data))
+
+
+# ---------------------------------------------------------------- merges, upserts and streams
+
+def survey_vehicle_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Vehicle records merged into a table keyed by vehicle_num."""
+    data = SurveyData(spark, folder)
+    return upserts.merge_vehicles(spark, f"{out_dir or run_folder(spark, 'vehicles')}/vehicles", data.vehicles)
+
+
+def survey_person_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Person records merged into a table keyed by (sampno, perno)."""
+    data = SurveyData(spark, folder)
+    return upserts.merge_persons(spark, f"{out_dir or run_folder(spark, 'persons')}/persons", data.persons)
+
+
+def fact_table_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The fact table kept current month by month of arriving answers."""
+    data = SurveyData(spark, folder)
+    state = out_dir or run_folder(spark, "fact_upsert")
+    cars = upserts.merge_vehicles(spark, f"{state}/vehicles", data.vehicles)
+    rebuilder = upserts.FactRebuilder(spark, state, data.households, cars, data.codebook)
+    for batch in upserts.arrival_batches(data.households):
+        rebuilder.upsert(batch)
+    return upserts.fact_table(spark, state)
+
+
+def survey_household_stream_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Household answers read as a stream and upserted by sampno."""
+    state = out_dir or run_folder(spark, "household_stream")
+    stream = streams.household_stream(spark, folder, file_glob="survey_households.parquet")
+    streams.upsert_household_stream(stream, f"{state}/households", f"{state}/checkpoint")
+    return streams.current_households(spark, f"{state}/households")
+
+
+def daily_response_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Questionnaires and households per UTC day and region, from the stream."""
+    data = SurveyData(spark, folder)
+    state = out_dir or run_folder(spark, "daily_counts")
+    lookup = decoding.survey_lookup(data.codebook, HOUSEHOLD_SOURCE, ["region"])
+    stream = streams.household_stream(spark, folder, file_glob="survey_households.parquet")
+    streams.daily_response_stream(stream, lookup, f"{state}/partials", f"{state}/checkpoint")
+    return streams.daily_response_counts(spark, f"{state}/partials")

@@ -59,4 +59,7 @@ class SurveyData:
 
     @cached_property
     def codebook(self) -> DataFrame:
-        return clean_codebook(self.codebook_rows)
+        """The clean codebook, kept in memory: it is small, fixed metadata that
+        every decode and parking lookup reads, and Spark reuses the cached
+        plan across reports.  A lost executor recomputes it from the file."""
+        return clean_codebook(self.codebook_rows).cache()
