@@ -15,6 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltsurvey.sources.tables import CENSUS_DICTIONARY
 
@@ -25,16 +26,23 @@ def read_census_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
 
 
-def read_survey_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_survey_csv(spark: SparkSession, path: str, multiline: bool = False,
+                    conform_to: T.StructType | None = None) -> DataFrame:
     """A survey export with types inferred from all rows.
 
     ``multiline`` allows quoted line breaks; it keeps each file in one task,
-    so it is off unless a file needs it.
+    so it is off unless a file needs it.  ``conform_to`` then casts the
+    columns it names to their declared types (inference picks the narrowest
+    type that fits, such as int for identifiers that a table keeps as bigint).
     """
-    return (spark.read.option("header", True).option("inferSchema", True).option("samplingRatio", 1.0)
+    df = (spark.read.option("header", True).option("inferSchema", True).option("samplingRatio", 1.0)
             .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
             .option("nullValue", "NA").option("emptyValue", None).option("escape", '"')
             .option("multiLine", multiline).csv(path))
+    if conform_to is not None:
+        declared = {f.name: f.dataType for f in conform_to.fields}
+        df = df.select([F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns])
+    return df
 
 
 def find_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
@@ -54,11 +62,13 @@ def table_name_of(path: str) -> str | None:
     return m.group(1) if m else None
 
 
-def survey_table_catalog(spark: SparkSession, root: str, pattern: str = "survey_res") -> dict[str, DataFrame]:
+def survey_table_catalog(spark: SparkSession, root: str, pattern: str = "survey_res",
+                         multiline: bool = True) -> dict[str, DataFrame]:
     """Load every matching survey file under its short table name.
 
     Raises when two files give the same name, rather than silently keeping
-    one of them.
+    one of them.  Free-text answers may hold line breaks, so files are read
+    whole (``multiline``), one task per file.
     """
     tables: dict[str, str] = {}
     for path in find_files(spark, root, pattern):
@@ -68,7 +78,7 @@ def survey_table_catalog(spark: SparkSession, root: str, pattern: str = "survey_
         if name in tables:
             raise ValueError(f"files {tables[name]} and {path} both give table name {name!r}")
         tables[name] = path
-    return {name: read_survey_csv(spark, path) for name, path in tables.items()}
+    return {name: read_survey_csv(spark, path, multiline=multiline) for name, path in tables.items()}
 
 
 def catalog_summary(spark: SparkSession, catalog: dict[str, DataFrame]) -> DataFrame:
