@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
 from voltsurvey.plans import (
-    census, charging, codebook, decoding, estimation, facts, households, parking, upserts, vehicles,
+    census, charging, codebook, decoding, estimation, facts, households, modeling, parking, upserts, vehicles,
 )
 from voltsurvey.streaming import households as streams
 from voltsurvey.plans import census_estimates as estimates
@@ -455,3 +455,29 @@ def daily_response_counts(spark: SparkSession, folder: str, out_dir: str | None
     stream = streams.household_stream(spark, folder, file_glob="survey_households.parquet")
     streams.daily_response_stream(stream, lookup, f"{state}/partials", f"{state}/checkpoint")
     return streams.daily_response_counts(spark, f"{state}/partials")
+
+
+# ---------------------------------------------------------------- models
+
+def _labelled(data: SurveyData, latest: DataFrame) -> DataFrame:
+    decoded = decoding.decode_survey(latest, data.codebook, HOUSEHOLD_SOURCE)
+    return modeling.charging_labels(latest, decoded, _options(data))
+
+
+def charging_access_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Home-charging classifier trained on part of the households; every
+    household scored."""
+    data = SurveyData(spark, folder)
+    scores, _ = modeling.charging_access_classifier(_labelled(data, households.latest_answers(data.households)))
+    return scores
+
+
+def parking_answer_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Skipped parking answers imputed from similar households, with each
+    household's resulting best ranking and charging label."""
+    data = SurveyData(spark, folder)
+    imputed = modeling.impute_parking(households.latest_answers(data.households))
+    labelled = _labelled(data, imputed)
+    parking_cols = [c for c in imputed.columns if c.startswith("home_parking_") and c[13:].isdigit()]
+    return labelled.select("sampno", "region", "housing", "parking_imputed", "donor_cell", *parking_cols,
+                           "parking_ranking", "any_charging", F.col("label").cast("boolean").alias("can_charge"))
