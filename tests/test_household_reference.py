@@ -18,6 +18,7 @@ CASES = [
     (jobs.sample_source_mix, households.SAMPLE_SOURCE_MIX_SQL),
     (jobs.electricity_access_by_housing, households.ELECTRICITY_ACCESS_BY_HOUSING_SQL),
     (jobs.household_level_charging_shares, households.HOUSEHOLD_LEVEL_CHARGING_SHARES_SQL),
+    (jobs.charging_access_by_income, households.CHARGING_ACCESS_BY_INCOME_SQL),
     (jobs.mileage_by_powertrain, vehicles.MILEAGE_BY_POWERTRAIN_SQL),
     (jobs.top_vehicle_makes, vehicles.TOP_VEHICLE_MAKES_SQL),
     (jobs.powertrain_mix_by_region, vehicles.POWERTRAIN_MIX_BY_REGION_SQL),

@@ -329,6 +329,12 @@ def household_level_charging_shares(spark: SparkSession, folder: str) -> DataFra
     return households.household_level_charging_shares(_charging_households(data), data.vehicles)
 
 
+def charging_access_by_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Household charging-access shares per decoded income bracket."""
+    data = SurveyData(spark, folder)
+    return households.household_level_charging_shares(_charging_households(data), data.vehicles, by="hh_income")
+
+
 def approx_households_per_county(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct households per decoded county."""
     data = SurveyData(spark, folder)

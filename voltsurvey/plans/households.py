@@ -104,13 +104,16 @@ def electricity_access_by_housing(latest_decoded: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("households") / F.sum("households").over(Window.partitionBy("housing")))
 
 
-def household_level_charging_shares(charging_households: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per region, shares of general-sample households with at least one
-    vehicle that could charge at home by parking quality."""
+def household_level_charging_shares(charging_households: DataFrame, vehicles: DataFrame,
+                                    by: str = "region") -> DataFrame:
+    """Per value of ``by`` (the decoded region by default), shares of
+    general-sample households with at least one vehicle that could charge at
+    home by parking quality.  Grouping by the decoded ``hh_income`` shows
+    whether home charging is within reach of lower-income households."""
     rows = (charging_households.where(F.col("source").isNotNull() & ~F.col("source").contains("ZEV"))
             .join(vehicles.select(KEY), KEY, "left_semi"))
     ok = lambda limit: F.coalesce(F.col("any_charging") & (F.col("parking_ranking") <= limit), F.lit(False))
-    return rows.groupBy("region").agg(
+    return rows.groupBy(by).agg(
         F.count(F.lit(1)).alias("households"),
         *[F.avg(ok(limit).cast("double")).alias(name) for name, limit in ACCESS_LEVELS])
 
@@ -197,10 +200,15 @@ SELECT housing, home_electricity_access, count(*) AS households,
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY housing) AS share
 FROM latest_decoded GROUP BY housing, home_electricity_access""")
 
-HOUSEHOLD_LEVEL_CHARGING_SHARES_SQL = with_ctes(*charging_households_ctes(), "SELECT region, count(*) AS households, "
-    + ", ".join(f"avg(CAST(coalesce(any_charging AND parking_ranking <= {limit}, false) AS INTEGER)) AS {name}"
-                for name, limit in ACCESS_LEVELS)
-    + """ FROM charging_households c
+def _household_shares_sql(by: str) -> str:
+    return with_ctes(*charging_households_ctes(), f"SELECT {by}, count(*) AS households, "
+        + ", ".join(f"avg(CAST(coalesce(any_charging AND parking_ranking <= {limit}, false) AS INTEGER)) AS {name}"
+                    for name, limit in ACCESS_LEVELS)
+        + f""" FROM charging_households c
       WHERE source IS NOT NULL AND NOT contains(source, 'ZEV')
         AND EXISTS (SELECT 1 FROM survey_vehicles v WHERE v.sampno = c.sampno)
-      GROUP BY region""")
+      GROUP BY {by}""")
+
+
+HOUSEHOLD_LEVEL_CHARGING_SHARES_SQL = _household_shares_sql("region")
+CHARGING_ACCESS_BY_INCOME_SQL = _household_shares_sql("hh_income")
