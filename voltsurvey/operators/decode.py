@@ -44,9 +44,28 @@ def build_lookup(pairs: DataFrame, columns: list[str],
     return Lookup(maps, pairs, tuple(columns))
 
 
+def sql_literal(value) -> str:
+    """``value`` as Spark SQL literal text (strings escaped, doubles typed)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"{value}L" if not -2**31 <= value < 2**31 else str(value)
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def literal_map(mapping: dict) -> Column:
+    """A literal SQL map of ``mapping``.  Written as one expression, so a map
+    of thousands of entries costs one call to build rather than one per key
+    and label."""
     items = sorted(mapping.items(), key=lambda kv: (kv[0] is None, kv[0]))
-    return F.create_map(*[F.lit(x) for kv in items for x in kv])
+    if not items:
+        return F.create_map()
+    return F.expr("map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in items) + ")")
 
 
 def decode_value(col: Column, mapping: dict, default: str | None) -> Column:

@@ -15,6 +15,8 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltsurvey.operators.decode import sql_literal
+
 CHUNK_COLUMNS = 20
 # Columns whose estimated distinct count is at most this are recounted exactly.
 EXACT_RECOUNT_LIMIT = 1000
@@ -28,11 +30,19 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def long_text(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(name, value-as-text) rows, one per input row and column."""
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("_c")).select("_c.name", "_c.value")
+    """(name, value-as-text) rows, one per input row and column.
+
+    Written as one SQL expression: with a hundred columns, building the same
+    projection from Column objects costs hundreds of calls on the driver.
+    """
+    pairs = ", ".join(f"named_struct('name', {sql_literal(c)}, 'value', CAST({_ident(c)} AS STRING))"
+                      for c in columns)
+    return df.selectExpr(f"inline(array({pairs}))")
 
 
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -56,12 +66,12 @@ def constant_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     columns = columns or df.columns
     parts = []
     for chunk in column_chunks(columns):
-        stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[
-            F.struct(F.count(c).alias("n"), F.min(c).cast("string").alias("lo"),
-                     F.max(c).cast("string").alias("hi")).alias(f"_s{i}") for i, c in enumerate(chunk)])
-        parts.append(stats.select("_rows", F.explode(F.array(*[
-            F.struct(F.lit(c).alias("pums_variable"), F.col(f"_s{i}").alias("s")) for i, c in enumerate(chunk)
-        ])).alias("_c")).select("_rows", "_c.pums_variable", "_c.s.*"))
+        stats = df.selectExpr("count(1) AS _rows", *[
+            f"named_struct('pums_variable', {sql_literal(c)}, 'n', count({_ident(c)}), "
+            f"'lo', CAST(min({_ident(c)}) AS STRING), 'hi', CAST(max({_ident(c)}) AS STRING)) AS _s{i}"
+            for i, c in enumerate(chunk)])
+        parts.append(stats.selectExpr(
+            "_rows", f"inline(array({', '.join(f'_s{i}' for i in range(len(chunk)))}))"))
     rows = _stack(parts)
     const = (F.col("_rows") > 0) & ((F.col("n") == 0) | ((F.col("n") == F.col("_rows")) & (F.col("lo") == F.col("hi"))))
     return rows.where(const).select("pums_variable", F.col("lo").alias("value_text"))
