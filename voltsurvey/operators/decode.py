@@ -44,6 +44,11 @@ def build_lookup(pairs: DataFrame, columns: list[str],
     return Lookup(maps, pairs, tuple(columns))
 
 
+def sql_ident(name: str) -> str:
+    """``name`` quoted as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_literal(value) -> str:
     """``value`` as Spark SQL literal text (strings escaped, doubles typed)."""
     if value is None:

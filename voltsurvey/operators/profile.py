@@ -15,7 +15,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltsurvey.operators.decode import sql_literal
+from voltsurvey.operators.decode import sql_ident, sql_literal
 
 CHUNK_COLUMNS = 20
 # Columns whose estimated distinct count is at most this are recounted exactly.
@@ -30,17 +30,13 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def long_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """(name, value-as-text) rows, one per input row and column.
 
     Written as one SQL expression: with a hundred columns, building the same
     projection from Column objects costs hundreds of calls on the driver.
     """
-    pairs = ", ".join(f"named_struct('name', {sql_literal(c)}, 'value', CAST({_ident(c)} AS STRING))"
+    pairs = ", ".join(f"named_struct('name', {sql_literal(c)}, 'value', CAST({sql_ident(c)} AS STRING))"
                       for c in columns)
     return df.selectExpr(f"inline(array({pairs}))")
 
@@ -67,8 +63,8 @@ def constant_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     parts = []
     for chunk in column_chunks(columns):
         stats = df.selectExpr("count(1) AS _rows", *[
-            f"named_struct('pums_variable', {sql_literal(c)}, 'n', count({_ident(c)}), "
-            f"'lo', CAST(min({_ident(c)}) AS STRING), 'hi', CAST(max({_ident(c)}) AS STRING)) AS _s{i}"
+            f"named_struct('pums_variable', {sql_literal(c)}, 'n', count({sql_ident(c)}), "
+            f"'lo', CAST(min({sql_ident(c)}) AS STRING), 'hi', CAST(max({sql_ident(c)}) AS STRING)) AS _s{i}"
             for i, c in enumerate(chunk)])
         parts.append(stats.selectExpr(
             "_rows", f"inline(array({', '.join(f'_s{i}' for i in range(len(chunk)))}))"))

@@ -17,6 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltsurvey.operators.decode import sql_ident
+
 
 HOUSING_UNIT = "1"
 # Census units-in-building codes and the broad housing class of each.
@@ -54,9 +56,17 @@ def replicate_columns(df: DataFrame) -> list[str]:
     return sorted((c for c in df.columns if re.match(r"^WGTP[0-9]+$", c)), key=lambda c: int(c[4:]))
 
 
-def successive_difference_se(estimate: Column, replicates: list[Column]) -> Column:
-    sq = [F.pow(r.cast("double") - estimate.cast("double"), 2) for r in replicates]
-    return F.sqrt(F.lit(4.0 / len(replicates)) * functools.reduce(operator.add, sq))
+def successive_difference_se(estimate: str, replicates: list[str]) -> Column:
+    """``sqrt(4 / R * sum((replicate - estimate)^2))`` over R replicate
+    estimates, from SQL expressions for the estimate and each replicate.
+    Built as one expression: eighty replicates would otherwise cost hundreds
+    of Column calls on the driver."""
+    terms = " + ".join(f"pow(CAST({r} AS DOUBLE) - CAST({estimate} AS DOUBLE), 2)" for r in replicates)
+    return F.expr(f"sqrt(CAST({4.0 / len(replicates)!r} AS DOUBLE) * ({terms}))")
+
+
+def _weight_sum(column: str, alias: str) -> Column:
+    return F.expr(f"sum(CAST({sql_ident(column)} AS BIGINT)) AS {sql_ident(alias)}")
 
 
 def puma_weighted_household_counts(census: DataFrame) -> DataFrame:
@@ -76,8 +86,8 @@ def replicate_weight_standard_errors(census: DataFrame) -> DataFrame:
     reps = replicate_columns(census)
     agg = occupied(census).groupBy("PUMA").agg(
         F.sum(F.col("WGTP").cast("long")).alias("estimate"),
-        *[F.sum(F.col(c).cast("long")).alias(f"_r{i}") for i, c in enumerate(reps)])
-    se = successive_difference_se(F.col("estimate"), [F.col(f"_r{i}") for i in range(len(reps))])
+        *[_weight_sum(c, f"_r{i}") for i, c in enumerate(reps)])
+    se = successive_difference_se("estimate", [f"_r{i}" for i in range(len(reps))])
     return agg.select("PUMA", "estimate", se.alias("se"), (se * MOE90_FACTOR).alias("moe90"))
 
 
@@ -132,7 +142,7 @@ def replicate_census_counts(census: DataFrame, *required: str, classes: Column |
     cls = classes if classes is not None else housing_class_of_bld(F.col("BLD"))
     return occupied(census, "BLD", *required).groupBy(cls.alias("housing_class")).agg(
         F.sum(F.col("WGTP").cast("long")).alias("households"),
-        *[F.sum(F.col(c).cast("long")).alias(f"_r{int(c[4:])}") for c in reps])
+        *[_weight_sum(c, f"_r{int(c[4:])}") for c in reps])
 
 
 

@@ -70,10 +70,10 @@ def statewide_estimate_standard_error(replicate_counts: DataFrame, shares: DataF
     reps = sorted((c for c in replicate_counts.columns if c.startswith("_r")), key=lambda c: int(c[2:]))
     both = replicate_counts.join(shares.where(F.col("share").isNotNull()), "housing_class", "inner")
     totals = both.agg(F.sum(F.col("households") * F.col("share")).alias("estimate"),
-                      *[F.sum(F.col(r) * F.col("share")).alias(r) for r in reps])
-    total = F.coalesce(F.col("estimate"), F.lit(0.0))
-    return totals.select(total.alias("estimate"),
-                         successive_difference_se(total, [F.coalesce(F.col(r), F.lit(0.0)) for r in reps]).alias("se"))
+                      *[F.expr(f"sum({r} * share) AS {r}") for r in reps])
+    total = "coalesce(estimate, 0.0D)"
+    return totals.select(F.expr(total).alias("estimate"),
+                         successive_difference_se(total, [f"coalesce({r}, 0.0D)" for r in reps]).alias("se"))
 
 
 def rake_cells(cells: list[tuple[str, str, int]], housing_targets: dict[str, float],
