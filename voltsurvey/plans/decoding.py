@@ -10,17 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltsurvey.operators.decode import Lookup, build_lookup, decode_columns, literal_map
+from voltsurvey.operators.decode import INLINE_ENTRY_LIMIT, Lookup, build_lookup, decode_columns, literal_map
 from voltsurvey.plans.codebook import CLEAN_CODEBOOK_CTE, code_labels, coded_columns
 from voltsurvey.sql import with_ctes
 
 UNKNOWN_LABEL = "unspecified"
 
 
-def survey_lookup(codebook: DataFrame, source: str, columns: list[str]) -> Lookup:
-    """Code labels of one sheet for the coded ``columns`` of its table."""
-    coded = coded_columns(codebook, source, columns)
-    return build_lookup(code_labels(codebook, source), coded)
+def survey_lookup(codebook: DataFrame, source: str, columns: list[str],
+                  limit: int = INLINE_ENTRY_LIMIT) -> Lookup:
+    """Code labels of one sheet for the coded ``columns`` of its table.
+
+    One small job finds both the coded columns (those the sheet names) and
+    their labels: per (column, code), the label on the lowest labelled
+    ``row_no``, NULL when no line labels it.  A lookup over ``limit`` entries
+    stays a DataFrame and decodes by join.
+    """
+    labelled = F.col("value_label").isNotNull()
+    entries = (codebook.where((F.col("source") == source) & F.col("var_name").isin(list(columns)))
+               .groupBy(F.col("var_name").alias("column"), F.col("value").alias("code"))
+               .agg(F.min_by("value_label", F.when(labelled, F.col("row_no"))).alias("label")))
+    rows = entries.limit(limit + 1).collect()
+    if len(rows) > limit:
+        coded = coded_columns(codebook, source, columns)
+        return build_lookup(code_labels(codebook, source), coded, limit)
+    names = {r["column"] for r in rows}
+    coded = [c for c in columns if c in names]
+    maps: dict[str, dict] = {c: {} for c in coded}
+    for r in rows:
+        if r["label"] is not None:
+            maps[r["column"]][r["code"]] = r["label"]
+    return Lookup(maps, code_labels(codebook, source).where(F.col("column").isin(coded)), tuple(coded))
 
 
 def decode_survey(df: DataFrame, codebook: DataFrame, source: str,
