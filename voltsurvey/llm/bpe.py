@@ -114,7 +114,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer)
         for texts in batches:
-            parts = [encode_texts(encoder, texts.slice(i, 4000)) for i in range(0, len(texts), 4000)]
+            parts = [encode_texts(encoder, texts.slice(i, 2000)) for i in range(0, len(texts), 2000)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return token_ids(text)
