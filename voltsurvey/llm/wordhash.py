@@ -44,6 +44,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some texts: where they stand, their hashes and their text's number."""
 
+    data: np.ndarray  # the texts' bytes
+    bounds: np.ndarray  # where each text begins in them, and where the last ends
     letters: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -97,7 +99,7 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     back[0] = 1
     np.cumprod(back, out=back)
     first = np.searchsorted(start, bounds)
-    return Words(letters, start, end, mixed((sums[end] - sums[start]) * back[start]),
+    return Words(data, bounds, letters, start, end, mixed((sums[end] - sums[start]) * back[start]),
                  np.repeat(np.arange(len(bounds) - 1), np.diff(first)), first)
 
 
