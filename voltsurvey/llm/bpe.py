@@ -40,6 +40,11 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def special_id(tokenizer: str, token: str = "<|endoftext|>") -> int:
+    """The id of a special token, given the tokenizer file's content."""
+    return next(t["id"] for t in json.loads(tokenizer)["added_tokens"] if t["content"] == token)
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
