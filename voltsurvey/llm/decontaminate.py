@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltsurvey.llm.bittable import BitTable, bit_table
 from voltsurvey.llm.staging import read, saved
 from voltsurvey.llm.wordhash import LOWER, UPPER, WORD, in_slices
 
 WINDOW = 10
-TABLE_BITS = 24  # 2 MB as a bit table; two probes a window
 
 CANDIDATES = "struct<n_words:long, found:array<struct<at:int, size:int, words:string>>>"
 
@@ -39,38 +39,22 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
             .distinct())
 
 
-def probes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of the table that stand for each hash."""
-    mask = np.uint64((1 << TABLE_BITS) - 1)
-    return hashes & mask, (hashes >> np.uint64(TABLE_BITS)) & mask
+def window_table(windows: DataFrame) -> tuple[BitTable, list[int]]:
+    """The bit table of all windows' hashes, and the window sizes that occur."""
 
-
-def window_table(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The bit table of all windows, and the window sizes that occur.
-
-    Spark gathers the bits as 64-bit words, so the driver gets at most
-    2**24 / 64 of them for a benchmark of any size.
-    """
-    @F.arrow_udf("array<int>")
-    def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("long")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             hashes = np.concatenate([np.empty(0, np.uint64), *(words.whole() for _, words in in_slices(texts))])
-            yield pa.array(np.stack(probes(hashes), 1).astype(np.int32).tolist(), pa.list_(pa.int32()))
+            yield pa.array(hashes.view(np.int64))
 
-    set_bits = (windows.select("words").distinct().select(F.explode(bits("words")).alias("bit"))
-                .groupBy(F.expr("shiftright(bit, 6)").alias("word"))
-                .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits")).toPandas())
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[set_bits["word"].to_numpy(np.int64)] = set_bits["bits"].to_numpy(np.int64)
-    return table.view(np.uint8), sorted(r["size"] for r in windows.select("size").distinct().collect())
+    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())  # ten at most
+    return bit_table(windows.select(hashed("words").alias("hash"))), sizes
 
 
-def scan(table: np.ndarray, sizes: list[int]):
+def scan(table: BitTable, sizes: list[int]):
     """A column function: the number of words, and the windows that the table knows."""
 
-    def is_set(bits: np.ndarray) -> np.ndarray:
-        return (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     @F.arrow_udf(CANDIDATES)
     def windows_found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -80,9 +64,7 @@ def scan(table: np.ndarray, sizes: list[int]):
                 counts[at:at + len(words.first) - 1] = np.diff(words.first)
                 for size in sizes:
                     first, hashes = words.windows(size)
-                    one, two = probes(hashes)
-                    hits = np.flatnonzero(is_set(one))
-                    for w in first[hits[is_set(two[hits])]]:
+                    for w in first[table.holds(hashes)]:
                         text = words.text[w]
                         found[at + text].append({"at": w - words.first[text], "size": size, "words": words.joined(w, size)})
             kind = pa.list_(pa.struct([("at", pa.int32()), ("size", pa.int32()), ("words", pa.string())]))
