@@ -2,9 +2,9 @@
 
 Lines are compared by their runs of eight characters.  Each line gets a
 MinHash signature; lines that agree in one of its bands are candidates.  In
-each band's group all lines are compared with one centre, those unlike it then
-with a new centre among themselves, and so on, so the work grows with the
-number of lines and not of pairs.  The exact Jaccard similarity decides, and a
+each band's group all lines are compared with one centre.  Those unlike it are
+compared among themselves if they are few, else with a new centre, and so on,
+so the work grows with the number of lines and not of pairs.  The exact Jaccard similarity decides, and a
 distributed union-find joins the links into groups.
 """
 
@@ -28,6 +28,7 @@ from voltsurvey.llm.wordhash import BASE, mixed
 SHINGLE = 8  # characters
 SIMILARITY = 0.8
 ROWS, BANDS = 5, 12  # a pair at 0.8 meets in a band with 99 %, one at 0.9 nearly always
+SMALL_GROUP = 200  # lines that one task compares among themselves
 LEAST_CHARS = 20  # shorter lines say too little to count as copies, and always stay
 NONE = np.uint32(0xFFFFFFFF)
 
@@ -58,8 +59,12 @@ def signatures(lines: list[str]) -> np.ndarray:
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each signature."""
-    values = least.astype(np.uint64).reshape(len(least), BANDS, ROWS)
+    """One 64-bit key for each band of each signature.
+
+    A band's places lie far apart, so that in short lines it does not hold one
+    run of characters and the copies of it that filled the places beside.
+    """
+    values = least.astype(np.uint64).reshape(len(least), ROWS, BANDS).transpose(0, 2, 1)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), values.shape[:2])
     for row in range(ROWS):
         keys = mixed(keys * BASE + values[:, :, row])
@@ -119,38 +124,47 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, rows["line"] == wanted[wanted.columns[0]], "left_semi").dropDuplicates(["line"])
 
 
+def runs(line: str) -> set[str]:
+    return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+
+
+def similar(a: set[str], b: set[str]) -> bool:
+    """Whether the Jaccard similarity is at least SIMILARITY."""
+    common = len(a & b)
+    return common >= SIMILARITY * (len(a) + len(b) - common)
+
+
 def alike(first: pd.Series, second: pd.Series) -> pd.Series:
-    """Whether the lines' character runs have a Jaccard similarity of at least SIMILARITY."""
-    def runs(line: str) -> set[str]:
-        return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+    return pd.Series([similar(runs(a), runs(b)) for a, b in zip(first, second)], dtype=bool)
 
-    def one(a: str, b: str) -> bool:
-        a, b = runs(a), runs(b)
-        common = len(a & b)
-        return common >= SIMILARITY * (len(a) + len(b) - common)
 
-    return pd.Series([one(a, b) for a, b in zip(first, second)], dtype=bool)
+def links_within(group: pd.DataFrame) -> pd.DataFrame:
+    """All links (a, b) among at most SMALL_GROUP lines."""
+    lines, sets = group["line"].tolist(), [runs(text) for text in group["text"]]
+    return pd.DataFrame([(lines[i], lines[j]) for i in range(len(lines)) for j in range(i) if similar(sets[i], sets[j])], columns=["a", "b"], dtype="int64")
 
 
 def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) between lines that are alike, from the (key, line) groups."""
-    similar = F.pandas_udf(alike, "boolean")
-    by_key = Window.partitionBy("key").orderBy(F.xxhash64("line", "key"), "line")
+    by_key = Window.partitionBy("key")
+    first = F.first("line").over(by_key.orderBy(F.xxhash64("line", "key"), "line"))
 
     def centred(groups: DataFrame) -> DataFrame:
-        return groups.select("key", "line", F.first("line").over(by_key).alias("centre")).where("line != centre")
+        return saved(groups.select("key", "line", first.alias("centre")).where("line != centre"), "line-groups")
 
-    groups, links, texts = saved(centred(members), "line-groups"), [], None
+    groups = centred(members)
+    wanted = saved(groups.select(F.explode(F.array("line", "centre")).alias("wanted")).distinct(), "wanted-lines")
+    texts, links = saved(texts_of(docs, wanted), "line-texts"), []
     while not groups.isEmpty():
-        if texts is None:
-            wanted = groups.select(F.explode(F.array("line", "centre")).alias("wanted")).distinct()
-            texts = saved(texts_of(docs, saved(wanted, "wanted-lines")), "line-texts")
         pairs = groups.select("line", "centre").distinct()
         judged = saved(pairs.join(texts.toDF("line", "a"), "line").join(texts.toDF("centre", "b"), "centre")
-                       .select("line", "centre", similar("a", "b").alias("alike")), "line-pairs")
+                       .select("line", "centre", F.pandas_udf(alike, "boolean")("a", "b").alias("alike")), "line-pairs")
         links.append(judged.where("alike").select(F.col("line").alias("a"), F.col("centre").alias("b")))
-        unlike = judged.where("not alike").select("line", "centre")
-        groups = saved(centred(groups.join(unlike, ["line", "centre"], "left_semi").select("key", "line")), "line-groups")
+        left = saved(groups.join(judged.where("not alike"), ["line", "centre"], "left_semi")
+                     .select("key", "line", F.count("*").over(by_key).alias("n")), "lines-left")
+        links.append(left.where(F.col("n").between(2, SMALL_GROUP)).join(texts, "line").select("key", "line", "text")
+                     .groupBy("key").applyInPandas(links_within, "a long, b long"))
+        groups = centred(left.where(F.col("n") > SMALL_GROUP).select("key", "line"))
     return reduce(DataFrame.union, links, members.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0))
 
 
