@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from voltsurvey.llm.staging import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+TEXTS_AT_ONCE = 1000  # that share a word table
 
 # Printable characters up to U+024F.  Their case and class are the same in
 # every Unicode version, and composing them changes nothing.
@@ -119,8 +120,8 @@ def encode(text: Column, tokenizer: str) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer)
         for texts in batches:
-            parts = [encode_texts(encoder, texts.slice(i, 2000)) for i in range(0, len(texts), 2000)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            for k in range(0, len(texts), TEXTS_AT_ONCE):
+                yield encode_texts(encoder, texts.slice(k, TEXTS_AT_ONCE))
 
     return token_ids(text)
 
@@ -141,12 +142,10 @@ def decode(ids: Column, tokenizer: str) -> Column:
             by_id[i] = piece
         pieces = pa.array(by_id, pa.string())
         for batch in batches:
-            parts = []
-            for k in range(0, len(batch), 1000):
-                part = pc.fill_null(batch.slice(k, 1000), [])
+            for k in range(0, len(batch), TEXTS_AT_ONCE):
+                part = pc.fill_null(batch.slice(k, TEXTS_AT_ONCE), [])
                 starts = pa.array(part.offsets.to_numpy() - part.offsets[0].as_py())
-                parts.append(pc.binary_join(pa.ListArray.from_arrays(starts, pieces.take(part.flatten())), " "))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+                yield pc.binary_join(pa.ListArray.from_arrays(starts, pieces.take(part.flatten())), " ")
 
     return pieces_joined(ids)
 
