@@ -6,7 +6,9 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from voltsurvey.llm.bpe import TOKENIZER_FILE, bpe_round_trip, tokenizer_json
+from pyspark.sql import functions as F
+
+from voltsurvey.llm.bpe import TOKENIZER_FILE, bpe_round_trip, decode, encode, tokenizer_json
 
 # Texts made up for the test: odd spacing, marks, scripts and special tokens.
 TEXTS = [
@@ -36,6 +38,12 @@ def test_equals_the_library(spark, folder):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest(), text
 
 
+def test_decoding_apart(spark):
+    tokenizer = tokenizer_json()
+    ids = spark.createDataFrame([("Two words",), (None,)], "text string").select(encode(F.col("text"), tokenizer).alias("ids"))
+    assert [r[0] for r in ids.select(decode(F.col("ids"), tokenizer)).collect()] == ["two</w> words</w>", ""]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert bpe_round_trip(spark, str(tmp_path)).collect() == []

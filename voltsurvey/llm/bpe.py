@@ -1,14 +1,14 @@
 """BPE encoding and decoding through a table of distinct words.
 
-A text is cut at white space, the distinct words of a batch of texts are
-encoded once each, and the ids go back to every place where the word stands.
+A text is cut at white space, the distinct words of a task's texts are encoded
+once each, and the ids go back to every place where the word stands.
 This is exact for tokenizers that never merge across white space.  Decoding
 looks up each id's piece and joins the pieces.
 
-The word table belongs to one batch of texts, not to the whole corpus: a
-corpus-wide table would grow with the data, so it could not be broadcast, and
-shuffling every word occurrence to it costs far more than encoding a word
-again in each batch.
+The word table belongs to one task, not to the whole corpus: a corpus-wide
+table would grow with the data, so it could not be broadcast, and shuffling
+every word occurrence to it costs far more than encoding a word again in each
+task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from voltsurvey.llm.staging import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-TEXTS_AT_ONCE = 1000  # that share a word table
+TEXTS_AT_ONCE = 1000
+TABLE_WORDS = 300_000  # a task's word table starts anew beyond
 
 # Printable characters up to U+024F.  Their case and class are the same in
 # every Unicode version, and composing them changes nothing.
@@ -98,19 +99,52 @@ class WordEncoder:
             "".join(self.letters[b] for b in piece.encode()))]
 
 
-def encode_texts(encoder: WordEncoder, texts: pa.Array) -> pa.ListArray:
-    """Token ids of each text; a null text has none."""
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    coded = words.flatten().dictionary_encode()
-    ids = encoder.encode(coded.dictionary.to_pylist())
-    values = np.fromiter((i for word in ids for i in word), np.int32)
-    starts = np.concatenate([[0], np.cumsum([len(word) for word in ids], dtype=np.int64)])
-    place = coded.indices.to_numpy()
-    sizes = np.diff(starts)[place]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    take = np.arange(ends[-1]) + np.repeat(starts[place] - ends[:-1], sizes)
-    bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values[take]))
+class TextEncoder:
+    """Token ids of texts, by a table of the words seen so far."""
+
+    def __init__(self, tokenizer: str):
+        self.encoder = WordEncoder(tokenizer)
+        self.table: dict[str, bytes] = {}
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.table) > TABLE_WORDS:
+            self.table = {}
+        new = [w for w in distinct if w not in self.table]
+        self.table.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, self.encoder.encode(new)))
+        ids = [self.table[w] for w in distinct]
+        values = np.frombuffer(b"".join(ids), np.int32)
+        starts = np.cumsum([0, *map(len, ids)]) // 4
+        place = coded.indices.to_numpy()
+        sizes = np.diff(starts)[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        take = np.arange(ends[-1]) + np.repeat(starts[place] - ends[:-1], sizes)
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values[take]))
+
+
+class Decoder:
+    """Texts of token ids, by a table of each id's piece."""
+
+    def __init__(self, tokenizer: str):
+        content = json.loads(tokenizer)
+        vocabulary = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+        by_id = dict(zip(vocabulary.values(), vocabulary))
+        self.pieces = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
+
+    def texts(self, ids: pa.ListArray) -> pa.Array:
+        ids = pc.fill_null(ids, [])
+        starts = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py())
+        return pc.binary_join(pa.ListArray.from_arrays(starts, self.pieces.take(ids.flatten())), " ")
+
+
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for k in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(k, TEXTS_AT_ONCE)
 
 
 def encode(text: Column, tokenizer: str) -> Column:
@@ -118,10 +152,9 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer)
-        for texts in batches:
-            for k in range(0, len(texts), TEXTS_AT_ONCE):
-                yield encode_texts(encoder, texts.slice(k, TEXTS_AT_ONCE))
+        encoder = TextEncoder(tokenizer)
+        for texts in parts(batches):
+            yield encoder.ids(texts)
 
     return token_ids(text)
 
@@ -132,24 +165,28 @@ def decode(ids: Column, tokenizer: str) -> Column:
     This is what the tokenizer returns for a vocabulary without a decoder.
     Null ids give an empty text; an id outside the vocabulary is an error.
     """
-    content = json.loads(tokenizer)
-    vocabulary = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
-
     @F.arrow_udf("string")
     def pieces_joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = [None] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            by_id[i] = piece
-        pieces = pa.array(by_id, pa.string())
-        for batch in batches:
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                part = pc.fill_null(batch.slice(k, TEXTS_AT_ONCE), [])
-                starts = pa.array(part.offsets.to_numpy() - part.offsets[0].as_py())
-                yield pc.binary_join(pa.ListArray.from_arrays(starts, pieces.take(part.flatten())), " ")
+        decoder = Decoder(tokenizer)
+        for part in parts(batches):
+            yield decoder.texts(part)
 
     return pieces_joined(ids)
 
 
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """A struct of ``ids`` and what they decode to, ``decoded``, made in one pass."""
+
+    @F.arrow_udf("struct<ids:array<int>, decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = TextEncoder(tokenizer), Decoder(tokenizer)
+        for texts in parts(batches):
+            ids = encoder.ids(texts)
+            yield pa.StructArray.from_arrays([ids, decoder.texts(ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encoded_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``, repeated rows included."""
     return docs.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
@@ -162,8 +199,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None
     space) and decoded_sha256 (of the decoded text).
     """
     content = tokenizer_json(tokenizer_path)
-    coded = encoded_documents(read(spark, folder, "documents"), content)
+    coded = read(spark, folder, "documents").select("doc_id", encode_and_decode(F.col("text"), content).alias("c")).select("doc_id", "c.*")
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), content), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
