@@ -39,9 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, lang, source, ids, and decoded: what the ids stand for."""
-    tokenizer = bpe.tokenizer_json()
-    coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return coded.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer))
+    coded = bpe.encode_and_decode(F.col("text"), bpe.tokenizer_json())
+    return docs.select("doc_id", "lang", "source", coded.alias("coded")).select("doc_id", "lang", "source", "coded.*")
 
 
 STAGES = [
