@@ -22,7 +22,7 @@ def test_classifier_scores_everyone_and_beats_chance(spark, tables):
     assert held_out and all(0.0 <= r["probability"] <= 1.0 for r in rows)
     accuracy = sum(r["predicted"] == r["can_charge"] for r in held_out) / len(held_out)
     majority = max(sum(r["can_charge"] for r in held_out), sum(1 - r["can_charge"] for r in held_out)) / len(held_out)
-    assert accuracy >= majority - 0.02
+    assert accuracy > majority
 
 
 def _household(sampno, region, housing, options):
@@ -34,9 +34,9 @@ def _household(sampno, region, housing, options):
     return tuple(values[c] for c in cols)
 
 
-def test_imputation_takes_the_cell_mode(spark):
-    # Made-up households: region 1 / housing 1 donors mostly pick option 1;
-    # region 2 has no housing-2 donors, so the region mode is used.
+def test_imputation_draws_from_the_finest_cell(spark):
+    # Made-up households: region 1 / housing 1 donors pick option 1 or 2;
+    # region 2 has no housing-2 donors, so the region's donors are used.
     opt = lambda *sel: [1 if k in sel else 0 for k in range(1, 11)]
     skipped = [None] * 10
     rows = [_household(1, 1, 1, opt(1)), _household(2, 1, 1, opt(1)), _household(3, 1, 1, opt(2)),
@@ -46,7 +46,7 @@ def test_imputation_takes_the_cell_mode(spark):
             _household(9, 1, 1, [1, None, 0, 0, 0, 0, 0, 0, 0, 0])]
     got = {r["sampno"]: r for r in modeling.impute_parking(spark.createDataFrame(rows, SURVEY_HOUSEHOLDS)).collect()}
     pick = lambda r: [k for k in range(1, 11) if r[f"home_parking_{k}"] == 1]
-    assert pick(got[4]) == [1] and got[4]["donor_cell"] == "region+housing"
+    assert pick(got[4]) in ([1], [2]) and got[4]["donor_cell"] == "region+housing"
     assert pick(got[6]) == [3] and got[6]["donor_cell"] == "region"
     assert pick(got[8]) == [4] and got[8]["donor_cell"] == "region+housing"
     assert not got[9]["parking_imputed"] and got[9]["home_parking_2"] is None
@@ -100,3 +100,28 @@ def test_weighted_shares_use_raked_weights(spark, tables):
     assert sum(r["households"] for r in shares) == len(raked)
     assert sum(r["weighted_households"] for r in shares) == pytest.approx(sum(r["weight"] for r in raked))
     assert all(0.0 <= r["share"] <= 1.0 for r in shares)
+
+
+def test_imputation_keeps_the_mix_of_answers(spark):
+    # Made-up households: a quarter of the donors pick option 2, the rest option 1.
+    picks = [[int(k == (2 if i % 4 == 0 else 1)) for k in range(1, 11)] for i in range(400)]
+    rows = [_household(i, 1, 1, p) for i, p in enumerate(picks)] + [_household(1000 + i, 1, 1, [None] * 10) for i in range(1000)]
+    got = modeling.impute_parking(spark.createDataFrame(rows, SURVEY_HOUSEHOLDS)).where("parking_imputed").toPandas()
+    assert len(got) == 1000 and 0.2 < got["home_parking_2"].mean() < 0.3
+
+
+def test_home_charging_by_area_adds_up_to_the_state(spark, tables):
+    rows = jobs.home_charging_by_area(spark, tables).collect()
+    state = jobs.statewide_estimate_standard_error(spark, tables).first()
+    assert sum(r["estimate"] for r in rows if r["basis"] == "survey") == pytest.approx(state["estimate"])
+    assert {r["basis"] for r in rows} == {"survey", "study_l1", "study_l2"}
+
+
+def test_home_charging_by_area_by_hand(spark):
+    # Two made-up dwellings in one area, with two replicate weights.
+    census = spark.createDataFrame([("1", "00101", "1", "02", 10, 12, 10), ("1", "00101", "1", "03", 5, 5, 9)],
+                                   "TYPE string, PUMA string, TEN string, BLD string, WGTP int, WGTP1 int, WGTP2 int")
+    shares = spark.createDataFrame([("detached", 0.5)], "housing_class string, share double")
+    got = {r["basis"]: r for r in estimation.home_charging_by_area(census, shares).collect()}
+    assert tuple(got["survey"])[2:] == pytest.approx((10, 5.0, 0.5, (4 / 2 * (1.0 ** 2)) ** 0.5))
+    assert tuple(got["study_l2"])[2:5] == pytest.approx((15, 10 * 84 / 201 + 5 * 9 / 42, (10 * 84 / 201 + 5 * 9 / 42) / 15))

@@ -46,13 +46,13 @@ def test_merge_is_idempotent_and_split_free(spark, tables):
     vehicles = spark.read.parquet(f"{tables}/survey_vehicles.parquet")
     once = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     merge_into(spark, once, vehicles, ["vehicle_num"])
-    first = normalize(read_merged(spark, once).select(*vehicles.columns).collect())
+    first = normalize(read_merged(spark, once, vehicles.schema).collect())
     merge_into(spark, once, vehicles, ["vehicle_num"])
-    assert normalize(read_merged(spark, once).select(*vehicles.columns).collect()) == first
+    assert normalize(read_merged(spark, once, vehicles.schema).collect()) == first
     split = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     for part in vehicles.randomSplit([0.3, 0.3, 0.4], seed=7):
         merge_into(spark, split, part, ["vehicle_num"])
-    assert normalize(read_merged(spark, split).select(*vehicles.columns).collect()) == first
+    assert normalize(read_merged(spark, split, vehicles.schema).collect()) == first
 
 
 def test_latest_wins_whatever_the_arrival_order(spark):
@@ -70,7 +70,7 @@ def test_latest_wins_whatever_the_arrival_order(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/h"
     merge_into(spark, path, newer, ["sampno"], order="submitted_at")
     merge_into(spark, path, older, ["sampno"], order="submitted_at")
-    got = {r["sampno"]: r["housing"] for r in read_merged(spark, path).collect()}
+    got = {r["sampno"]: r["housing"] for r in read_merged(spark, path, SURVEY_HOUSEHOLDS).collect()}
     assert got == {1: 2, 2: 1}
 
 
@@ -98,3 +98,45 @@ def test_stream_restart_resumes_without_double_counting(spark, tables):
     want = households.groupBy("sampno").agg(F.max("submitted_at").alias("submitted_at"))
     assert got.count() == want.count() == got.select("sampno").distinct().count()
     assert got.join(want, ["sampno", "submitted_at"], "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("job,sql", CASES[2:], ids=[c[0].__name__ for c in CASES[2:]])
+def test_streams_read_a_folder_of_part_files(spark, small_tables, tmp_path, job, sql):
+    from tests.conftest import duck_for
+
+    for name in ("survey_households", "codebook_rows"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), duck_for(small_tables), sql)
+
+
+def test_merge_of_nothing_of_vanished_keys_and_after_a_crash(spark, tmp_path):
+    path, schema = f"{tmp_path}/t", "k int, v string"
+
+    def table(*rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    def stored():
+        return sorted(tuple(r) for r in read_merged(spark, path, table().schema).collect())
+
+    merge_into(spark, path, table(), ["k"], replace_keys=True)
+    assert stored() == []
+    merge_into(spark, path, table((1, "a"), (1, "b"), (2, "c")), ["k"], replace_keys=True)
+    merge_into(spark, path, table(), ["k"], replace_keys=True, key_set=table((1, None)))
+    assert stored() == [(2, "c")]
+    table((9, "half")).write.parquet(f"{path}/snapshot-000000004")  # a merge that died before it was finished
+    (tmp_path / "t/snapshot-000000004/_SUCCESS").unlink()
+    assert stored() == [(2, "c")]
+    merge_into(spark, path, table((3, "d")), ["k"])
+    assert stored() == [(2, "c"), (3, "d")]
+
+
+def test_fact_table_is_the_same_in_batches(spark, small_tables):
+    from voltsurvey.sources.tables import read_table
+
+    households, vehicles, codebook = (read_table(spark, small_tables, t) for t in ("survey_households", "survey_vehicles", "codebook_rows"))
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rebuilder = upserts.FactRebuilder(spark, state, households, vehicles.dropDuplicates(["vehicle_num"]), jobs.SurveyData(spark, small_tables).codebook)
+    middle = F.lit("2019-04-15").cast("timestamp")
+    for batch in (households.where("sampno < 0"), households.where(F.col("submitted_at") >= middle), households.where(F.col("submitted_at") < middle)):
+        rebuilder.upsert(batch)
+    assert normalize(rebuilder.fact_table().collect()) == normalize(jobs.fact_table_upsert(spark, small_tables).collect())

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Field values that mean "missing" in exported codebooks, after trimming.
 MISSING_TEXT = ("", "N/A")
 
+# Spark's own cast also takes "12d", "5f" and "0x1p3".
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def clean_text(col: Column | str, missing: tuple[str, ...] = MISSING_TEXT) -> Column:
     """Trim surrounding spaces; empty text and the missing markers become NULL."""
@@ -40,7 +43,6 @@ def text_after(col: Column, marker: str) -> Column:
 
 
 def whole_number(col: Column) -> Column:
-    """Text to integer: a decimal part truncates; junk, infinities and
-    out-of-range numbers become NULL."""
-    d = col.try_cast("double")
-    return F.when(~F.isnan(d), d).try_cast("int")
+    """Text to integer: a decimal part truncates; all that is not a decimal
+    number, and numbers out of range, become NULL."""
+    return F.when(col.rlike(DECIMAL_NUMBER), col).try_cast("double").try_cast("int")

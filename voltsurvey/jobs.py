@@ -192,9 +192,8 @@ def census_variable_list(spark: SparkSession, folder: str, out_dir: str | None =
     exported as a tab-separated list."""
     data = SurveyData(spark, folder)
     listing = census.variable_list(data.census, data.dictionary).drop("_file", "_row")
-    path = write_tsv_report(listing, f"{out_dir or run_folder(spark, 'census_variables')}/variables_tsv")
-    return spark.read.option("header", True).option("sep", "\t").option("nullValue", "NA").schema(
-        "pums_variable string, variable_type string, length int, description string").csv(path)
+    write_tsv_report(listing, f"{out_dir or run_folder(spark, 'census_variables')}/variables_tsv")
+    return listing
 
 
 def census_value_maps(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,6 +406,13 @@ def statewide_estimate_standard_error(spark: SparkSession, folder: str) -> DataF
         estimation.survey_class_shares(_charging_households(data)))
 
 
+def home_charging_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Census households able to charge at home per area, by the survey's
+    shares and by the study's rates, with standard errors."""
+    data = SurveyData(spark, folder)
+    return estimation.home_charging_by_area(data.census, estimation.survey_class_shares(_charging_households(data)))
+
+
 def rake_survey_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Survey household weights raked to census housing and vehicle totals."""
     data = SurveyData(spark, folder)
@@ -435,20 +441,19 @@ def survey_person_merge(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def fact_table_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The fact table kept current month by month of arriving answers."""
+    """The fact table, loaded by one merge of all answers; later arrivals merge the same way."""
     data = SurveyData(spark, folder)
     state = out_dir or run_folder(spark, "fact_upsert")
     cars = upserts.merge_vehicles(spark, f"{state}/vehicles", data.vehicles)
     rebuilder = upserts.FactRebuilder(spark, state, data.households, cars, data.codebook)
-    for batch in upserts.arrival_batches(data.households):
-        rebuilder.upsert(batch)
-    return upserts.fact_table(spark, state)
+    rebuilder.upsert(data.households)
+    return rebuilder.fact_table()
 
 
 def survey_household_stream_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Household answers read as a stream and upserted by sampno."""
     state = out_dir or run_folder(spark, "household_stream")
-    stream = streams.household_stream(spark, folder, file_glob="survey_households.parquet")
+    stream = streams.household_stream(spark, f"{folder}/survey_households.parquet")
     streams.upsert_household_stream(stream, f"{state}/households", f"{state}/checkpoint")
     return streams.current_households(spark, f"{state}/households")
 
@@ -458,7 +463,7 @@ def daily_response_counts(spark: SparkSession, folder: str, out_dir: str | None
     data = SurveyData(spark, folder)
     state = out_dir or run_folder(spark, "daily_counts")
     lookup = decoding.survey_lookup(data.codebook, HOUSEHOLD_SOURCE, ["region"])
-    stream = streams.household_stream(spark, folder, file_glob="survey_households.parquet")
+    stream = streams.household_stream(spark, f"{folder}/survey_households.parquet")
     streams.daily_response_stream(stream, lookup, f"{state}/partials", f"{state}/checkpoint")
     return streams.daily_response_counts(spark, f"{state}/partials")
 
@@ -474,8 +479,7 @@ def charging_access_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Home-charging classifier trained on part of the households; every
     household scored."""
     data = SurveyData(spark, folder)
-    scores, _ = modeling.charging_access_classifier(_labelled(data, households.latest_answers(data.households)))
-    return scores
+    return modeling.charging_access_classifier(_labelled(data, households.latest_answers(data.households)))
 
 
 def parking_answer_imputation(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,9 +73,12 @@ def literal_map(mapping: dict) -> Column:
     return F.expr("map(" + ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in items) + ")")
 
 
-def decode_value(col: Column, mapping: dict, default: str | None) -> Column:
+def decode_value(col: Column, mapping: dict | None, default: str | None) -> Column:
     """Label of ``col`` in ``mapping``; NULL stays NULL; unknown codes get
-    ``default`` (NULL when ``default`` is None)."""
+    ``default`` (NULL when ``default`` is None).  Without a mapping the codes
+    stay, as text."""
+    if mapping is None:
+        return col.cast("string")
     if not mapping:
         found = F.lit(None).cast("string")
     else:

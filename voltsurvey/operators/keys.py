@@ -1,26 +1,22 @@
-"""Row selection by key: latest version, one copy per key, size-checked broadcast."""
+"""Row selection by key: the latest version, or the earliest and the latest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Written as a ``max_by`` aggregate rather than a window so that every map
+    Written as ``max_by`` aggregates rather than a window so that every map
     task keeps only its best row per key before the shuffle; a key holding a
     large share of all rows then costs one row per task, not one sorted
-    partition.  Rows that tie on (key, order) must be copies of each other.
+    partition.  Each column has its own aggregate, so Spark drops those that
+    a query does not use, down to the scan.  Rows that tie on (key, order)
+    must be copies of each other.
     """
-    others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*others), F.col(order_col)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]) \
-        .select(*df.columns)
+    best = {c: F.max_by(c, order_col) for c in df.columns if c not in keys}
+    return df.groupBy(*keys).agg(*(b.alias(c) for c, b in best.items())).select(*df.columns)
 
 
 def earliest_and_latest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
@@ -35,13 +31,3 @@ def earliest_and_latest(df: DataFrame, keys: list[str], order_col: str) -> DataF
         F.max_by("_row", F.col(order_col)).alias("_last"),
         F.count(F.lit(1)).alias("_versions"),
     )
-
-
-def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop repeated rows that share ``keys`` (they are copies by contract)."""
-    return df.dropDuplicates(keys)
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides shuffle."""
-    return F.broadcast(df) if df.count() <= limit else df

@@ -1,46 +1,48 @@
 """Keyed merge (upsert) into a Parquet table, without a table format.
 
-The table is hash-partitioned into ``buckets`` folders on its key.  A merge
-reduces the incoming rows to one per key, reads only the buckets those keys
-fall in, keeps the winning row per key, writes the merged buckets to a
-staging folder and then swaps them in with a dynamic partition overwrite.
-Because the winner is chosen by a rule (greatest ``order`` value, else the
-incoming row), re-running a merge, splitting the input into batches or
-changing their order gives the same table; a job that dies part way can
-simply be run again.
+Each merge writes the whole merged table as a new snapshot folder, with as
+many tasks as Spark's shuffle has, and readers use the newest finished one.
+A merge that dies part way leaves a snapshot that nobody reads, and stored
+rows are never touched, so it can simply be run again.  Because the winning
+row is chosen by a rule (greatest ``order`` value, else the incoming row),
+re-running a merge, splitting the input into batches or changing their order
+gives the same table.  Older snapshots stay until the table's owner removes
+them.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltsurvey.operators.keys import latest_per_key
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
 
-
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
+def snapshots(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """Numbers of the table's snapshots, and whether each is finished."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(root)]
+    numbers = sorted(int(m[1]) for n in names if (m := re.fullmatch(r"snapshot-(\d+)", n)))
+    return [(n, fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot_path(path, n)}/_SUCCESS"))) for n in numbers]
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p) and fs.exists(_fs(spark, f"{path}/_SUCCESS")[1])
+def snapshot_path(path: str, number: int) -> str:
+    return f"{path}/snapshot-{number:09d}"
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest finished snapshot; an empty table if there is none."""
+    finished = [n for n, done in snapshots(spark, path) if done]
+    if not finished:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(path, finished[-1]))
 
 
 def reduce_rows(df: DataFrame, keys: list[str], order: str | None) -> DataFrame:
@@ -50,48 +52,25 @@ def reduce_rows(df: DataFrame, keys: list[str], order: str | None) -> DataFrame:
     return latest_per_key(df, keys, order)
 
 
-def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write bucket folders, each bucket's rows clustered into one task so a
-    bucket gets one file per write rather than one per task."""
-    writer = df.repartition(F.col(BUCKET)).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(path)
-
-
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], order: str | None = None,
-               buckets: int = DEFAULT_BUCKETS, replace_keys: bool = False,
-               key_set: DataFrame | None = None) -> None:
+               replace_keys: bool = False, key_set: DataFrame | None = None) -> None:
     """Upsert ``updates`` into the table at ``path``.
 
     With ``order`` the row with the greatest order value wins, so an old row
     arriving late never replaces a newer one.  Without it the incoming row
     replaces the stored one.  ``replace_keys`` drops every stored row of an
     incoming key first, so a key can map to several rows (a household's fact
-    rows) that are replaced as a group.
+    rows) that are replaced as a group; ``key_set`` then names all keys to
+    replace, those that have no rows any more included.
     """
-    columns = updates.columns
-    incoming = updates if replace_keys else reduce_rows(updates, keys, order)
-    incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
-    if not table_exists(spark, path):
-        _write_buckets(incoming, path)
-        return
-    replaced = (key_set if key_set is not None else incoming).select(*keys).distinct()
-    touched = incoming.select(*keys).unionByName(replaced) if key_set is not None else incoming.select(*keys)
-    affected = sorted(r[BUCKET] for r in touched.select(bucket_of(keys, buckets).alias(BUCKET))
-                      .distinct().collect())
-    if not affected:
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(affected)).select(*columns, BUCKET)
+    current = read_merged(spark, path, updates.schema)
     if replace_keys:
-        merged = current.join(replaced, keys, "left_anti").unionByName(incoming)
+        replaced = (key_set if key_set is not None else updates).select(*keys).distinct()
+        merged = current.join(replaced, keys, "left_anti").select(*updates.columns).unionByName(updates)
     elif order is None:
-        tagged = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
-        merged = latest_per_key(tagged, keys, "_new").drop("_new")
+        new = reduce_rows(updates, keys, None)
+        merged = current.join(new.select(*keys), keys, "left_anti").select(*updates.columns).unionByName(new)
     else:
-        merged = latest_per_key(current.unionByName(incoming), keys, order)
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    _write_buckets(merged, staging)
-    _write_buckets(spark.read.parquet(staging), path, dynamic=True)
-    fs, p = _fs(spark, staging)
-    fs.delete(p, True)
+        merged = latest_per_key(current.unionByName(updates), keys, order)
+    taken = [n for n, _ in snapshots(spark, path)]
+    merged.write.parquet(snapshot_path(path, max(taken, default=0) + 1))

@@ -1,8 +1,9 @@
 """Decode survey answers through the clean codebook.
 
-A column is coded when its sheet's codebook names it.  In a coded column a
-NULL answer stays NULL, a labelled code becomes its label and any other code
-becomes ``unspecified``.  Other columns keep their values and types.
+Each table has a fixed list of coded columns, which come out as text.  A NULL
+answer stays NULL, a labelled code becomes its label and any other code
+becomes ``unspecified``.  A column that the codebook does not name keeps its
+codes, as text.  Other columns keep their values and types.
 """
 
 from __future__ import annotations
@@ -12,10 +13,19 @@ from pyspark.sql import functions as F
 
 from voltsurvey.operators.decode import INLINE_ENTRY_LIMIT, Lookup, build_lookup, decode_columns, literal_map
 from voltsurvey.plans.codebook import CLEAN_CODEBOOK_CTE, code_labels, coded_columns
+from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE
 from voltsurvey.sql import with_ctes
 
 UNKNOWN_LABEL = "unspecified"
 
+# Coded columns of each questionnaire table.
+HOUSEHOLD_CODED = ["source", "county", "region", "housing", *[f"home_parking_{k}" for k in range(1, 11)],
+                   "home_electricity_access", "hh_income"]
+PERSON_CODED = ["age_group", "gender", "employment", "work_mode", "licensed"]
+VEHICLE_CODED = ["make_clean", "fuel_clean", "veh_type_clean", "current_primary_driver",
+                 "flag_hev", "flag_phev", "flag_fcev", "flag_bev"]
+CODED = {HOUSEHOLD_SOURCE: HOUSEHOLD_CODED, PERSON_SOURCE: PERSON_CODED, VEHICLE_SOURCE: VEHICLE_CODED}
+
 
 def survey_lookup(codebook: DataFrame, source: str, columns: list[str],
                   limit: int = INLINE_ENTRY_LIMIT) -> Lookup:
@@ -27,7 +37,7 @@ def survey_lookup(codebook: DataFrame, source: str, columns: list[str],
     stays a DataFrame and decodes by join.
     """
     labelled = F.col("value_label").isNotNull()
-    entries = (codebook.where((F.col("source") == source) & F.col("var_name").isin(list(columns)))
+    entries = (codebook.where((F.col("source") == source) & F.col("var_name").isin([c for c in columns if c in CODED[source]]))
                .groupBy(F.col("var_name").alias("column"), F.col("value").alias("code"))
                .agg(F.min_by("value_label", F.when(labelled, F.col("row_no"))).alias("label")))
     rows = entries.limit(limit + 1).collect()
@@ -35,8 +45,8 @@ def survey_lookup(codebook: DataFrame, source: str, columns: list[str],
         coded = coded_columns(codebook, source, columns)
         return build_lookup(code_labels(codebook, source), coded, limit)
     names = {r["column"] for r in rows}
-    coded = [c for c in columns if c in names]
-    maps: dict[str, dict] = {c: {} for c in coded}
+    coded = [c for c in columns if c in CODED[source]]
+    maps: dict[str, dict | None] = {c: {} if c in names else None for c in coded}
     for r in rows:
         if r["label"] is not None:
             maps[r["column"]][r["code"]] = r["label"]
@@ -52,7 +62,8 @@ def decode_survey(df: DataFrame, codebook: DataFrame, source: str,
 def unknown_codes(df: DataFrame, codebook: DataFrame, source: str, table_name: str) -> DataFrame:
     """Rows per (column, code) whose non-NULL code has no label in the sheet."""
     lookup = survey_lookup(codebook, source, df.columns)
-    if not lookup.columns:
+    named = [c for c in lookup.columns if lookup.maps is None or lookup.maps[c] is not None]
+    if not named:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, code int, rows bigint")
 
@@ -63,7 +74,7 @@ def unknown_codes(df: DataFrame, codebook: DataFrame, source: str, table_name: s
 
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), unlabelled(c).cast("int").alias("code"))
-        for c in lookup.columns])).alias("_a")).select("_a.*").where(F.col("code").isNotNull())
+        for c in named])).alias("_a")).select("_a.*").where(F.col("code").isNotNull())
     if lookup.maps is None:
         labelled = lookup.table.select(F.col("column").alias("column_name"), "code")
         long = long.join(labelled, ["column_name", "code"], "left_anti")
@@ -73,13 +84,6 @@ def unknown_codes(df: DataFrame, codebook: DataFrame, source: str, table_name: s
 
 # ---------------------------------------------------------------- reference SQL
 
-# Coded columns of each questionnaire table (those its sheet's codebook names).
-HOUSEHOLD_CODED = ["source", "county", "region", "housing", *[f"home_parking_{k}" for k in range(1, 11)],
-                   "home_electricity_access", "hh_income"]
-PERSON_CODED = ["age_group", "gender", "employment", "work_mode", "licensed"]
-VEHICLE_CODED = ["make_clean", "fuel_clean", "veh_type_clean", "current_primary_driver",
-                 "flag_hev", "flag_phev", "flag_fcev", "flag_bev"]
-
 CODE_LABELS_CTE = """
 code_labels AS (
   SELECT source, var_name, value, arg_min(value_label, row_no) AS label
@@ -95,7 +99,9 @@ def decoded_table_cte(name: str, table: str, source: str, coded: list[str], from
     cols, joins = [], []
     for i, c in enumerate(SCHEMAS[table].fieldNames()):
         if c in coded:
-            cols.append(f"CASE WHEN t.{c} IS NULL THEN NULL ELSE coalesce(l{i}.label, '{UNKNOWN_LABEL}') END AS {c}")
+            named = f"EXISTS (SELECT 1 FROM codebook b WHERE b.source = '{source}' AND b.var_name = '{c}')"
+            cols.append(f"CASE WHEN t.{c} IS NULL THEN NULL WHEN {named} THEN coalesce(l{i}.label, '{UNKNOWN_LABEL}') "
+                        f"ELSE CAST(t.{c} AS VARCHAR) END AS {c}")
             joins.append(f"LEFT JOIN code_labels l{i} ON l{i}.source = '{source}' "
                          f"AND l{i}.var_name = '{c}' AND l{i}.value = t.{c}")
         else:

@@ -19,14 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsurvey.operators.decode import literal_map
+from voltsurvey.operators.decode import literal_map, sql_ident
 from voltsurvey.plans.census_estimates import (
-    housing_class_of_bld, occupied, replicate_census_counts, successive_difference_se, vehicle_class,
+    housing_class_of_bld, occupied, replicate_census_counts, replicate_columns, successive_difference_se, vehicle_class,
 )
 
 # Survey housing codes and the census housing class each one matches.
 SURVEY_HOUSING_CLASSES = [(1, "detached"), (2, "attached"), (3, "apartment"), (4, "mobile"), (5, "other")]
 CHARGING_RANKING_LIMIT = 4
+# The study's homes by housing class: all, with level 1 and with level 2 access.
+STUDY_HOMES = [("detached", 201, 164, 84), ("attached", 42, 23, 9), ("apartment", 25, 6, 2), ("mobile", 9, 7, 2), ("other", 9, 7, 2)]
 RAKE_TOLERANCE = 1e-9
 RAKE_MAX_ROUNDS = 1000
 
@@ -76,6 +78,27 @@ def statewide_estimate_standard_error(replicate_counts: DataFrame, shares: DataF
                          successive_difference_se(total, [f"coalesce({r}, 0.0D)" for r in reps]).alias("se"))
 
 
+def home_charging_by_area(census: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per census area and basis: occupied households, how many could charge at
+    home, their share, and the estimate's successive-difference standard error.
+
+    A basis gives each housing class a rate: the survey's share, or the share
+    of the study's homes with level 1 or level 2 access.  Dwellings of a class
+    without a rate are left out.
+    """
+    study = [(f"study_{level}", c, access / homes) for c, homes, *counts in STUDY_HOMES for level, access in zip(("l1", "l2"), counts)]
+    rates = (shares.where(F.col("share").isNotNull()).select(F.lit("survey").alias("basis"), "housing_class", F.col("share").alias("rate"))
+             .union(census.sparkSession.createDataFrame(study, "basis string, housing_class string, rate double")))
+    reps = [sql_ident(c) for c in replicate_columns(census)]
+    per_class = (occupied(census, "BLD").groupBy("PUMA", housing_class_of_bld(F.col("BLD")).alias("housing_class"))
+                 .agg(F.expr("sum(bigint(WGTP)) AS households"), *[F.expr(f"sum(bigint({r})) AS {r}") for r in reps]))
+    totals = per_class.join(rates, "housing_class").groupBy("PUMA", "basis").agg(
+        F.expr("sum(households) AS households"), F.expr("sum(households * rate) AS estimate"),
+        *[F.expr(f"sum({r} * rate) AS {r}") for r in reps])
+    return totals.select("PUMA", "basis", "households", "estimate", F.try_divide("estimate", "households").alias("share"),
+                         successive_difference_se("estimate", reps).alias("se"))
+
+
 def rake_cells(cells: list[tuple[str, str, int]], housing_targets: dict[str, float],
                vehicle_targets: dict[str, float], tol: float = RAKE_TOLERANCE,
                max_rounds: int = RAKE_MAX_ROUNDS) -> tuple[dict[tuple[str, str], float], bool]:

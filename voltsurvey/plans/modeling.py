@@ -2,12 +2,13 @@
 of skipped parking answers.
 
 Both run on each household's latest answers.  The classifier is a Spark ML
-pipeline (one-hot answer codes and a logistic regression), trained on a
-seeded random part of the households and applied to all of them.  The
-imputation is a hot-deck by mode: a household that skipped the parking
-question takes the most common answer pattern of households in the same
-region and housing type (then region, then everyone).  The patterns are
-counted with one aggregate, so no group is ever gathered in one task.
+pipeline (one-hot answer codes and a logistic regression), trained on the
+households that a hash of their id picks and applied to all of them.  The
+imputation is a hot-deck: a household that skipped the parking question draws
+an answer pattern of households in the same region and housing type (then
+region, then everyone), each as often as it occurs there, so the mix of
+answers stays as it is.  The patterns are counted with one aggregate, so no
+group is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import re
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,6 @@ from voltsurvey.plans.facts import any_charging
 
 CATEGORICAL = ["housing", "region", "hh_income"]
 TRAIN_SHARE = 0.8
-SEED = 2019
 
 
 def _parking_columns(df: DataFrame) -> list[str]:
@@ -63,22 +62,21 @@ def classifier_pipeline(df: DataFrame) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def charging_access_classifier(labelled: DataFrame, seed: int = SEED) -> tuple[DataFrame, float]:
-    """Train on a seeded random part of the households and score them all.
+def charging_access_classifier(labelled: DataFrame) -> DataFrame:
+    """Train on a fixed part of the households and score them all.
 
-    Returns (scores, held-out area under the ROC curve).  Scores have
-    sampno, the label, the predicted probability and class, and whether the
-    household was in the training part.
+    The hash of ``sampno`` decides who is in training, so the split is the
+    same however the rows are partitioned.  Returns sampno, the label, the
+    predicted probability and class, and whether the household was in the
+    training part.
     """
-    frame = feature_frame(labelled).withColumn("in_training", F.rand(seed) < TRAIN_SHARE)
-    train, test = frame.where("in_training"), frame.where("NOT in_training")
-    model = classifier_pipeline(frame).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    scored = model.transform(frame).select(
+    in_training = F.pmod(F.xxhash64("sampno"), F.lit(100)) < 100 * TRAIN_SHARE
+    frame = feature_frame(labelled).withColumn("in_training", in_training)
+    model = classifier_pipeline(frame).fit(frame.where("in_training"))
+    return model.transform(frame).select(
         "sampno", F.col("label").cast("int").alias("can_charge"),
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("int").alias("predicted"), "in_training")
-    return scored, auc
 
 
 def _all(cols):
@@ -89,42 +87,40 @@ def _any(cols):
     return F.greatest(*cols) if len(cols) > 1 else cols[0]
 
 
-def impute_parking(latest: DataFrame, cells: tuple[tuple[str, ...], ...] = (("region", "housing"), ("region",), ())
+def impute_parking(latest: DataFrame, cells: tuple[tuple[str, ...], ...] = (("region", "housing"), ("region",), ("_everyone",))
                    ) -> DataFrame:
     """Fill the parking answers of households that skipped the question.
 
     Donors are households that answered every option.  For each recipient the
     finest cell (region and housing, then region, then all) with donors
-    supplies its most common answer pattern; ties go to the pattern that
-    sorts first.  A missing cell value matches donors with it missing too.
-    Adds ``parking_imputed`` and ``donor_cell``.  Pattern counts are one
-    aggregate per cell level, and the per-cell modes (at most one row per
-    cell) are joined back to the households.
+    supplies an answer pattern: the hash of ``sampno`` draws one in
+    proportion to the donors' counts.  A missing cell value matches donors
+    with it missing too.  Adds ``parking_imputed`` and ``donor_cell``.
+    A cell is one row with its at most 2**10 patterns, and there are as many
+    cells as answer codes allow, so the cells are broadcast.
     """
     options = _parking_columns(latest)
     pattern = F.concat_ws(",", *[F.col(c).cast("string") for c in options])
-    hh = (latest.withColumn("_skipped", ~_any([F.col(c).isNotNull() for c in options]))
+    hh = (latest.withColumn("_everyone", F.lit(0)).withColumn("_skipped", ~_any([F.col(c).isNotNull() for c in options]))
           .withColumn("_complete", _all([F.col(c).isNotNull() for c in options])))
     donors = hh.where("_complete").withColumn("_pattern", pattern)
     out = hh.withColumn("_fill", F.lit(None).cast("string")).withColumn("donor_cell", F.lit(None).cast("string"))
     for keys in cells:
         keys = list(keys)
         counts = donors.groupBy(*keys, "_pattern").agg(F.count(F.lit(1)).alias("_n"))
-        by_count = [F.desc("_n"), F.asc("_pattern")]
-        window = Window.partitionBy(*keys).orderBy(*by_count) if keys else Window.orderBy(*by_count)
-        modes = counts.withColumn("_r", F.row_number().over(window)).where("_r = 1").select(
-            *[F.col(k).alias(f"_cell_{k}") for k in keys], F.col("_pattern").alias("_mode"))
-        if keys:
-            cond = [out[k].eqNullSafe(modes[f"_cell_{k}"]) for k in keys]
-            out = out.join(modes, cond, "left").drop(*[f"_cell_{k}" for k in keys])
-        else:
-            top = modes.first()
-            out = out.withColumn("_mode", F.lit(top["_mode"] if top else None).cast("string"))
-        take = F.col("_skipped") & F.col("_fill").isNull() & F.col("_mode").isNotNull()
-        out = (out.withColumn("donor_cell", F.when(take, F.lit("+".join(keys) or "all")).otherwise(F.col("donor_cell")))
-               .withColumn("_fill", F.when(take, F.col("_mode")).otherwise(F.col("_fill"))).drop("_mode"))
+        upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_pattern"))
+        decks = counts.withColumn("_upto", upto).groupBy(*[F.col(k).alias(f"_cell_{k}") for k in keys]).agg(
+            F.array_sort(F.collect_list(F.struct("_upto", "_pattern"))).alias("_deck"), F.sum("_n").alias("_total"))
+        same = [out[k].eqNullSafe(decks[f"_cell_{k}"]) for k in keys]
+        drawn = F.pmod(F.xxhash64("sampno"), F.col("_total"))
+        out = (out.join(F.broadcast(decks), same, "left")
+               .withColumn("_drawn", F.filter("_deck", lambda d: d["_upto"] > drawn)[0]["_pattern"])
+               .drop("_deck", "_total", *[f"_cell_{k}" for k in keys]))
+        take = F.col("_skipped") & F.col("_fill").isNull() & F.col("_drawn").isNotNull()
+        out = (out.withColumn("donor_cell", F.when(take, F.lit("+".join(keys).replace("_everyone", "all"))).otherwise(F.col("donor_cell")))
+               .withColumn("_fill", F.when(take, F.col("_drawn")).otherwise(F.col("_fill"))).drop("_drawn"))
     parts = F.split(F.col("_fill"), ",")
     filled = {c: F.when(F.col("_fill").isNotNull(), F.get(parts, i).cast("int")).otherwise(F.col(c))
               for i, c in enumerate(options)}
     return (out.withColumns(filled).withColumn("parking_imputed", F.col("_fill").isNotNull())
-            .drop("_skipped", "_complete", "_fill"))
+            .drop("_skipped", "_complete", "_fill", "_everyone"))

@@ -25,12 +25,12 @@ HOUSEHOLD_KEY = ["sampno"]
 
 def merge_vehicles(spark: SparkSession, path: str, vehicles: DataFrame) -> DataFrame:
     merge_into(spark, path, vehicles, VEHICLE_KEY)
-    return read_merged(spark, path).select(*vehicles.columns)
+    return read_merged(spark, path, vehicles.schema)
 
 
 def merge_persons(spark: SparkSession, path: str, persons: DataFrame) -> DataFrame:
     merge_into(spark, path, persons, PERSON_KEY)
-    return read_merged(spark, path).select(*persons.columns)
+    return read_merged(spark, path, persons.schema)
 
 
 class FactRebuilder:
@@ -43,7 +43,7 @@ class FactRebuilder:
     def __init__(self, spark: SparkSession, state_dir: str, households: DataFrame, vehicles: DataFrame,
                  codebook: DataFrame):
         self.spark, self.state_dir, self.vehicles = spark, state_dir, vehicles
-        self.columns = households.columns
+        self.schema = households.schema
         self.household_lookup = survey_lookup(codebook, HOUSEHOLD_SOURCE, households.columns)
         self.vehicle_lookup = survey_lookup(codebook, VEHICLE_SOURCE, vehicles.columns)
         self.options = parking.parking_options(codebook, households.columns)
@@ -54,24 +54,17 @@ class FactRebuilder:
         households_path, facts_path = f"{self.state_dir}/households", f"{self.state_dir}/facts"
         merge_into(self.spark, households_path, household_batch, HOUSEHOLD_KEY, order="submitted_at")
         changed = household_batch.select(*HOUSEHOLD_KEY).distinct()
-        latest = read_merged(self.spark, households_path).select(*self.columns).join(
+        latest = read_merged(self.spark, households_path, self.schema).join(
             changed, HOUSEHOLD_KEY, "left_semi")
         cars = self.vehicles.join(changed, HOUSEHOLD_KEY, "left_semi")
         new_facts = facts.household_vehicle_facts(
             decode_columns(latest, self.household_lookup, UNKNOWN_LABEL), parking.best_parking(latest, self.options),
             facts.classify_powertrain(decode_columns(cars, self.vehicle_lookup, UNKNOWN_LABEL)))
+        self.fact_schema = new_facts.schema
         merge_into(self.spark, facts_path, new_facts, HOUSEHOLD_KEY, replace_keys=True, key_set=changed)
 
-
-def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_merged(spark, f"{state_dir}/facts").select(*facts.FACT_COLUMNS)
-
-
-def arrival_batches(households: DataFrame, unit: str = "month") -> list[DataFrame]:
-    """Split household answers into batches by submission period, oldest first."""
-    period = F.date_trunc(unit, "submitted_at")
-    starts = sorted(r[0] for r in households.select(period.alias("p")).distinct().collect())
-    return [households.where(period == p) for p in starts]
+    def fact_table(self) -> DataFrame:
+        return read_merged(self.spark, f"{self.state_dir}/facts", self.fact_schema).select(*facts.FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

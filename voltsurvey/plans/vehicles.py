@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltsurvey.functions.logic import sum_strict
-from voltsurvey.operators.keys import small_side
 
 KEY = "sampno"
 DRIVE_ALONE_CODE = 1
@@ -47,7 +46,7 @@ def top_vehicle_makes(vehicles: DataFrame, make_codes: DataFrame, top: int = TOP
               .groupBy("make_clean").agg(F.count(F.lit(1)).alias("vehicles")))
     ranked = counts.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("vehicles"), F.asc("make_clean")))).where(F.col("rank") <= top)
-    names = small_side(make_codes.select(F.col("id").alias("make_clean"), F.trim("description").alias("make")))
+    names = make_codes.select(F.col("id").alias("make_clean"), F.trim("description").alias("make"))
     return ranked.join(names, "make_clean", "left").select(
         F.col("rank").cast("int").alias("rank"), "make_clean", "make", "vehicles")
 

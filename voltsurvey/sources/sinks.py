@@ -22,7 +22,8 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy",
 def write_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA") -> str:
     """Save ``df`` as CSV with a header; text with quotes or separators is quoted."""
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("nullValue", null_value).option("escape", '"').csv(path))
+     .option("nullValue", null_value).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -33,5 +34,6 @@ def write_tsv_report(df: DataFrame, path: str) -> str:
     are written by a single task to keep their row order in one file.
     """
     (df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", "\t")
-     .option("nullValue", "NA").csv(path))
+     .option("nullValue", "NA")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

@@ -29,15 +29,17 @@ from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS
 MICROS_PER_DAY = 86_400_000_000
 
 
-def household_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of household answer files in ``folder``."""
+def household_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of household answers: one file, or a folder that files arrive in.
+
+    The name goes in as a pattern that only it matches, because Spark's
+    stream source takes a plain path for a folder.
+    """
+    folder, _, name = path.rpartition("/")
     reader = spark.readStream.schema(SURVEY_HOUSEHOLDS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def utc_day(ts: str = "submitted_at"):
@@ -63,7 +65,7 @@ def upsert_household_stream(stream: DataFrame, table: str, checkpoint: str, avai
 
 
 def current_households(spark: SparkSession, table: str) -> DataFrame:
-    return read_merged(spark, table).select(*SURVEY_HOUSEHOLDS.fieldNames())
+    return read_merged(spark, table, SURVEY_HOUSEHOLDS)
 
 
 def daily_response_stream(stream: DataFrame, region_lookup: Lookup, partials: str, checkpoint: str,
