@@ -8,6 +8,7 @@ the caller configured one, as tests do.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):  # one machine: any folder is shared
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; staged tables need a shared folder")
