@@ -145,12 +145,15 @@ def links_within(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (a, b) between lines that are alike, from the (key, line) groups."""
+    """Links (a, b) between lines that are alike, from the (key, line) groups.
+
+    ``members`` may hold rows twice; they go where lines are few.
+    """
     by_key = Window.partitionBy("key")
     first = F.first("line").over(by_key.orderBy(F.xxhash64("line", "key"), "line"))
 
     def centred(groups: DataFrame) -> DataFrame:
-        return saved(groups.select("key", "line", first.alias("centre")).where("line != centre"), "line-groups")
+        return saved(groups.select("key", "line", first.alias("centre")).where("line != centre").distinct(), "line-groups")
 
     groups = centred(members)
     wanted = saved(groups.select(F.explode(F.array("line", "centre")).alias("wanted")).distinct(), "wanted-lines")
@@ -178,7 +181,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     id and text count as one document.
     """
     lines = saved(signed_lines(docs), "signed-lines")
-    links = line_links(docs, lines.where("keys is not null").select("line", F.explode("keys").alias("key")).select("key", "line").distinct())
+    links = line_links(docs, lines.where("keys is not null").select("line", F.explode("keys").alias("key")))
     groups = connected_components(links).withColumnRenamed("node", "line")
     place = F.struct("doc_id", "text_hash", "at")
     placed = lines.select("line", place.alias("place")).join(groups, "line", "left").select(F.coalesce("component", "line").alias("group"), "place")
