@@ -39,7 +39,7 @@ def bit_table(hashes: DataFrame) -> BitTable:
     low = (1 << BITS) - 1
     bits = F.explode(F.array(F.col(name).bitwiseAND(low), F.shiftrightunsigned(name, BITS).bitwiseAND(low)))
     words = (hashes.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow())
     table = np.zeros(1 << (BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return BitTable(table.view(np.uint8))

@@ -160,8 +160,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     rows = (docs.select("doc_id", "text", F.col("n_chars").cast("long").alias("n_chars")).join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", described(F.col("text"), F.col("n_chars")).alias("f"))
-            .select("doc_id", "quality", "f.*").toPandas().sort_values("doc_id", kind="stable"))
-    return fit(list(rows["number"]), list(rows["value"]), rows["quality"].to_numpy(np.float64))
+            .select("doc_id", "quality", "f.*").toArrow().sort_by("doc_id").combine_chunks())
+    if not len(rows):
+        return fit([], [], np.empty(0))
+    number, value = rows["number"].chunk(0), rows["value"].chunk(0)
+    ends = number.offsets.to_numpy()[1:-1] - number.offsets[0].as_py()
+    return fit(np.split(number.flatten().to_numpy(), ends), np.split(value.flatten().to_numpy(), ends),
+               rows["quality"].to_numpy().astype(np.float64))
 
 
 def score(model: FactorisationMachine, text: Column, recorded: Column) -> Column:
