@@ -28,7 +28,7 @@ from voltsurvey.llm.wordhash import BASE, mixed
 SHINGLE = 8  # characters
 SIMILARITY = 0.8
 ROWS, BANDS = 5, 12  # a pair at 0.8 meets in a band with 99 %, one at 0.9 nearly always
-SMALL_GROUP = 200  # lines that one task compares among themselves
+SMALL_GROUP = 1000  # lines that one task compares among themselves
 LEAST_CHARS = 20  # shorter lines say too little to count as copies, and always stay
 NONE = np.uint32(0xFFFFFFFF)
 
@@ -130,6 +130,8 @@ def runs(line: str) -> set[str]:
 
 def similar(a: set[str], b: set[str]) -> bool:
     """Whether the Jaccard similarity is at least SIMILARITY."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
     common = len(a & b)
     return common >= SIMILARITY * (len(a) + len(b) - common)
 
@@ -139,9 +141,20 @@ def alike(first: pd.Series, second: pd.Series) -> pd.Series:
 
 
 def links_within(group: pd.DataFrame) -> pd.DataFrame:
-    """All links (a, b) among at most SMALL_GROUP lines."""
+    """Links (a, b) that join all lines alike among at most SMALL_GROUP lines.
+
+    Lines that are joined already are not compared, so there are fewer links
+    than lines.
+    """
     lines, sets = group["line"].tolist(), [runs(text) for text in group["text"]]
-    return pd.DataFrame([(lines[i], lines[j]) for i in range(len(lines)) for j in range(i) if similar(sets[i], sets[j])], columns=["a", "b"], dtype="int64")
+    joined, links = list(range(len(lines))), []
+    for i in range(len(lines)):
+        for j in range(i):
+            if joined[i] != joined[j] and similar(sets[i], sets[j]):
+                links.append((lines[i], lines[j]))
+                old, new = joined[i], joined[j]
+                joined = [new if x == old else x for x in joined]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
