@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from voltsurvey.llm.bittable import BitTable, bit_table
-from voltsurvey.llm.components import connected_components
+from voltsurvey.llm.components import connected_components, smallest_linked
 from voltsurvey.llm.staging import read, saved
 from voltsurvey.llm.wordhash import BASE, mixed
 
@@ -143,18 +143,25 @@ def alike(first: pd.Series, second: pd.Series) -> pd.Series:
 def links_within(group: pd.DataFrame) -> pd.DataFrame:
     """Links (a, b) that join all lines alike among at most SMALL_GROUP lines.
 
-    Lines that are joined already are not compared, so there are fewer links
-    than lines.
+    Each run's holders are listed once; counting them over a line's runs tells
+    how many it has in common with every other line.  Each line is linked to
+    one of those it is joined with, so there are fewer links than lines.
     """
-    lines, sets = group["line"].tolist(), [runs(text) for text in group["text"]]
-    joined, links = list(range(len(lines))), []
-    for i in range(len(lines)):
-        for j in range(i):
-            if joined[i] != joined[j] and similar(sets[i], sets[j]):
-                links.append((lines[i], lines[j]))
-                old, new = joined[i], joined[j]
-                joined = [new if x == old else x for x in joined]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    lines, own = group["line"].to_numpy(), [runs(text) for text in group["text"]]
+    sizes, number = np.array([len(x) for x in own]), {}
+    ids = np.array([number.setdefault(run, len(number)) for x in own for run in x])
+    order = np.argsort(ids, kind="stable")
+    holders = np.split(np.repeat(np.arange(len(own)), sizes)[order], np.cumsum(np.bincount(ids))[:-1])
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for i, x in enumerate(own):
+            common = np.bincount(np.concatenate([holders[number[run]] for run in x]), minlength=len(own))
+            alike = np.flatnonzero(common >= SIMILARITY * (sizes[i] + sizes - common))
+            yield np.full(len(alike), i), alike
+
+    root = smallest_linked(len(own), pairs())
+    joined = np.flatnonzero(root != np.arange(len(own)))
+    return pd.DataFrame({"a": lines[joined], "b": lines[root[joined]]})
 
 
 def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
