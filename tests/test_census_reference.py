@@ -23,6 +23,7 @@ CASES = [
     (jobs.replicate_weight_standard_errors, census_estimates.REPLICATE_WEIGHT_STANDARD_ERRORS_SQL),
     (jobs.housing_class_weighted_counts, census_estimates.HOUSING_CLASS_WEIGHTED_COUNTS_SQL),
     (jobs.vehicles_available_distribution, census_estimates.VEHICLES_AVAILABLE_DISTRIBUTION_SQL),
+    (jobs.puma_housing_summaries, census_estimates.PUMA_HOUSING_SUMMARIES_SQL),
     (jobs.census_tenure_by_housing_class, census_estimates.CENSUS_TENURE_BY_HOUSING_CLASS_SQL),
 ]
 

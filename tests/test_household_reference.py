@@ -17,6 +17,7 @@ CASES = [
     (jobs.vehicle_count_distribution, households.VEHICLE_COUNT_DISTRIBUTION_SQL),
     (jobs.sample_source_mix, households.SAMPLE_SOURCE_MIX_SQL),
     (jobs.electricity_access_by_housing, households.ELECTRICITY_ACCESS_BY_HOUSING_SQL),
+    (jobs.household_analysis_file, households.HOUSEHOLD_ANALYSIS_FILE_SQL),
     (jobs.household_level_charging_shares, households.HOUSEHOLD_LEVEL_CHARGING_SHARES_SQL),
     (jobs.charging_access_by_income, households.CHARGING_ACCESS_BY_INCOME_SQL),
     (jobs.mileage_by_powertrain, vehicles.MILEAGE_BY_POWERTRAIN_SQL),
@@ -32,7 +33,7 @@ CASES = [
 ]
 # Results that show or filter on the decoded sample source, which the odd
 # copy's codebook does not name (see test_survey_reference).
-SHOWS_SOURCE = {"sample_source_mix"}
+SHOWS_SOURCE = {"sample_source_mix", "household_analysis_file"}
 ODD_CASES = [c for c in CASES if c[0].__name__ not in SHOWS_SOURCE]
 
 

@@ -258,6 +258,12 @@ def census_tenure_by_housing_class(spark: SparkSession, folder: str) -> DataFram
     return estimates.census_tenure_by_housing_class(SurveyData(spark, folder).census)
 
 
+def puma_housing_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted households per area and category of every coded housing variable."""
+    data = SurveyData(spark, folder)
+    return estimates.puma_housing_summaries(data.census, data.dictionary)
+
+
 def puma_property_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of owner property value per area."""
     return estimates.puma_property_value_quantiles(SurveyData(spark, folder).census)
@@ -266,8 +272,8 @@ def puma_property_value_quantiles(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------- households and vehicles
 
 def _latest(data: SurveyData) -> DataFrame:
-    """Latest answers per household with the raw housing code kept aside."""
-    return households.latest_answers(data.households).withColumn("housing_code", F.col("housing"))
+    """Latest answers per household with the raw housing code and size kept aside."""
+    return households.latest_answers(data.households).withColumns({"housing_code": F.col("housing"), "stored_size": F.col("hh_size")})
 
 
 def _charging_households(data: SurveyData) -> DataFrame:
@@ -322,6 +328,13 @@ def electricity_access_by_housing(spark: SparkSession, folder: str) -> DataFrame
     return households.electricity_access_by_housing(latest)
 
 
+def household_analysis_file(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each household's latest answers, parking, members and vehicles, saved as a table."""
+    data = SurveyData(spark, folder)
+    rows = households.household_analysis_file(_charging_households(data), data.persons, _powertrains(data))
+    return _saved(spark, rows, "household_analysis", out_dir)
+
+
 def household_level_charging_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Regional charging-access shares of households rather than vehicles."""
     data = SurveyData(spark, folder)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltsurvey.operators.decode import sql_ident
+from voltsurvey.plans.census import DICTIONARY_CTE, code_text, constant_names, value_maps
 
 
 HOUSING_UNIT = "1"
@@ -28,6 +29,8 @@ BLD_CLASSES = [("01", "mobile"), ("02", "detached"), ("03", "attached"), ("04",
 # Tenure codes and their crosstab columns.
 TENURES = [("1", "owned_loan"), ("2", "owned_free"), ("3", "rented"), ("4", "no_rent")]
 MOE90_FACTOR = 1.645
+# Coded housing variables that the area summaries cover.
+SUMMARY_VARIABLES = ["ACR", "BLD", "TEN", "VEH", "YBL", "FES", "HUPAC", "SRNT", "SVAL"]
 # Vehicle-count codes at or above this fold into one top class.
 VEHICLE_TOP = 3
 
@@ -145,6 +148,30 @@ def replicate_census_counts(census: DataFrame, *required: str, classes: Column |
         *[_weight_sum(c, f"_r{int(c[4:])}") for c in reps])
 
 
+def puma_housing_summaries(census: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per area, housing variable and category: dwellings, weighted households,
+    their share of the area, and the standard error.
+
+    Dwellings are counted by code first, so labels are joined to one row per
+    area and code.  Codes without a label, and missing ones, are the NULL
+    category.  A variable that is constant, or has no labels, keeps its codes.
+    """
+    coded = census.select(*SUMMARY_VARIABLES)
+    labels = value_maps(coded, dictionary, constant_names(coded), SUMMARY_VARIABLES).toDF("variable", "code", "label")
+    labelled = labels.select("variable").distinct().withColumn("labelled", F.lit(True))
+    reps = [sql_ident(c) for c in replicate_columns(census)]
+    answers = F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), code_text(c).alias("code")) for c in SUMMARY_VARIABLES]))
+    by_code = (occupied(census).select("PUMA", F.expr("WGTP AS households"), *reps, answers.alias("answer"))
+               .groupBy("PUMA", "answer.variable", "answer.code")
+               .agg(F.count(F.lit(1)).alias("records"), *[F.expr(f"sum(bigint({c})) AS {c}") for c in ["households", *reps]]))
+    category = F.when(F.col("labelled"), F.col("label")).otherwise(F.col("code"))
+    cells = (by_code.join(labels, ["variable", "code"], "left").join(labelled, "variable", "left")
+             .groupBy("PUMA", "variable", category.alias("category"))
+             .agg(*[F.expr(f"sum({c}) AS {c}") for c in ["records", "households", *reps]]))
+    total = F.sum("households").over(Window.partitionBy("PUMA", "variable"))
+    return cells.select("PUMA", "variable", "category", "records", "households",
+                        F.try_divide(F.col("households").cast("double"), total.cast("double")).alias("share"),
+                        successive_difference_se("households", reps).alias("se"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -182,3 +209,13 @@ SELECT housing_class, grouping(housing_class) = 1 AS is_total,
        CAST({" + ".join(f"coalesce(sum(CASE WHEN TEN = '{code}' THEN WGTP END), 0)" for code, _ in TENURES)} AS BIGINT) AS total
 FROM (SELECT *, {BLD_CLASS_SQL} AS housing_class FROM census_households WHERE {OCCUPIED_SQL} AND BLD IS NOT NULL)
 GROUP BY ROLLUP (housing_class)"""
+
+PUMA_HOUSING_SUMMARIES_SQL = "WITH " + DICTIONARY_CTE + ",\nanswers AS (" + " UNION ALL ".join(f"""
+  SELECT t.*, '{c}' AS variable,
+         CASE WHEN EXISTS (SELECT 1 FROM value_maps WHERE pums_variable = '{c}') THEN m.text ELSE t.{c} END AS category
+  FROM census_households t LEFT JOIN value_maps m ON m.pums_variable = '{c}' AND m.value = t.{c}
+  WHERE {OCCUPIED_SQL}""" for c in SUMMARY_VARIABLES) + f""")
+SELECT PUMA, variable, category, count(*) AS records, CAST(sum(WGTP) AS BIGINT) AS households,
+       CAST(sum(WGTP) AS DOUBLE) / nullif(sum(sum(WGTP)) OVER (PARTITION BY PUMA, variable), 0) AS share,
+       sqrt(4.0 / 80 * ({" + ".join(f"pow(CAST(sum({r}) AS DOUBLE) - sum(WGTP), 2)" for r in _REPS)})) AS se
+FROM answers GROUP BY PUMA, variable, category"""

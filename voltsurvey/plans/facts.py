@@ -76,7 +76,7 @@ def eligible_rows(facts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-def _powertrain_sql(flag_value: str) -> str:
+def powertrain_sql(flag_value: str) -> str:
     whens = " ".join(f"WHEN {flag} = {flag_value} THEN '{label}'" for flag, label in POWERTRAIN_FLAGS)
     return f"CASE {whens} ELSE '{CONVENTIONAL}' END"
 
@@ -91,7 +91,7 @@ def any_charging_sql(col: str) -> str:
 POWERTRAIN_CTE = f"""
 powertrains AS (
   SELECT sampno, vehno, vehicle_num, year, make_clean, fuel_clean, veh_type_clean,
-         {_powertrain_sql("'Selected'")} AS ev_cat, annual_mileage, mpg,
+         {powertrain_sql("'Selected'")} AS ev_cat, annual_mileage, mpg,
          current_primary_driver, primary_driver_id
   FROM vehicles_decoded)"""
 

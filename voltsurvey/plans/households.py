@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from voltsurvey.operators.keys import earliest_and_latest, latest_per_key
 from voltsurvey.plans import parking
 from voltsurvey.plans.charging import ACCESS_LEVELS
-from voltsurvey.plans.facts import any_charging, any_charging_sql
+from voltsurvey.plans.facts import any_charging, any_charging_sql, powertrain_sql
 from voltsurvey.sql import with_ctes
 
 KEY, ORDER = "sampno", "submitted_at"
+LONG_COMMUTE_MILES = 30
+PLUG_INS = ("PHEV", "BEV")
 
 
 def latest_answers(households: DataFrame) -> DataFrame:
@@ -118,6 +120,24 @@ def household_level_charging_shares(charging_households: DataFrame, vehicles: Da
         *[F.avg(ok(limit).cast("double")).alias(name) for name, limit in ACCESS_LEVELS])
 
 
+def household_analysis_file(charging_households: DataFrame, persons: DataFrame, powertrains: DataFrame) -> DataFrame:
+    """One row per household: latest answers, home parking, members and vehicles.
+
+    Repeated person and vehicle rows count once.  Members and vehicles are
+    added up per household before they are joined.
+    """
+    yes = lambda condition: F.max(F.coalesce(condition, F.lit(False)).cast("int"))
+    commutes_far = (F.col("work_mode") == 1) & (F.col("work_distance") >= LONG_COMMUTE_MILES)
+    members = (persons.groupBy(KEY, "perno").agg(yes(F.col("licensed") == 1).alias("drives"), yes(commutes_far).alias("far"))
+               .groupBy(KEY).agg(F.count("*").alias("persons"), F.sum("drives").alias("drivers"), F.sum("far").alias("long_commuters")))
+    owned = (powertrains.groupBy(KEY, "vehicle_num").agg(yes(F.col("ev_cat").isin(*PLUG_INS)).alias("plug_in"), F.max("annual_mileage").alias("miles"))
+             .groupBy(KEY).agg(F.count("*").alias("vehicles"), F.sum("plug_in").alias("plug_ins"), F.sum(F.col("miles").cast("double")).alias("annual_mileage")))
+    counts = ["persons", "drivers", "long_commuters", "vehicles", "plug_ins"]
+    return (charging_households.join(members, KEY, "left").join(owned, KEY, "left")
+            .select(KEY, "source", "region", "housing", "hh_income", F.col("stored_size").alias("hh_size"), "parking_ranking", "any_charging",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "annual_mileage"))
+
+
 def approx_households_per_county(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct households per county (HyperLogLog++), exact rows."""
     return decoded.groupBy("county").agg(
@@ -212,3 +232,16 @@ def _household_shares_sql(by: str) -> str:
 
 HOUSEHOLD_LEVEL_CHARGING_SHARES_SQL = _household_shares_sql("region")
 CHARGING_ACCESS_BY_INCOME_SQL = _household_shares_sql("hh_income")
+
+HOUSEHOLD_ANALYSIS_FILE_SQL = with_ctes(*charging_households_ctes(), f"""members AS (
+  SELECT sampno, count(*) AS persons, count(*) FILTER (licensed = 1) AS drivers,
+         count(*) FILTER (work_mode = 1 AND work_distance >= {LONG_COMMUTE_MILES}) AS long_commuters
+  FROM (SELECT DISTINCT ON (sampno, perno) * FROM survey_persons) GROUP BY sampno)""", f"""owned AS (
+  SELECT sampno, count(*) AS vehicles, count(*) FILTER ({powertrain_sql("1")} IN {PLUG_INS}) AS plug_ins,
+         CAST(sum(annual_mileage) AS DOUBLE) AS annual_mileage
+  FROM (SELECT DISTINCT ON (sampno, vehicle_num) * FROM survey_vehicles) GROUP BY sampno)""", """
+SELECT c.sampno, c.source, c.region, c.housing, c.hh_income, l.hh_size, c.parking_ranking, c.any_charging,
+       coalesce(persons, 0) AS persons, coalesce(drivers, 0) AS drivers, coalesce(long_commuters, 0) AS long_commuters,
+       coalesce(vehicles, 0) AS vehicles, coalesce(plug_ins, 0) AS plug_ins, annual_mileage
+FROM charging_households c JOIN latest l ON l.sampno = c.sampno
+LEFT JOIN members m ON m.sampno = c.sampno LEFT JOIN owned o ON o.sampno = c.sampno""")
