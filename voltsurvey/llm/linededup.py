@@ -180,7 +180,8 @@ def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     texts, links = saved(texts_of(docs, wanted), "line-texts"), []
     while not groups.isEmpty():
         pairs = groups.select("line", "centre").distinct()
-        judged = saved(pairs.join(texts.toDF("line", "a"), "line").join(texts.toDF("centre", "b"), "centre")
+        # The last join deals the pairs out by line, so one centre's many lines are compared by many tasks.
+        judged = saved(pairs.join(texts.toDF("centre", "b"), "centre").join(texts.toDF("line", "a"), "line")
                        .select("line", "centre", F.pandas_udf(alike, "boolean")("a", "b").alias("alike")), "line-pairs")
         links.append(judged.where("alike").select(F.col("line").alias("a"), F.col("centre").alias("b")))
         left = saved(groups.join(judged.where("not alike"), ["line", "centre"], "left_semi")
