@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from voltsurvey.llm.linededup import alike, band_keys, signatures, without_repeated_lines
+from voltsurvey.llm.linededup import alike, band_keys, line_hashes, line_links, runs, signatures, similar, without_repeated_lines
 
 
 def made_up_line(rng, words=12):
@@ -27,6 +28,40 @@ def test_bands_find_similar_lines():
     assert strangers.mean() < 0.01
 
 
+def joined(nodes, links):
+    """The nodes of each group that the links join."""
+    group = {n: {n} for n in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for n in group[b]:
+                group[n] = group[a]
+    return {frozenset(g) for g in group.values()}
+
+
+@pytest.mark.parametrize("small_group", [1000, 40])
+def test_copies_edited_on_their_own_are_joined(spark, monkeypatch, small_group):
+    monkeypatch.setattr("voltsurvey.llm.linededup.SMALL_GROUP", small_group)  # 40, so that groups are split
+    rng = random.Random(7)
+    lines = []
+    for _ in range(2):
+        original = made_up_line(rng, 30)
+        lines.append(original)
+        for _ in range(200):
+            copy = original
+            for at in rng.sample(range(len(original)), 2):
+                copy = copy[:at] + rng.choice("uvwxyz") + copy[at + 1:]
+            lines.append(copy)
+    lines = sorted(set(lines))
+    hashes, keys, own = line_hashes(lines).view(np.int64).tolist(), band_keys(signatures(lines)), [runs(x) for x in lines]
+    near = [(hashes[i], hashes[j]) for i in range(len(lines)) for j in range(i) if (keys[i] == keys[j]).any() and similar(own[i], own[j])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    members = spark.createDataFrame([(k, h) for h, row in zip(hashes, keys.tolist()) for k in row], "key long, line long")
+    want = joined(hashes, near)
+    assert max(map(len, want)) > 190
+    assert joined(hashes, [(r.a, r.b) for r in line_links(docs, members).collect()]) == want
+
+
 def test_documents(spark):
     rng = random.Random(6)
     lines = [made_up_line(rng) for _ in range(8)]

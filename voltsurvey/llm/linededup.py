@@ -1,17 +1,17 @@
 """Fuzzy line dedup: of all lines that are nearly the same, one is kept.
 
 Lines are compared by their runs of eight characters.  Each line gets a
-MinHash signature; lines that agree in one of its bands are candidates.  In
-each band's group all lines are compared with one centre.  Those unlike it are
-compared among themselves if they are few, else with a new centre, and so on,
-so the work grows with the number of lines and not of pairs.  The exact Jaccard similarity decides, and a
-distributed union-find joins the links into groups.
+MinHash signature; lines that agree in one of its bands are candidates, and
+each band's group is joined as a comparison of all its pairs would join it.
+In large groups all lines are first compared with one centre.  Those like it
+are joined and need no comparing among themselves; those unlike it are compared
+with all others, in blocks spread over tasks.  The exact Jaccard similarity
+decides, and a distributed union-find joins the links into groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from voltsurvey.llm.bittable import BitTable, bit_table
-from voltsurvey.llm.components import connected_components, smallest_linked
+from voltsurvey.llm.components import connected_components
 from voltsurvey.llm.staging import read, saved
 from voltsurvey.llm.wordhash import BASE, mixed
 
 SHINGLE = 8  # characters
 SIMILARITY = 0.8
 ROWS, BANDS = 5, 12  # a pair at 0.8 meets in a band with 99 %, one at 0.9 nearly always
+FEW = 4  # lines of a group whose pairs are listed one by one
 SMALL_GROUP = 1000  # lines that one task compares among themselves
 LEAST_CHARS = 20  # shorter lines say too little to count as copies, and always stay
 NONE = np.uint32(0xFFFFFFFF)
@@ -141,55 +142,71 @@ def alike(first: pd.Series, second: pd.Series) -> pd.Series:
 
 
 def links_within(group: pd.DataFrame) -> pd.DataFrame:
-    """Links (a, b) that join all lines alike among at most SMALL_GROUP lines.
+    """Links (a, b) that join all lines alike among about SMALL_GROUP lines.
 
     Each run's holders are listed once; counting them over a line's runs tells
     how many it has in common with every other line.  Each line is linked to
     one of those it is joined with, so there are fewer links than lines.
     """
-    lines, own = group["line"].to_numpy(), [runs(text) for text in group["text"]]
-    sizes, number = np.array([len(x) for x in own]), {}
-    ids = np.array([number.setdefault(run, len(number)) for x in own for run in x])
+    lines, number = group["line"].to_numpy(), {}
+    own = [np.array([number.setdefault(run, len(number)) for run in runs(text)]) for text in group["text"]]
+    sizes, ids = np.array([len(x) for x in own]), np.concatenate(own)
     order = np.argsort(ids, kind="stable")
     holders = np.split(np.repeat(np.arange(len(own)), sizes)[order], np.cumsum(np.bincount(ids))[:-1])
-
-    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for i, x in enumerate(own):
-            common = np.bincount(np.concatenate([holders[number[run]] for run in x]), minlength=len(own))
-            alike = np.flatnonzero(common >= SIMILARITY * (sizes[i] + sizes - common))
-            yield np.full(len(alike), i), alike
-
-    root = smallest_linked(len(own), pairs())
-    joined = np.flatnonzero(root != np.arange(len(own)))
-    return pd.DataFrame({"a": lines[joined], "b": lines[root[joined]]})
+    root = np.arange(len(own))
+    for i, x in enumerate(own):
+        if (root == root[0]).all():
+            break
+        common = np.bincount(np.concatenate([holders[run] for run in x]), minlength=len(own))
+        joined = np.unique(root[common >= SIMILARITY * (sizes[i] + sizes - common)])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    linked = np.flatnonzero(root != np.arange(len(own)))
+    return pd.DataFrame({"a": lines[linked], "b": lines[root[linked]]})
+
+
+def blocks(large: DataFrame) -> DataFrame:
+    """(group, first, second, line): large groups dealt out in pairs of blocks.
+
+    ``large`` has group, line and whether it is joined with the group's centre.
+    Every line that is not meets all others of its group in some pair of blocks.
+    """
+    half = SMALL_GROUP // 2
+    by_group = Window.partitionBy("group")
+    unlike, joined = (F.ceil(F.count_if(x).over(by_group) / half).cast("int") for x in (~F.col("joined"), F.col("joined")))
+    salt = F.xxhash64("line", "group")
+    block = F.when(F.col("joined"), F.col("u") + F.pmod(salt, F.col("j"))).otherwise(F.pmod(salt, F.col("u"))).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("joined"), F.col("u")).otherwise(F.col("u") + F.col("j")) - 1)
+    return (large.select("group", "line", "joined", unlike.alias("u"), joined.alias("j")).where("u > 0")
+            .select("group", "line", block.alias("block"), F.explode(others).alias("other")).where("block != other")
+            .select("group", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "line"))
 
 
 def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (a, b) between lines that are alike, from the (key, line) groups.
+    """Links (a, b) that join all lines alike in each of the (key, line) groups.
 
-    ``members`` may hold rows twice; they go where lines are few.
+    ``members`` may hold rows twice.  Groups of the same lines, which near
+    copies form in several bands, get the same name and are compared once.
     """
-    by_key = Window.partitionBy("key")
-    first = F.first("line").over(by_key.orderBy(F.xxhash64("line", "key"), "line"))
-
-    def centred(groups: DataFrame) -> DataFrame:
-        return saved(groups.select("key", "line", first.alias("centre")).where("line != centre").distinct(), "line-groups")
-
-    groups = centred(members)
-    wanted = saved(groups.select(F.explode(F.array("line", "centre")).alias("wanted")).distinct(), "wanted-lines")
-    texts, links = saved(texts_of(docs, wanted), "line-texts"), []
-    while not groups.isEmpty():
-        pairs = groups.select("line", "centre").distinct()
-        # The last join deals the pairs out by line, so one centre's many lines are compared by many tasks.
-        judged = saved(pairs.join(texts.toDF("centre", "b"), "centre").join(texts.toDF("line", "a"), "line")
-                       .select("line", "centre", F.pandas_udf(alike, "boolean")("a", "b").alias("alike")), "line-pairs")
-        links.append(judged.where("alike").select(F.col("line").alias("a"), F.col("centre").alias("b")))
-        left = saved(groups.join(judged.where("not alike"), ["line", "centre"], "left_semi")
-                     .select("key", "line", F.count("*").over(by_key).alias("n")), "lines-left")
-        links.append(left.where(F.col("n").between(2, SMALL_GROUP)).join(texts, "line").select("key", "line", "text")
-                     .groupBy("key").applyInPandas(links_within, "a long, b long"))
-        groups = centred(left.where(F.col("n") > SMALL_GROUP).select("key", "line"))
-    return reduce(DataFrame.union, links, members.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0))
+    by_key, by_group = Window.partitionBy("key"), Window.partitionBy("group")
+    groups = saved(members.distinct()
+                   .select("line", F.count("*").over(by_key).alias("n"), F.bit_xor(F.xxhash64("line")).over(by_key).alias("group"))
+                   .where("n > 1").distinct(), "line-groups")
+    texts = saved(texts_of(docs, groups.select(F.col("line").alias("wanted")).distinct()), "line-texts")
+
+    few = groups.where(F.col("n") <= FEW).groupBy("group").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    each = F.flatten(F.transform("lines", lambda a, i: F.transform(F.slice("lines", i + 2, F.size("lines")), lambda b: F.struct(a.alias("line"), b.alias("centre")))))
+    large = groups.where(F.col("n") > SMALL_GROUP).select("group", "line", F.min("line").over(by_group).alias("centre"))
+    pairs = few.select(F.explode(each).alias("pair")).select("pair.*").union(large.where("line != centre").select("line", "centre")).distinct()
+    # The last join deals the pairs out by line, so one centre's many lines are compared by many tasks.
+    judged = saved(pairs.join(texts.toDF("centre", "b"), "centre").join(texts.toDF("line", "a"), "line")
+                   .select("line", "centre", F.pandas_udf(alike, "boolean")("a", "b").alias("alike")), "line-pairs")
+
+    near = large.join(judged, ["line", "centre"], "left").select("group", "line", F.coalesce("alike", F.lit(True)).alias("joined"))
+    whole = groups.where(F.col("n").between(FEW + 1, SMALL_GROUP)).select("group", F.lit(0).alias("first"), F.lit(0).alias("second"), "line")
+    within = (whole.union(blocks(near)).join(texts, "line").select("group", "first", "second", "line", "text")
+              .groupBy("group", "first", "second").applyInPandas(links_within, "a long, b long"))
+    return judged.where("alike").select(F.col("line").alias("a"), F.col("centre").alias("b")).union(within)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
