@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from voltsurvey.llm.components import connected_components
-from voltsurvey.llm.simhash import fingerprint_links, homes, near_duplicates, one_of_each_group
+from voltsurvey.llm.simhash import PARTS, fingerprint_links, homes, near_duplicates, one_of_each_group
 
 
 def union(nodes, links):
@@ -63,6 +63,21 @@ def test_all_close_fingerprints_are_linked(spark, monkeypatch):
     assert union(signed, [(r.a, r.b) for r in rows]) == union(signed, near)
 
 
+def test_fingerprints_of_one_split_codeword_are_linked(spark, monkeypatch):
+    monkeypatch.setattr("voltsurvey.llm.simhash.GROUP_ROWS", 50)  # so that the codeword 0 of each part is split
+    rng = random.Random(3)
+    values = set()
+    while len(values) < 600:  # up to three bits in each part, so all are at home there
+        bits = [b for first, size in PARTS for b in rng.sample(range(first, first + size), rng.randint(2, 3))]
+        value = sum(1 << b for b in bits)
+        moved = value ^ 1 << bits[0] ^ 1 << bits[2] ^ 1 << bits[-1]  # three bits away, one in each part
+        values |= {value, moved}
+    signed = [v - (1 << 64) if v >> 63 else v for v in sorted(values)]
+    near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4]
+    rows = fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp long")).collect()
+    assert union(signed, [(r.a, r.b) for r in rows]) == union(signed, near)
+
+
 # Texts made up for the test.
 BASE = " ".join(f"word{i}" for i in range(300))
 TEXTS = [None, "", " \n", "one", "ONE", "one two three", BASE, BASE.replace("word7 ", "other "), BASE + " end", BASE, "é ç\x1cx ñ", "unlike all others " * 3]

@@ -125,16 +125,18 @@ def fingerprint_links(fps: DataFrame) -> DataFrame:
     """Links (a, b) that join all fingerprints within four bits of each other.
 
     A codeword with many fingerprints is cut into t x t groups, so that no
-    task holds more than a bounded part of it, yet all pairs meet.
+    task holds more than a bounded part of it.  Those at home go to a row of
+    groups, and all go to a column, so each one at home meets all others.
     """
     visits = saved(anchors(fps), "anchors")
     tiles = (visits.groupBy("anchor").count()  # 3 x 4,096 rows at most
              .select("anchor", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("t")))
     salt = F.pmod(F.hash("fp"), F.col("t"))
     other = F.sequence(F.lit(0), F.col("t") - 1)
-    dealt = (visits.join(F.broadcast(tiles), "anchor")
-             .withColumn("row", F.explode(F.when(F.col("home"), F.array(salt)).otherwise(other)))
-             .withColumn("column", F.explode(F.when(F.col("home"), other).otherwise(F.array(salt)))))
+    in_row = F.transform(other, lambda i: F.struct(salt.alias("row"), i.alias("column"), F.lit(True).alias("home")))
+    in_column = F.transform(other, lambda i: F.struct(i.alias("row"), salt.alias("column"), F.lit(False).alias("home")))
+    places = F.when(~F.col("home"), in_column).when(F.col("t") == 1, in_row).otherwise(F.concat(in_row, in_column))
+    dealt = visits.join(F.broadcast(tiles), "anchor").select("anchor", "fp", F.explode(places).alias("place")).select("anchor", "fp", "place.*")
     return dealt.groupBy("anchor", "row", "column").applyInPandas(compare, "a long, b long").distinct()
 
 
