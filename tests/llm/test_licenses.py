@@ -1,16 +1,24 @@
 """Labels and places must equal those of a plain search over all words."""
 
 import re
+from math import ceil
 
 from voltsurvey.llm.licenses import BASE_PHRASES, NOTICES, licensed_documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WRAPPED = {
+    "bsd": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above""",
+}
 # Texts made up for the test.
 TEXTS = [
     None, "", "---", "Released under the MIT License.", "mit\nlicense MIT-LICENSE, mit the license", "The license of MIT is general, public license",
     "Licensed under the Apache License, Version 2.0.\nGNU General\nPublic License", "x Licensed under CC BY-NC 4.0. x", "Licensed under CC BY 4.0",
     "redistribution and use in source and binary forms with modification", "lıcense mit", "permission is hereby granted to any person",
     "This program is free software: you can redistribute it and/or modify it", "word " * 30_000 + "apache license", "MIT License " * 500,
+    "word " * 70 + WRAPPED["bsd"] + " word" * 70, WRAPPED["isc"], "redistribution and use in source " + "word " * 40 + "binary forms with or without modification are permitted",
 ]
 
 
@@ -22,9 +30,10 @@ def expected(text):
     own = words(text)
     places = [(i, label) for label, p in BASE_PHRASES.items() for i in range(len(own)) if own[i:i + len(p.split())] == p.split()]
     best = {}
-    for line in (text or "").split("\n"):
-        for label, notice in NOTICES:
-            share = len(set(words(line)) & set(notice.split())) / len(set(notice.split()))
+    for label, notice in NOTICES:
+        length = ceil(len(notice.split()) / 0.8 - 1e-9)
+        for i in range(max(1, len(own) - length + 1)):
+            share = len(set(own[i:i + length]) & set(notice.split())) / len(set(notice.split()))
             if share >= 0.8 - 1e-9:
                 best[label] = max(share, best.get(label, 0))
     starts, base = [i for i, _ in places], {label for _, label in places}
@@ -39,6 +48,11 @@ def test_equals_a_plain_search(spark, tmp_path):
     assert got == sorted(((i, *expected(t)) for i, t, _ in rows), key=str)
 
 
+def test_wrapped_notices(spark, tmp_path):
+    spark.createDataFrame(list(WRAPPED.items()), "doc_id string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: (r.labels, r.score) for r in licensed_documents(spark, str(tmp_path)).collect()} == {k: (k, 1.0) for k in WRAPPED}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert licensed_documents(spark, str(tmp_path)).collect() == []

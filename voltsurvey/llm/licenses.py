@@ -8,8 +8,10 @@ become candidates.  Length and position filters drop more of them, and the
 exact share is computed for the rest.
 
 Base phrases take whole documents as blocks and must be found in full; their
-words must then stand side by side.  Notices take single lines as blocks.
-All work is done by Spark's own functions.
+words must then stand side by side.  Notices may be wrapped anywhere: they take
+overlapping runs of words as blocks, whatever the line breaks, and must reach
+the share within about their own length.  All work is done by Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -43,10 +45,9 @@ NOTICES = [
 NOTICE_SHARE = 0.8
 
 
-def words_by_line(text: Column) -> Column:
-    """The words of each line; no word reaches over a line break."""
-    lines = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), "\n")
-    return F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
+def words_of(text: Column) -> Column:
+    """The words of a text, in order."""
+    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
 def literal(words) -> Column:
@@ -55,7 +56,7 @@ def literal(words) -> Column:
 
 def rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
     """The template words, ordered by the number of documents that hold them."""
-    found = docs.select(F.explode(F.array_intersect(F.flatten(words_by_line(F.col("text"))), literal(sorted(vocabulary)))).alias("word"))
+    found = docs.select(F.explode(F.array_intersect(words_of(F.col("text")), literal(sorted(vocabulary)))).alias("word"))
     counts = {r.word: r["count"] for r in found.groupBy("word").count().collect()}  # one row a template word
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
@@ -64,6 +65,12 @@ def needed(words: list[str], share: float) -> int:
     return ceil(round(share * len(words), 9))
 
 
+def span(template: str, share: float) -> int:
+    """How many words in a row may hold the template: its own and, for what is
+    put between them, as many more as the share allows to be missing."""
+    return ceil(round(len(template.split()) / share, 9))
+
+
 def prefix(template: str, share: float, order: list[str]) -> list[str]:
     """The words of which a matching block holds at least one, rarest first."""
     words = sorted(set(template.split()), key=order.index)
@@ -101,6 +108,31 @@ def places(words: Column, phrase: str) -> Column:
                     lambda i: i.isNotNull())
 
 
+def overlapping_runs(words: Column, length: int) -> Column:
+    """Runs of up to 2 x ``length`` words, so that any ``length`` words in a row stand in one."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length - 1, F.lit(0)), F.lit(length))
+    return F.transform(starts, lambda i: F.slice(words, i + 1, 2 * length))
+
+
+def most_held(words: Column, template_words: Column, length: Column) -> Column:
+    """The most distinct template words that ``length`` words in a row hold."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i, length), template_words))))
+
+
+def notices_found(blocks: DataFrame, templates: list[str], share: float, order: list[str]) -> DataFrame:
+    """(block, template, containment) of each notice that a block holds to
+    ``share`` within the notice's span."""
+    def own(values: list[Column]) -> Column:
+        return F.element_at(F.array(*values), F.col("template") + 1)
+
+    distinct = [sorted(set(t.split())) for t in templates]
+    held = most_held(F.col("words"), own([literal(w) for w in distinct]), own([F.lit(span(t, share)) for t in templates]))
+    return (containment_join(blocks, templates, share, order).join(blocks, "block").select("block", "template", held.alias("held"))
+            .where(F.col("held") >= own([F.lit(needed(w, share)) for w in distinct]))
+            .select("block", "template", (F.col("held") / own([F.lit(len(w)) for w in distinct])).alias("containment")))
+
+
 def license_scan(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notices: list[tuple[str, str]] = NOTICES,
                  share: float = NOTICE_SHARE) -> DataFrame:
     """For each row of ``docs``: doc_id, n_words, places (start and label of each
@@ -113,12 +145,14 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notice
     order = rarest_first(docs, vocabulary)
     phrase_keys = sorted({w for p in phrases.values() for w in prefix(p, 1, order)})
     notice_keys = sorted({w for _, n in notices for w in prefix(n, share, order)})
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_by_line(F.col("text")).alias("lines"))
-    whole = F.flatten("lines")
-    scanned = saved(lines.select(
-        "doc_id", "text_hash", F.size(whole).cast("long").alias("n_words"),
-        F.when(F.arrays_overlap(whole, literal(phrase_keys)), whole).alias("whole"),
-        F.filter("lines", lambda line: F.arrays_overlap(line, literal(notice_keys))).alias("lines")), "license-words")
+    longest = max((span(n, share) for _, n in notices), default=1)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
+    words = F.col("words")
+    scanned = saved(texts.select(
+        "doc_id", "text_hash", F.size(words).cast("long").alias("n_words"),
+        F.when(F.arrays_overlap(words, literal(phrase_keys)), words).alias("whole"),
+        F.when(F.arrays_overlap(words, literal(notice_keys)), F.filter(
+            overlapping_runs(words, longest), lambda run: F.arrays_overlap(run, literal(notice_keys)))).alias("runs")), "license-words")
 
     key = F.struct("doc_id", "text_hash")
     documents = scanned.where("whole is not null").select(key.alias("block"), F.col("whole").alias("words")).dropDuplicates(["block"])
@@ -130,10 +164,10 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notice
               .groupBy("block").agg(F.collect_set("template").alias("templates"))
               .join(documents, "block").select("block", in_place.alias("places")))
 
-    blocks = scanned.where(F.size("lines") > 0).select(key.alias("row"), F.explode("lines").alias("words")).distinct()
+    blocks = scanned.where("runs is not null").select(key.alias("row"), F.explode("runs").alias("words")).distinct()
     blocks = blocks.select(F.struct("row", F.xxhash64("words")).alias("block"), "words")
     names = F.element_at(literal([label for label, _ in notices]), F.col("template") + 1)
-    noticed = (containment_join(blocks, [n for _, n in notices], share, order)
+    noticed = (notices_found(blocks, [n for _, n in notices], share, order)
                .groupBy(F.col("block.row").alias("block")).agg(F.collect_set(F.struct(names.alias("label"), "containment")).alias("notices")))
 
     found = placed.join(noticed, "block", "full").select(
