@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltsurvey.functions.text import clean_text, replace_first, whole_number
+from voltsurvey.sources.records import numbered_records, text_fields
 from voltsurvey.sources.sinks import write_csv, write_table
 from voltsurvey.sources.tables import read_table
 from voltsurvey.sql import clean_text_sql, whole_number_sql, with_ctes
@@ -61,6 +62,26 @@ def clean_codebook(rows: DataFrame) -> DataFrame:
         F.col("_head.var_label").alias("var_label"), "value", "value_label")
 
 
+def read_definition_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Codebook lines of a workbook exported as one CSV file per sheet.
+
+    Gives the columns of the codebook lines table: the sheet's name is the
+    file's, and a line's number counts from 1 below the header, blank lines
+    included.  A line break inside a quoted field doesn't end a line.
+    """
+    records = numbered_records(spark, folder).where(F.col("record") > 0)
+    sheet = F.regexp_extract(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"([^/]*)\.csv$", 1)
+    return (records.select(sheet.alias("sheet_name"), F.col("record").cast("int").alias("row_no"),
+                           text_fields(F.col("text"), ["var_name", "var_label", "value", "value_label"]).alias("_f"))
+            .select("sheet_name", "row_no", "_f.*"))
+
+
+def definition_lines(rows: DataFrame) -> DataFrame:
+    """All lines of the residential sheets as cleaned text, spacers included."""
+    return codebook_lines(rows).where(F.col("source").contains(RESIDENTIAL_MARKER)).select(
+        "source", "row_no", "var_name", "var_label", F.col("value_text").alias("value"), "value_label")
+
+
 def survey_codebook_build(spark: SparkSession, tables: str, out_dir: str) -> DataFrame:
     """Build the clean codebook, save it as a typed table and as CSV, and
     return the typed table as reloaded from disk."""
@@ -165,6 +186,10 @@ CODEBOOK_CONFLICTS_SQL = with_ctes(
     """SELECT var_name, value, value_label FROM (
          SELECT *, count(*) OVER (PARTITION BY var_name, value) AS n FROM triples) WHERE n > 1""")
 
+DEFINITION_LINES_SQL = with_ctes(CODEBOOK_LINES_CTE, """
+SELECT source, row_no, var_name, var_label, value_text AS value, value_label
+FROM codebook_lines WHERE source LIKE '%res%'""")
+
 NON_CODED_VARIABLES_SQL = with_ctes(
     CODEBOOK_LINES_CTE,
     """blocks AS (

@@ -4,6 +4,8 @@ recursive catalog of survey data files.
 * The census dictionary file has no header and records of two widths: name
   records carry five fields and value records seven.  An explicit seven-field
   schema pads short records with NULL and keeps every code as text.
+* Census record files have a header, whose columns change in order and number
+  from year to year; they are matched by name, and codes such as ``01`` stay text.
 * Survey exports have a header, pad fields with spaces, write missing values
   as blanks or ``NA``, and quote text with commas, quotes or line breaks.
   Types are inferred from every row, since odd values appear late in files.
@@ -11,13 +13,16 @@ recursive catalog of survey data files.
 
 from __future__ import annotations
 
+import csv
+import functools
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltsurvey.sources.tables import CENSUS_DICTIONARY
+from voltsurvey.sources.tables import CENSUS_DICTIONARY, CENSUS_HOUSEHOLDS
 
 
 def read_census_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,6 +31,41 @@ def read_census_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
 
 
+def header_of(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Column names of one CSV file, in upper case; only its first line is read."""
+    first = spark.read.option("lineSep", "\n").text(file).first()
+    line = first["value"].lstrip("\ufeff").rstrip("\r") if first else ""
+    return tuple(name.strip().upper() for name in next(csv.reader([line], skipinitialspace=True), ()))
+
+
+def read_csv_by_name(spark: SparkSession, files: list[str], schema: T.StructType | str) -> DataFrame:
+    """Files whose columns differ in order and number, as one table.
+
+    Columns are matched by name, whatever its case.  The table has the columns
+    and types of ``schema``: one that a file lacks is null there, and columns
+    that ``schema`` doesn't name are left out.  Files with the same header are
+    read together, in as many tasks as their size asks for.
+    """
+    declared = spark.createDataFrame([], schema).schema
+    types = {f.name.upper(): f.dataType for f in declared}
+    by_header = defaultdict(list)
+    for file in files:
+        by_header[header_of(spark, file)].append(file)
+    parts = [spark.createDataFrame([], declared)]
+    for header, own in by_header.items():
+        if header:
+            columns = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+            rows = (spark.read.schema(columns).option("header", True).option("enforceSchema", True).option("escape", '"')
+                    .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(own))
+            parts.append(rows.select([(F.col(f.name.upper()) if f.name.upper() in header else F.lit(None).cast(f.dataType)).alias(f.name) for f in declared]))
+    return functools.reduce(DataFrame.union, parts)
+
+
+def read_census_csv(spark: SparkSession, root: str, pattern: str = r"^psam_h.*\.csv$") -> DataFrame:
+    """All census dwelling record files below ``root``."""
+    return read_csv_by_name(spark, find_files(spark, root, pattern), CENSUS_HOUSEHOLDS)
+
+
 def read_survey_csv(spark: SparkSession, path: str, multiline: bool = False,
                     conform_to: T.StructType | None = None) -> DataFrame:
     """A survey export with types inferred from all rows.
