@@ -10,12 +10,13 @@ Dictionary order matters where a code is listed twice: the first wins.
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltsurvey.functions.text import first_run, snake_case
-from voltsurvey.operators.decode import literal_map
+from voltsurvey.operators.decode import INLINE_ENTRY_LIMIT, Lookup, build_lookup, decode_columns, unlabelled_codes
 from voltsurvey.operators.profile import constant_columns
 from voltsurvey.sql import snake_case_sql
 
@@ -61,7 +62,7 @@ def value_maps(census: DataFrame, dictionary: DataFrame, constants: list[str] |
                columns: list[str] = EXTRACT_COLUMNS) -> DataFrame:
     """(pums_variable, value, text): single-code labels of the kept, varying
     columns, first label in dictionary order."""
-    constants = constants if constants is not None else constant_names(census)
+    constants = constants if constants is not None else constant_names(census.select(*columns))
     decoded = [c for c in columns if c not in constants and c not in UNDECODED]
     vals = dictionary.where((F.col("identifying_flag") == "VAL") & F.col("pums_variable").isin(decoded)
                             & (F.col("starting_value") == F.col("ending_value")))
@@ -69,34 +70,16 @@ def value_maps(census: DataFrame, dictionary: DataFrame, constants: list[str] |
         F.min_by("description", dict_order()).alias("text"))
 
 
-def collect_maps(maps: DataFrame, limit: int = 50_000) -> dict[str, dict[str, str]]:
-    """The value maps as Python dicts; dictionaries are metadata, but the size
-    is still checked before anything reaches the driver."""
-    rows = maps.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} dictionary labels; decode by join instead")
-    out: dict[str, dict[str, str]] = {}
-    for r in rows:
-        out.setdefault(r["pums_variable"], {})[r["value"]] = r["text"]
-    return out
-
-
 def code_text(col: str) -> Column:
     """A value as the text the dictionary uses: decimal for numbers."""
     return F.col(col).cast("string")
 
 
-def decode_census(df: DataFrame, maps: dict[str, dict[str, str]], unmatched: str = "null") -> DataFrame:
-    """Decode each column that has a map; ``unmatched='keep'`` keeps the text
-    of values without a label instead of NULL."""
-    out = {}
-    for c, m in maps.items():
-        if c not in df.columns:
-            continue
-        key = code_text(c)
-        found = F.try_element_at(literal_map(m), key)
-        out[c] = F.when(key.isNotNull(), F.coalesce(found, key) if unmatched == "keep" else found)
-    return df.withColumns(out)
+def value_lookup(census: DataFrame, dictionary: DataFrame, constants: list[str] | None = None,
+                 limit: int = INLINE_ENTRY_LIMIT) -> Lookup:
+    """Labels of the kept columns that have any."""
+    lookup = build_lookup(value_maps(census, dictionary, constants).toDF("column", "code", "label"), EXTRACT_COLUMNS, limit, empty_labels=True)
+    return replace(lookup, columns=tuple(lookup.named))
 
 
 def new_names(columns: list[str], names: dict[str, str | None]) -> list[str]:
@@ -111,26 +94,21 @@ def new_names(columns: list[str], names: dict[str, str | None]) -> list[str]:
     return out
 
 
-def household_extract(census: DataFrame, dictionary: DataFrame, unmatched: str = "null") -> DataFrame:
-    """Kept columns, decoded and renamed, in one projection (no shuffle)."""
-    constants = constant_names(census)
-    maps = collect_maps(value_maps(census, dictionary, constants))
-    names = {r["pums_variable"]: r["name_use"]
-             for r in column_names(variable_list(census, dictionary, constants)).collect()}
-    kept = decode_census(census.select(*EXTRACT_COLUMNS), maps, unmatched)
-    return kept.toDF(*new_names(EXTRACT_COLUMNS, names))
+def household_extract(census: DataFrame, dictionary: DataFrame, unmatched: str = "null",
+                      limit: int = INLINE_ENTRY_LIMIT) -> DataFrame:
+    """Kept columns, decoded and renamed; ``unmatched='keep'`` keeps the text
+    of values without a label instead of NULL."""
+    kept = census.select(*EXTRACT_COLUMNS)
+    constants = constant_names(kept)
+    names = {r["pums_variable"]: r["name_use"] for r in column_names(variable_list(kept, dictionary, constants)).collect()}
+    decoded = decode_columns(kept, value_lookup(kept, dictionary, constants, limit), None, code_text, keep=unmatched == "keep")
+    return decoded.toDF(*new_names(EXTRACT_COLUMNS, names))
 
 
-def unmapped_values(census: DataFrame, dictionary: DataFrame) -> DataFrame:
+def unmapped_values(census: DataFrame, dictionary: DataFrame, limit: int = INLINE_ENTRY_LIMIT) -> DataFrame:
     """Per decoded column, the values without a single-code label, with counts."""
-    maps = collect_maps(value_maps(census, dictionary))
-    cols = [c for c in EXTRACT_COLUMNS if c in maps]
-    entries = [F.struct(F.lit(c).alias("pums_variable"),
-                        F.when(~F.map_contains_key(literal_map(maps[c]), code_text(c)), code_text(c)).alias("value"))
-               for c in cols]
-    return (census.select(F.explode(F.array(*entries)).alias("_u")).select("_u.*")
-            .where(F.col("value").isNotNull())
-            .groupBy("pums_variable", "value").agg(F.count(F.lit(1)).alias("rows")))
+    kept = census.select(*EXTRACT_COLUMNS)
+    return unlabelled_codes(kept, value_lookup(kept, dictionary, limit=limit), code_text).toDF("pums_variable", "value", "rows")
 
 
 def replicate_weights(census: DataFrame) -> DataFrame:

@@ -133,22 +133,6 @@ def variable_dictionary(clean: DataFrame) -> DataFrame:
         F.countDistinct("value_label").alias("labels"))
 
 
-def code_labels(clean: DataFrame, source: str) -> DataFrame:
-    """Lookup pairs (column, code, label) for one sheet: where a code has
-    several labelled lines, the lowest ``row_no`` wins."""
-    return (clean.where((F.col("source") == source) & F.col("var_name").isNotNull()
-                        & F.col("value_label").isNotNull())
-            .groupBy(F.col("var_name").alias("column"), F.col("value").alias("code"))
-            .agg(F.min_by("value_label", "row_no").alias("label")))
-
-
-def coded_columns(clean: DataFrame, source: str, columns: list[str]) -> list[str]:
-    """Columns of a table that the sheet's codebook names (the coded ones)."""
-    names = {r[0] for r in clean.where((F.col("source") == source) & F.col("var_name").isin(columns))
-             .select("var_name").distinct().collect()}
-    return [c for c in columns if c in names]
-
-
 # ---------------------------------------------------------------- reference SQL
 
 CODEBOOK_LINES_CTE = f"""

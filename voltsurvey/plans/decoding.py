@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltsurvey.operators.decode import INLINE_ENTRY_LIMIT, Lookup, build_lookup, decode_columns, literal_map
-from voltsurvey.plans.codebook import CLEAN_CODEBOOK_CTE, code_labels, coded_columns
+from voltsurvey.operators.decode import INLINE_ENTRY_LIMIT, Lookup, build_lookup, decode_columns, unlabelled_codes
+from voltsurvey.plans.codebook import CLEAN_CODEBOOK_CTE
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE
 from voltsurvey.sql import with_ctes
 
@@ -29,56 +29,27 @@ CODED = {HOUSEHOLD_SOURCE: HOUSEHOLD_CODED, PERSON_SOURCE: PERSON_CODED, VEHICLE
 
 def survey_lookup(codebook: DataFrame, source: str, columns: list[str],
                   limit: int = INLINE_ENTRY_LIMIT) -> Lookup:
-    """Code labels of one sheet for the coded ``columns`` of its table.
-
-    One small job finds both the coded columns (those the sheet names) and
-    their labels: per (column, code), the label on the lowest labelled
-    ``row_no``, NULL when no line labels it.  A lookup over ``limit`` entries
-    stays a DataFrame and decodes by join.
-    """
+    """Code labels of one sheet for the coded ``columns`` of its table: per
+    (column, code), the label on the lowest labelled ``row_no``."""
+    coded = [c for c in columns if c in CODED[source]]
     labelled = F.col("value_label").isNotNull()
-    entries = (codebook.where((F.col("source") == source) & F.col("var_name").isin([c for c in columns if c in CODED[source]]))
+    entries = (codebook.where((F.col("source") == source) & F.col("var_name").isin(coded))
                .groupBy(F.col("var_name").alias("column"), F.col("value").alias("code"))
                .agg(F.min_by("value_label", F.when(labelled, F.col("row_no"))).alias("label")))
-    rows = entries.limit(limit + 1).collect()
-    if len(rows) > limit:
-        coded = coded_columns(codebook, source, columns)
-        return build_lookup(code_labels(codebook, source), coded, limit)
-    names = {r["column"] for r in rows}
-    coded = [c for c in columns if c in CODED[source]]
-    maps: dict[str, dict | None] = {c: {} if c in names else None for c in coded}
-    for r in rows:
-        if r["label"] is not None:
-            maps[r["column"]][r["code"]] = r["label"]
-    return Lookup(maps, code_labels(codebook, source).where(F.col("column").isin(coded)), tuple(coded))
+    return build_lookup(entries, coded, limit)
 
 
 def decode_survey(df: DataFrame, codebook: DataFrame, source: str,
-                  default: str = UNKNOWN_LABEL) -> DataFrame:
+                  default: str = UNKNOWN_LABEL, limit: int = INLINE_ENTRY_LIMIT) -> DataFrame:
     """Every coded answer of ``df`` replaced by its label from sheet ``source``."""
-    return decode_columns(df, survey_lookup(codebook, source, df.columns), default)
+    return decode_columns(df, survey_lookup(codebook, source, df.columns, limit), default)
 
 
-def unknown_codes(df: DataFrame, codebook: DataFrame, source: str, table_name: str) -> DataFrame:
+def unknown_codes(df: DataFrame, codebook: DataFrame, source: str, table_name: str,
+                  limit: int = INLINE_ENTRY_LIMIT) -> DataFrame:
     """Rows per (column, code) whose non-NULL code has no label in the sheet."""
-    lookup = survey_lookup(codebook, source, df.columns)
-    if not lookup.columns:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, code int, rows bigint")
-
-    def unlabelled(c: str):
-        if lookup.maps is None or not lookup.maps[c]:
-            return F.col(c)
-        return F.when(~F.map_contains_key(literal_map(lookup.maps[c]), F.col(c)), F.col(c))
-
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), unlabelled(c).cast("int").alias("code"))
-        for c in lookup.columns])).alias("_a")).select("_a.*").where(F.col("code").isNotNull())
-    if lookup.maps is None:
-        labelled = lookup.table.select(F.col("column").alias("column_name"), "code")
-        long = long.join(labelled, ["column_name", "code"], "left_anti")
-    return (long.groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table_name).alias("table_name"), "column_name", "code", "rows"))
+    found = unlabelled_codes(df, survey_lookup(codebook, source, df.columns, limit))
+    return found.select(F.lit(table_name).alias("table_name"), F.col("column").alias("column_name"), F.col("code").cast("int").alias("code"), "rows")
 
 
 # ---------------------------------------------------------------- reference SQL
