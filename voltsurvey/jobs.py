@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
 from voltsurvey.plans import (
-    census, charging, codebook, decoding, estimation, facts, households, modeling, parking, upserts, vehicles,
+    census, charging, codebook, decoding, estimation, facts, households, matching, modeling, parking, upserts, vehicles,
 )
 from voltsurvey.streaming import households as streams
 from voltsurvey.plans import census_estimates as estimates
@@ -439,6 +439,12 @@ def weighted_charging_shares_by_region(spark: SparkSession, folder: str) -> Data
     return estimation.weighted_charging_shares_by_region(raked, _charging_households(data))
 
 
+def census_survey_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occupied census dwelling with a similar survey household as donor."""
+    data = SurveyData(spark, folder)
+    return matching.census_survey_match(data.census, matching.donors(_charging_households(data), data.vehicles))
+
+
 # ---------------------------------------------------------------- merges, upserts and streams
 
 def survey_vehicle_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

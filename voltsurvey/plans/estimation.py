@@ -46,10 +46,22 @@ def can_charge(ranking_limit: int = CHARGING_RANKING_LIMIT) -> Column:
     return F.coalesce(F.col("any_charging") & (F.col("parking_ranking") <= ranking_limit), F.lit(False))
 
 
+def general_sample(households: DataFrame) -> DataFrame:
+    """Households with a known source that isn't the oversample of ZEV owners."""
+    return households.where(F.col("source").isNotNull() & ~F.col("source").contains("ZEV"))
+
+
+def vehicle_classes(households: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """``households`` with ``vehicle_class``, from their number of distinct vehicles."""
+    counts = vehicles.select("sampno", "vehicle_num").distinct().groupBy("sampno").agg(F.count(F.lit(1)).alias("_v"))
+    return (households.join(counts, "sampno", "left")
+            .withColumn("vehicle_class", vehicle_class(F.coalesce("_v", F.lit(0)))).drop("_v"))
+
+
 def survey_class_shares(charging_households: DataFrame) -> DataFrame:
     """Per housing class of general-sample households: households and the
     share that could charge at home."""
-    rows = charging_households.where(F.col("source").isNotNull() & ~F.col("source").contains("ZEV")) \
+    rows = general_sample(charging_households) \
         .withColumn("housing_class", survey_housing_class(F.col("housing_code"))) \
         .where(F.col("housing_class").isNotNull())
     return rows.groupBy("housing_class").agg(
@@ -136,12 +148,8 @@ def rake_cells(cells: list[tuple[str, str, int]], housing_targets: dict[str, flo
 
 def rake_survey_weights(latest: DataFrame, vehicles: DataFrame, census: DataFrame) -> DataFrame:
     """Raked weights of each household's latest answers (housing known)."""
-    counts = vehicles.select("sampno", "vehicle_num").distinct().groupBy("sampno").agg(
-        F.count(F.lit(1)).alias("_v"))
-    hh = (latest.select("sampno", survey_housing_class(F.col("housing")).alias("housing_class"))
-          .where(F.col("housing_class").isNotNull())
-          .join(counts, "sampno", "left")
-          .withColumn("vehicle_class", vehicle_class(F.coalesce("_v", F.lit(0)))).drop("_v"))
+    hh = vehicle_classes(latest.select("sampno", survey_housing_class(F.col("housing")).alias("housing_class"))
+                         .where(F.col("housing_class").isNotNull()), vehicles)
     cells = [(r["housing_class"], r["vehicle_class"], r["n"])
              for r in hh.groupBy("housing_class", "vehicle_class").agg(F.count(F.lit(1)).alias("n")).collect()]
     h_classes = sorted({c[0] for c in cells})
