@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
 from voltsurvey.plans import (
-    census, charging, codebook, decoding, estimation, facts, households, matching, modeling, parking, upserts, vehicles,
+    census, charging, codebook, decoding, dictionary_audit, estimation, facts, households, matching, modeling, parking, upserts, vehicles,
 )
 from voltsurvey.streaming import households as streams
 from voltsurvey.plans import census_estimates as estimates
@@ -228,6 +228,13 @@ def census_unmapped_values(spark: SparkSession, folder: str) -> DataFrame:
     return census.unmapped_values(data.census, data.dictionary)
 
 
+def census_codebook_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Dwellings behind every code and code range of the dictionary, and the
+    values it doesn't document."""
+    data = SurveyData(spark, folder)
+    return dictionary_audit.codebook_frequencies(data.census, data.dictionary)
+
+
 def census_replicate_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each dwelling's replicate weights as rows."""
     return census.replicate_weights(SurveyData(spark, folder).census)
