@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltsurvey import jobs
-from voltsurvey.operators.merge import merge_into, read_merged
+from voltsurvey.operators.merge import KeyedTable
 from voltsurvey.plans import upserts
-from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS
+from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS, SURVEY_VEHICLES
 from voltsurvey.streaming import households as streams
 
 from tests.compare import assert_same_rows, normalize
@@ -20,6 +20,8 @@ from tests.compare import assert_same_rows, normalize
 CASES = [
     (jobs.survey_vehicle_merge, upserts.VEHICLE_MERGE_SQL),
     (jobs.survey_person_merge, upserts.PERSON_MERGE_SQL),
+    (jobs.survey_household_history, upserts.HOUSEHOLD_HISTORY_SQL),
+    (jobs.household_vehicle_stream_facts, upserts.FACT_TABLE_UPSERT_SQL),
     (jobs.survey_household_stream_upsert, streams.HOUSEHOLD_STREAM_UPSERT_SQL),
     (jobs.daily_response_counts, streams.DAILY_RESPONSE_COUNTS_SQL),
 ]
@@ -44,15 +46,16 @@ def test_fact_table_upsert_matches_reference(spark, small_tables):
 
 def test_merge_is_idempotent_and_split_free(spark, tables):
     vehicles = spark.read.parquet(f"{tables}/survey_vehicles.parquet")
-    once = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    merge_into(spark, once, vehicles, ["vehicle_num"])
-    first = normalize(read_merged(spark, once, vehicles.schema).collect())
-    merge_into(spark, once, vehicles, ["vehicle_num"])
-    assert normalize(read_merged(spark, once, vehicles.schema).collect()) == first
-    split = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    def table():
+        return KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", vehicles.schema, ["vehicle_num"])
+
+    once = table().merge(vehicles)
+    first = normalize(once.read().collect())
+    assert normalize(once.merge(vehicles).read().collect()) == first
+    split = table()
     for part in vehicles.randomSplit([0.3, 0.3, 0.4], seed=7):
-        merge_into(spark, split, part, ["vehicle_num"])
-    assert normalize(read_merged(spark, split, vehicles.schema).collect()) == first
+        split.merge(part).tidy()
+    assert normalize(split.read().collect()) == first
 
 
 def test_latest_wins_whatever_the_arrival_order(spark):
@@ -68,9 +71,8 @@ def test_latest_wins_whatever_the_arrival_order(spark):
     newer = spark.createDataFrame([row(1, t1, 2), row(2, t0, 1)], SURVEY_HOUSEHOLDS)
     older = spark.createDataFrame([row(1, t0, 5), row(1, t0, 5)], SURVEY_HOUSEHOLDS)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/h"
-    merge_into(spark, path, newer, ["sampno"], order="submitted_at")
-    merge_into(spark, path, older, ["sampno"], order="submitted_at")
-    got = {r["sampno"]: r["housing"] for r in read_merged(spark, path, SURVEY_HOUSEHOLDS).collect()}
+    table = KeyedTable(spark, path, SURVEY_HOUSEHOLDS, ["sampno"], order="submitted_at").merge(newer).merge(older)
+    got = {r["sampno"]: r["housing"] for r in table.read().collect()}
     assert got == {1: 2, 2: 1}
 
 
@@ -100,7 +102,7 @@ def test_stream_restart_resumes_without_double_counting(spark, tables):
     assert got.join(want, ["sampno", "submitted_at"], "left_anti").count() == 0
 
 
-@pytest.mark.parametrize("job,sql", CASES[2:], ids=[c[0].__name__ for c in CASES[2:]])
+@pytest.mark.parametrize("job,sql", CASES[4:], ids=[c[0].__name__ for c in CASES[4:]])
 def test_streams_read_a_folder_of_part_files(spark, small_tables, tmp_path, job, sql):
     from tests.conftest import duck_for
 
@@ -109,27 +111,6 @@ def test_streams_read_a_folder_of_part_files(spark, small_tables, tmp_path, job,
     assert_same_rows(job(spark, str(tmp_path)), duck_for(small_tables), sql)
 
 
-def test_merge_of_nothing_of_vanished_keys_and_after_a_crash(spark, tmp_path):
-    path, schema = f"{tmp_path}/t", "k int, v string"
-
-    def table(*rows):
-        return spark.createDataFrame(list(rows), schema)
-
-    def stored():
-        return sorted(tuple(r) for r in read_merged(spark, path, table().schema).collect())
-
-    merge_into(spark, path, table(), ["k"], replace_keys=True)
-    assert stored() == []
-    merge_into(spark, path, table((1, "a"), (1, "b"), (2, "c")), ["k"], replace_keys=True)
-    merge_into(spark, path, table(), ["k"], replace_keys=True, key_set=table((1, None)))
-    assert stored() == [(2, "c")]
-    table((9, "half")).write.parquet(f"{path}/snapshot-000000004")  # a merge that died before it was finished
-    (tmp_path / "t/snapshot-000000004/_SUCCESS").unlink()
-    assert stored() == [(2, "c")]
-    merge_into(spark, path, table((3, "d")), ["k"])
-    assert stored() == [(2, "c"), (3, "d")]
-
-
 def test_fact_table_is_the_same_in_batches(spark, small_tables):
     from voltsurvey.sources.tables import read_table
 
@@ -140,3 +121,45 @@ def test_fact_table_is_the_same_in_batches(spark, small_tables):
     for batch in (households.where("sampno < 0"), households.where(F.col("submitted_at") >= middle), households.where(F.col("submitted_at") < middle)):
         rebuilder.upsert(batch)
     assert normalize(rebuilder.fact_table().collect()) == normalize(jobs.fact_table_upsert(spark, small_tables).collect())
+
+
+def test_history_is_the_same_in_any_deliveries(spark, small_tables, tmp_path):
+    households = spark.read.schema(SURVEY_HOUSEHOLDS).parquet(f"{small_tables}/survey_households.parquet")
+    versions = upserts.household_versions(spark, f"{tmp_path}/versions", households.schema)
+    late = F.lit("2019-04-15").cast("timestamp")
+    for part in (households.where(F.col("submitted_at") >= late), households.where("sampno % 3 = 0"), households.where(F.col("submitted_at") < late)):
+        versions.merge(part).tidy()
+    assert normalize(upserts.household_history(versions.read()).collect()) == normalize(jobs.survey_household_history(spark, small_tables).collect())
+
+
+def test_unchanged_answers_make_no_new_version(spark):
+    # Answers made up for the test.
+    rows = [(1, "2019-01-03", 2, None), (1, "2019-01-01", 2, None), (1, "2019-01-05", None, "x"), (1, "2019-01-06", None, "X"), (1, "2019-01-07", 2, None), (2, "2019-01-01", 1, "")]
+    versions = spark.createDataFrame(rows, "sampno long, submitted_at string, housing int, comments string")
+    got = upserts.household_history(versions).drop("housing").collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, 1, "2019-01-01", "2019-01-05", None), (1, 2, "2019-01-05", "2019-01-06", "x"), (1, 3, "2019-01-06", "2019-01-07", "X"),
+        (1, 4, "2019-01-07", None, None), (2, 1, "2019-01-01", None, "")]
+
+
+@pytest.mark.parametrize("first", ["households", "vehicles"])
+def test_either_stream_can_come_first_and_stop(spark, small_tables, tmp_path, first):
+    """One side arrives whole before the other does, which comes in two parts with a restart in between."""
+    schemas = {"households": SURVEY_HOUSEHOLDS, "vehicles": SURVEY_VEHICLES}
+    second = "vehicles" if first == "households" else "households"
+    sides = {n: spark.read.schema(s).parquet(f"{small_tables}/survey_{n}.parquet") for n, s in schemas.items()}
+    for name in sides:
+        sides[name].limit(0).coalesce(1).write.parquet(f"{tmp_path}/{name}/empty")
+
+    def arrive(name, rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/new")
+        arriving = [streams.table_stream(spark, f"{tmp_path}/{n}/*", s) for n, s in schemas.items()]
+        streams.join_fact_streams(*arriving, f"{tmp_path}/pairs", f"{tmp_path}/checkpoint")
+
+    arrive(first, sides[first])
+    assert streams.vehicle_pairs(spark, f"{tmp_path}/pairs").read().count() == 0
+    late = F.col("submitted_at") >= "2019-04-15" if second == "households" else F.col("vehno") > 1
+    arrive(second, sides[second].where(late))
+    arrive(second, sides[second].where(~late))
+    facts = upserts.facts_of_pairs(streams.vehicle_pairs(spark, f"{tmp_path}/pairs").read(), jobs.SurveyData(spark, small_tables).codebook)
+    assert normalize(facts.collect()) == normalize(jobs.fact_table_upsert(spark, small_tables).collect())

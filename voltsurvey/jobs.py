@@ -20,6 +20,7 @@ from voltsurvey.plans import census_estimates as estimates
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE, SurveyData
 from voltsurvey.session import run_folder
 from voltsurvey.sources.sinks import write_table, write_tsv_report
+from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS, SURVEY_VEHICLES
 
 
 # ---------------------------------------------------------------- codebook
@@ -476,6 +477,29 @@ def fact_table_upsert(spark: SparkSession, folder: str, out_dir: str | None = No
     return rebuilder.fact_table()
 
 
+def survey_household_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All versions of each household's answers, with the time that each held.
+
+    The answers are one delivery to the table of versions; a later one adds
+    only its own rows.  Small files are merged into larger ones, and files that
+    left the table are removed a day later.
+    """
+    data = SurveyData(spark, folder)
+    versions = upserts.household_versions(spark, f"{out_dir or run_folder(spark, 'history')}/versions", data.households.schema)
+    versions.merge(data.households).tidy().clean_up()
+    return upserts.household_history(versions.read())
+
+
+def household_vehicle_stream_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The fact table from two streams, of households and of vehicles; saved."""
+    data = SurveyData(spark, folder)
+    state = out_dir or run_folder(spark, "fact_stream")
+    arriving = [streams.table_stream(spark, f"{folder}/{name}.parquet", schema) for name, schema in
+                (("survey_households", SURVEY_HOUSEHOLDS), ("survey_vehicles", SURVEY_VEHICLES))]
+    streams.join_fact_streams(*arriving, f"{state}/pairs", f"{state}/checkpoint")
+    return _saved(spark, upserts.facts_of_pairs(streams.vehicle_pairs(spark, f"{state}/pairs").read(), data.codebook), "facts", state)
+
+
 def survey_household_stream_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Household answers read as a stream and upserted by sampno."""
     state = out_dir or run_folder(spark, "household_stream")

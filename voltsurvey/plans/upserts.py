@@ -9,14 +9,17 @@ their latest answers and swapped in as a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from voltsurvey.operators.merge import merge_into, read_merged
+from voltsurvey.operators.keys import latest_per_key
+from voltsurvey.operators.merge import KeyedTable
 from voltsurvey.plans import facts, parking
 from voltsurvey.operators.decode import decode_columns
-from voltsurvey.plans.decoding import UNKNOWN_LABEL, survey_lookup
+from voltsurvey.plans.decoding import UNKNOWN_LABEL, decode_survey, survey_lookup
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, VEHICLE_SOURCE
+from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS, SURVEY_VEHICLES
 
 VEHICLE_KEY = ["vehicle_num"]
 PERSON_KEY = ["sampno", "perno"]
@@ -24,13 +27,40 @@ HOUSEHOLD_KEY = ["sampno"]
 
 
 def merge_vehicles(spark: SparkSession, path: str, vehicles: DataFrame) -> DataFrame:
-    merge_into(spark, path, vehicles, VEHICLE_KEY)
-    return read_merged(spark, path, vehicles.schema)
+    return KeyedTable(spark, path, vehicles.schema, VEHICLE_KEY).merge(vehicles).read()
 
 
 def merge_persons(spark: SparkSession, path: str, persons: DataFrame) -> DataFrame:
-    merge_into(spark, path, persons, PERSON_KEY)
-    return read_merged(spark, path, persons.schema)
+    return KeyedTable(spark, path, persons.schema, PERSON_KEY).merge(persons).read()
+
+
+def household_versions(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    """Every questionnaire once, in whatever delivery it came."""
+    return KeyedTable(spark, path, schema, ["sampno", "submitted_at"])
+
+
+def household_history(versions: DataFrame) -> DataFrame:
+    """The versions of each household's answers with the time that each held.
+
+    One that repeats the answers before it is left out.  ``valid_to`` is null
+    for the answers that still hold.
+    """
+    answers = [c for c in versions.columns if c not in ("sampno", "submitted_at")]
+    in_time = Window.partitionBy("sampno").orderBy("submitted_at")
+    said = F.struct(*answers)
+    changed = versions.withColumn("_new", F.row_number().over(in_time) == 1).withColumn(
+        "_new", F.col("_new") | ~said.eqNullSafe(F.lag(said).over(in_time))).where("_new")
+    return changed.select("sampno", F.row_number().over(in_time).alias("version"), F.col("submitted_at").alias("valid_from"),
+                          F.lead("submitted_at").over(in_time).alias("valid_to"), *answers)
+
+
+def facts_of_pairs(pairs: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Fact rows of vehicles that are stored with their household's latest answers."""
+    latest = latest_per_key(pairs.select(*SURVEY_HOUSEHOLDS.fieldNames()), HOUSEHOLD_KEY, "submitted_at")
+    cars = pairs.select(*SURVEY_VEHICLES.fieldNames())
+    return facts.household_vehicle_facts(
+        decode_survey(latest, codebook, HOUSEHOLD_SOURCE), parking.best_parking(latest, parking.parking_options(codebook, latest.columns)),
+        facts.classify_powertrain(decode_survey(cars, codebook, VEHICLE_SOURCE)))
 
 
 class FactRebuilder:
@@ -42,29 +72,30 @@ class FactRebuilder:
 
     def __init__(self, spark: SparkSession, state_dir: str, households: DataFrame, vehicles: DataFrame,
                  codebook: DataFrame):
-        self.spark, self.state_dir, self.vehicles = spark, state_dir, vehicles
-        self.schema = households.schema
+        self.vehicles = vehicles
+        self.households = KeyedTable(spark, f"{state_dir}/households", households.schema, HOUSEHOLD_KEY, order="submitted_at")
         self.household_lookup = survey_lookup(codebook, HOUSEHOLD_SOURCE, households.columns)
         self.vehicle_lookup = survey_lookup(codebook, VEHICLE_SOURCE, vehicles.columns)
         self.options = parking.parking_options(codebook, households.columns)
+        self.facts = KeyedTable(spark, f"{state_dir}/facts", self.fact_rows(households, vehicles).schema, HOUSEHOLD_KEY, groups=True)
+
+    def fact_rows(self, latest: DataFrame, cars: DataFrame) -> DataFrame:
+        return facts.household_vehicle_facts(
+            decode_columns(latest, self.household_lookup, UNKNOWN_LABEL), parking.best_parking(latest, self.options),
+            facts.classify_powertrain(decode_columns(cars, self.vehicle_lookup, UNKNOWN_LABEL)))
 
     def upsert(self, household_batch: DataFrame) -> None:
         """Merge a batch of household answers, then rebuild the fact rows of
         the households in it from their latest answers and the stored vehicles."""
-        households_path, facts_path = f"{self.state_dir}/households", f"{self.state_dir}/facts"
-        merge_into(self.spark, households_path, household_batch, HOUSEHOLD_KEY, order="submitted_at")
+        self.households.merge(household_batch).tidy()
         changed = household_batch.select(*HOUSEHOLD_KEY).distinct()
-        latest = read_merged(self.spark, households_path, self.schema).join(
-            changed, HOUSEHOLD_KEY, "left_semi")
+        latest = self.households.read().join(changed, HOUSEHOLD_KEY, "left_semi")
         cars = self.vehicles.join(changed, HOUSEHOLD_KEY, "left_semi")
-        new_facts = facts.household_vehicle_facts(
-            decode_columns(latest, self.household_lookup, UNKNOWN_LABEL), parking.best_parking(latest, self.options),
-            facts.classify_powertrain(decode_columns(cars, self.vehicle_lookup, UNKNOWN_LABEL)))
-        self.fact_schema = new_facts.schema
-        merge_into(self.spark, facts_path, new_facts, HOUSEHOLD_KEY, replace_keys=True, key_set=changed)
+        new_facts = self.fact_rows(latest, cars)
+        self.facts.merge(new_facts, replaced=changed).tidy()
 
     def fact_table(self) -> DataFrame:
-        return read_merged(self.spark, f"{self.state_dir}/facts", self.fact_schema).select(*facts.FACT_COLUMNS)
+        return self.facts.read()
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -89,3 +120,13 @@ def _fact_table_sql() -> str:
 FACT_TABLE_UPSERT_SQL = _fact_table_sql()
 VEHICLE_MERGE_SQL = "SELECT DISTINCT * FROM survey_vehicles"
 PERSON_MERGE_SQL = "SELECT DISTINCT * FROM survey_persons"
+_ANSWERS = ", ".join(c for c in SURVEY_HOUSEHOLDS.fieldNames() if c not in ("sampno", "submitted_at"))
+HOUSEHOLD_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT * FROM survey_households QUALIFY row_number() OVER (PARTITION BY sampno, submitted_at) = 1),
+compared AS (
+  SELECT *, row({_ANSWERS}) AS said, lag(row({_ANSWERS})) OVER in_time AS before, row_number() OVER in_time AS n
+  FROM versions WINDOW in_time AS (PARTITION BY sampno ORDER BY submitted_at))
+SELECT sampno, CAST(row_number() OVER in_time AS INTEGER) AS version, submitted_at AS valid_from,
+       lead(submitted_at) OVER in_time AS valid_to, {_ANSWERS}
+FROM compared WHERE n = 1 OR said IS DISTINCT FROM before WINDOW in_time AS (PARTITION BY sampno ORDER BY submitted_at)"""

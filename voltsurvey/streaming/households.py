@@ -1,7 +1,7 @@
-"""Ingest household questionnaires as a stream.
+"""Ingest household questionnaires, and vehicles, as streams.
 
-Questionnaire files land in a folder as fieldwork goes on.  Two streaming
-jobs read them with the table's explicit schema:
+Questionnaire files land in a folder as fieldwork goes on.  The
+streaming jobs read them with the table's explicit schema:
 
 * ``upsert_household_stream`` keeps one current row per household: each
   micro-batch is merged into a keyed table where the latest
@@ -13,7 +13,10 @@ jobs read them with the table's explicit schema:
   its own partials, so nothing is counted twice.  Late rows count in their
   own day however old they are, so no watermark drops them.
 
-Both keep their progress in a checkpoint folder, so a restarted job resumes
+* ``join_fact_streams`` joins arriving households and arriving vehicles,
+  whichever comes first.
+
+All keep their progress in a checkpoint folder, so a restarted job resumes
 after the last committed batch.
 """
 
@@ -21,22 +24,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltsurvey.operators.decode import Lookup, decode_columns
-from voltsurvey.operators.merge import merge_into, read_merged
-from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS
+from voltsurvey.operators.merge import KeyedTable
+from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS, SURVEY_VEHICLES
 
 MICROS_PER_DAY = 86_400_000_000
 
 
 def household_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of household answers: one file, or a folder that files arrive in.
+    """Streaming read of household answers."""
+    return table_stream(spark, path, SURVEY_HOUSEHOLDS, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of one file, or of a folder that files arrive in.
 
     The name goes in as a pattern that only it matches, because Spark's
     stream source takes a plain path for a folder.
     """
     folder, _, name = path.rpartition("/")
-    reader = spark.readStream.schema(SURVEY_HOUSEHOLDS)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder}/{{{name}}}")
@@ -56,16 +65,41 @@ def _run(query_builder, checkpoint: str, available_now: bool):
     return q
 
 
+def household_table(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, table, SURVEY_HOUSEHOLDS, ["sampno"], order="submitted_at")
+
+
 def upsert_household_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Merge each micro-batch into the keyed household table at ``table``."""
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, ["sampno"], order="submitted_at")
+        household_table(batch.sparkSession, table).merge(batch).tidy()
 
     return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def current_households(spark: SparkSession, table: str) -> DataFrame:
-    return read_merged(spark, table, SURVEY_HOUSEHOLDS)
+    return household_table(spark, table).read()
+
+
+def vehicle_pairs(spark: SparkSession, table: str) -> KeyedTable:
+    """Each vehicle with the latest answers of its household."""
+    columns = [*SURVEY_HOUSEHOLDS, *[f for f in SURVEY_VEHICLES if f.name != "sampno"]]
+    return KeyedTable(spark, table, StructType(columns), ["vehicle_num"], order="submitted_at")
+
+
+def join_fact_streams(households: DataFrame, vehicles: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Join both streams on ``sampno`` into the table of ``vehicle_pairs``.
+
+    A vehicle meets every questionnaire of its household, before or after it,
+    and the latest one stays in the table.  As either may have to wait for the
+    other however long, Spark's state keeps every row that has arrived: about
+    the size of both inputs, spread over the shuffle partitions.  Large inputs
+    call for the RocksDB state store, which keeps it on disk.
+    """
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        vehicle_pairs(batch.sparkSession, table).merge(batch).tidy()
+
+    return _run(households.join(vehicles, "sampno").writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def daily_response_stream(stream: DataFrame, region_lookup: Lookup, partials: str, checkpoint: str,
