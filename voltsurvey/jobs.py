@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
 from voltsurvey.plans import (
-    census, charging, codebook, decoding, dictionary_audit, estimation, facts, households, matching, modeling, parking, upserts, vehicles,
+    census, charging, codebook, crosswalk, decoding, dictionary_audit, estimation, facts, households, matching, modeling,
+    parking, uncertainty, upserts, vehicles,
 )
 from voltsurvey.streaming import households as streams
 from voltsurvey.plans import census_estimates as estimates
@@ -188,6 +189,14 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct_counts(SurveyData(spark, folder).census)
 
 
+def census_profile_by_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, NULLs and distinct values of every column per survey year, and a
+    running distinct count, from stored profiles."""
+    path = f"{out_dir or run_folder(spark, 'year_profiles')}/profiles"
+    census.add_year_profiles(SurveyData(spark, folder).census, path)
+    return census.profile_by_year(spark, path)
+
+
 def census_variable_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Dictionary variables present and varying in the dwelling records,
     exported as a tab-separated list."""
@@ -372,6 +381,12 @@ def top_vehicle_makes(spark: SparkSession, folder: str) -> DataFrame:
     return vehicles.top_vehicle_makes(data.vehicles, data.make_codes)
 
 
+def vehicle_make_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes of the older survey's lookup matched to those of the codebook."""
+    data = SurveyData(spark, folder)
+    return crosswalk.vehicle_make_crosswalk(data.make_codes, data.codebook)
+
+
 def _vehicle_households(data: SurveyData) -> DataFrame:
     return vehicles.with_household(_powertrains(data), _charging_households(data)
                                    .select("sampno", "region", "housing", "any_charging", "parking_ranking"))
@@ -434,6 +449,22 @@ def home_charging_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return estimation.home_charging_by_area(data.census, estimation.survey_class_shares(_charging_households(data)))
 
 
+def charging_access_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional charging shares of vehicles with standard errors and intervals."""
+    return uncertainty.charging_access_intervals(fact_table_upsert(spark, folder))
+
+
+def charging_access_by_county_and_housing(spark: SparkSession, folder: str) -> DataFrame:
+    """Household charging shares per county and housing type, steadied where few answered."""
+    return uncertainty.charging_access_by_county_and_housing(_charging_households(SurveyData(spark, folder)))
+
+
+def charging_access_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds of charging at home by household trait, the other traits held equal."""
+    data = SurveyData(spark, folder)
+    return uncertainty.charging_access_odds(estimation.vehicle_classes(_charging_households(data), data.vehicles))
+
+
 def rake_survey_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Survey household weights raked to census housing and vehicle totals."""
     data = SurveyData(spark, folder)

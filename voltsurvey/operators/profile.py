@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltsurvey.operators.decode import sql_ident, sql_literal
@@ -20,6 +20,8 @@ from voltsurvey.operators.decode import sql_ident, sql_literal
 CHUNK_COLUMNS = 20
 # Columns whose estimated distinct count is at most this are recounted exactly.
 EXACT_RECOUNT_LIMIT = 1000
+# Sketches of 2**14 buckets: standard error below 1 %, and exact for small counts.
+SKETCH_BITS = 14
 
 
 def column_chunks(columns: list[str], size: int = CHUNK_COLUMNS) -> list[list[str]]:
@@ -100,3 +102,23 @@ def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, rsd:
     value = F.when(F.col("pums_variable").isin(small), F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
     return est.select("pums_variable", value.cast("bigint").alias("approx_uniques"),
                       (value <= 1).alias("constant_flag"))
+
+
+def group_profiles(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """Per value of ``group`` and column: rows, NULLs, and a sketch of the
+    different values that can be merged with those of other rows."""
+    parts = []
+    for chunk in column_chunks(columns):
+        pairs = ", ".join(f"named_struct('name', {sql_literal(c)}, 'value', CAST({sql_ident(c)} AS STRING))" for c in chunk)
+        parts.append(df.selectExpr(sql_ident(group) + " AS _group", f"inline(array({pairs}))").groupBy("_group", "name").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(F.col("value").isNull()).alias("missing"),
+            F.hll_sketch_agg(F.concat(F.lit("="), "value"), SKETCH_BITS).alias("sketch")))  # sketches skip empty texts
+    return _stack(parts).withColumnRenamed("_group", group)
+
+
+def merged_profiles(profiles: DataFrame, group: str) -> DataFrame:
+    """Profiles of the same group and column as one, with the number of
+    different values in the group, and in it and all groups before it."""
+    own = profiles.groupBy(group, "name").agg(F.sum("records").alias("records"), F.sum("missing").alias("missing"), F.hll_union_agg("sketch").alias("sketch"))
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("name").orderBy(group))
+    return own.select(group, "name", "records", "missing", F.hll_sketch_estimate("sketch").alias("distinct_values"), F.hll_sketch_estimate(so_far).alias("distinct_so_far"))

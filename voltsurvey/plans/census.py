@@ -12,12 +12,12 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsurvey.functions.text import first_run, snake_case
 from voltsurvey.operators.decode import INLINE_ENTRY_LIMIT, Lookup, build_lookup, decode_columns, unlabelled_codes
-from voltsurvey.operators.profile import constant_columns
+from voltsurvey.operators.profile import constant_columns, group_profiles, merged_profiles
 from voltsurvey.sql import snake_case_sql
 
 # The housing columns kept in the extract, identifiers first.
@@ -119,6 +119,18 @@ def replicate_weights(census: DataFrame) -> DataFrame:
     ])).alias("_w")).select("SERIALNO", "_w.replicate", "_w.weight")
 
 
+def add_year_profiles(records: DataFrame, path: str) -> None:
+    """Profile newly arrived dwelling records by survey year and store that
+    beside the profiles at ``path``; no earlier record is read."""
+    group_profiles(records.withColumn("year", F.substring("SERIALNO", 1, 4)), "year", records.columns).write.mode("append").parquet(path)
+
+
+def profile_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """The stored profiles per year and column, each with a running count of
+    different values over the years so far."""
+    return merged_profiles(spark.read.parquet(path), "year").withColumnRenamed("name", "pums_variable")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _census_columns() -> list[str]:
