@@ -8,7 +8,9 @@ the table as reloaded from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsurvey.operators import profile
@@ -21,7 +23,8 @@ from voltsurvey.plans import census_estimates as estimates
 from voltsurvey.plans.inputs import HOUSEHOLD_SOURCE, PERSON_SOURCE, VEHICLE_SOURCE, SurveyData
 from voltsurvey.session import run_folder
 from voltsurvey.sources.sinks import write_table, write_tsv_report
-from voltsurvey.sources.tables import SURVEY_HOUSEHOLDS, SURVEY_VEHICLES
+from voltsurvey.sources.records import typed_records
+from voltsurvey.sources.tables import SCHEMAS, SURVEY_HOUSEHOLDS, SURVEY_VEHICLES, table_path
 
 
 # ---------------------------------------------------------------- codebook
@@ -172,6 +175,46 @@ def charging_by_vehicle_type(spark: SparkSession, folder: str, out_dir: str | No
         .schema("veh_size string, veh_body string, n bigint, lX_gar string, lX_lot string").csv(path)
 
 
+def load_release(spark: SparkSession, release: str, out_dir: str) -> str:
+    """Load a survey release into tables below ``out_dir``.
+
+    ``release`` holds the answers as ``survey_res_main.csv``,
+    ``survey_res_person.csv`` and ``survey_res_vehicle.csv``, and the codebook
+    as one CSV file per sheet in the folder ``sheets``.
+    """
+    for table, source in (("survey_households", HOUSEHOLD_SOURCE), ("survey_persons", PERSON_SOURCE), ("survey_vehicles", VEHICLE_SOURCE)):
+        write_table(typed_records(spark, f"{release}/{source}.csv", SCHEMAS[table]), table_path(out_dir, table))
+    write_table(codebook.read_definition_sheets(spark, f"{release}/sheets"), table_path(out_dir, "codebook_rows"))
+    return out_dir
+
+
+def _figures(report: DataFrame, name: str, group: Column, measures: list[str]) -> DataFrame:
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return report.select(F.lit(name).alias("report"), group.cast("string").alias("group"), F.explode(values).alias("_v")).select("report", "group", "_v.*")
+
+
+def charging_study(spark: SparkSession, release: str, out_dir: str | None = None) -> DataFrame:
+    """The whole study on a new survey release, from its files to its reports.
+
+    Writes the clean codebook, the fact table and the tab-separated report by
+    vehicle type, and returns every figure of the other reports as
+    (report, group, measure, value).
+    """
+    out = out_dir or run_folder(spark, "study")
+    tables = load_release(spark, release, f"{out}/tables")
+    survey_codebook_build(spark, tables, f"{out}/codebook")
+    rows = household_vehicle_facts(spark, tables, out)
+    write_tsv_report(charging.charging_by_vehicle_type(charging.impute_charging_rates(rows)), f"{out}/report_tsv")
+    reports = {
+        "long_commute_households": (long_commute_households(spark, tables), F.col("two_long_commutes"), ["two_long_commutes"]),
+        "charging_access_by_region": (charging.charging_access_by_region(rows), F.col("region"), ["region"]),
+        "housing_parking_crosstab": (charging.housing_parking_crosstab(rows), F.when(F.col("is_total"), "total").otherwise(F.col("housing")), ["housing", "is_total"]),
+        "charging_summary": (charging.charging_summary(charging.impute_charging_rates(rows)), F.lit(None), []),
+    }
+    parts = [_figures(df, name, group, [c for c in df.columns if c not in labels]) for name, (df, group, labels) in reports.items()]
+    return functools.reduce(DataFrame.union, parts)
+
+
 # ---------------------------------------------------------------- census
 
 def column_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,9 @@ quotation marks precedes continues the record before it.
 
 from __future__ import annotations
 
+import csv
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,3 +61,27 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
 def text_fields(text: F.Column, names: list[str]) -> F.Column:
     """A record's fields as a struct of texts; missing ones are null."""
     return F.from_csv(text, T.StructType([T.StructField(n, T.StringType()) for n in names]).simpleString(), PARSING)
+
+
+def typed_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One table's CSV files with a header, as the columns and types of ``schema``.
+
+    Columns are matched by name.  Surrounding spaces are dropped, a blank field
+    is null, and a time without a zone is UTC.  Free text may hold line breaks,
+    yet a large file is read by many tasks.
+    """
+    records = numbered_records(spark, path)
+    headers = {r.file: tuple(c.strip() for c in next(csv.reader([r.text]), ())) for r in records.where("record = 0").collect()}
+    rows = [spark.createDataFrame([], schema)]
+    for names in set(headers.values()):
+        files = [f for f, own in headers.items() if own == names]
+        fields = records.where((F.col("record") > 0) & F.col("file").isin(files)).select(text_fields(F.col("text"), list(names)).alias("_f")).select("_f.*")
+        rows.append(fields.select([(_typed(F.col(f"`{f.name}`"), f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]))
+    return functools.reduce(DataFrame.union, rows)
+
+
+def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
+    value = F.nullif(F.trim(text), F.lit(""))
+    if dtype == T.TimestampType():
+        value = F.when(value.rlike(r"(Z|[+-]\d\d:?\d\d)$"), value).otherwise(F.concat(value, F.lit("+00:00")))
+    return value.try_cast(dtype)
