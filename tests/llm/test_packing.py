@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from voltsurvey.llm.packing import best_fit_decreasing, pack
+from voltsurvey.llm.bpe import encoded_documents, special_id, tokenizer_json
+from voltsurvey.llm.packing import best_fit_decreasing, pack, packed_documents
 
 
 def plain_best_fit(sizes, length):
@@ -47,3 +48,13 @@ def test_copies_and_null_ids_are_all_packed(spark):
     coded = spark.createDataFrame([(None, [1]), (None, [1]), (3, [1, 2]), (3, [1, 2])], "doc_id long, ids array<int>")
     rows = pack(coded.coalesce(1), 9, 32).collect()
     assert sorted(sum((r.doc_ids for r in rows), []), key=str) == [3, 3, None, None]
+
+
+def test_all_documents_are_packed_whole(spark, small_tables):
+    tokenizer, found = tokenizer_json(), {}
+    for r in packed_documents(spark, small_tables).collect():
+        for start, end, doc, at in zip([0, *r.segment_ends], r.segment_ends, r.doc_ids, r.doc_starts):
+            found.setdefault(doc, {})[at] = r.ids[start:end]
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    want = {r.doc_id: [*(r.ids or []), special_id(tokenizer)] for r in encoded_documents(docs, tokenizer).collect()}
+    assert {d: sum((p[at] for at in sorted(p)), []) for d, p in found.items()} == want

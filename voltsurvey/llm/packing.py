@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from voltsurvey.llm.bpe import encoded_documents, special_id, tokenizer_json
+from voltsurvey.llm.bpe import TextEncoder, parts, special_id, tokenizer_json
 from voltsurvey.llm.staging import read
 
 SEQUENCE_TOKENS = 2048
@@ -106,6 +106,27 @@ def pack_group(doc_ids: pa.Array, ids: pa.ListArray, length: int, pad_id: int) -
     ], ["ids", "positions", "segment_ends", "doc_ids", "doc_starts"])
 
 
+def packed_groups(batches: Iterator[pa.RecordBatch], end_id: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Pack (doc_id, ids) in groups of about GROUP_TOKENS tokens."""
+    def whole(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids = pa.concat_arrays([b["ids"] for b in waiting]).fill_null([])
+        offsets = ids.offsets.to_numpy().astype(np.int64)
+        closed = pa.array(np.insert(ids.flatten().to_numpy(), offsets[1:] - offsets[0], end_id))
+        bounds = pa.array(offsets - offsets[0] + np.arange(len(offsets)), pa.int32())
+        return pack_group(pa.concat_arrays([b["doc_id"] for b in waiting]), pa.ListArray.from_arrays(bounds, closed), length, end_id)
+
+    waiting, tokens = [], 0
+    for batch in batches:
+        for k in range(0, batch.num_rows, 1000):
+            waiting.append(batch.slice(k, 1000))
+            tokens += len(waiting[-1]["ids"].flatten())
+            if tokens >= GROUP_TOKENS:
+                yield whole(waiting)
+                waiting, tokens = [], 0
+    if waiting:
+        yield whole(waiting)
+
+
 def pack(coded: DataFrame, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack (doc_id, ids) into sequences of ``length`` tokens.
 
@@ -113,31 +134,27 @@ def pack(coded: DataFrame, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFr
     sequence has left.  Returns, for each sequence, its ids; their positions,
     which start again at 0 with each segment; the cumulative segment lengths;
     and each segment's document and start therein.  Tasks pack groups of
-    documents on their own, so nothing is shuffled.
+    documents on their own, so nothing is shuffled.  Ids of documents are whole
+    numbers or null.
     """
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, tokens = [], 0
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                waiting.append(batch.slice(k, 1000))
-                tokens += len(waiting[-1]["ids"].flatten())
-                if tokens >= GROUP_TOKENS:
-                    yield whole(waiting)
-                    waiting, tokens = [], 0
-        if waiting:
-            yield whole(waiting)
+    return coded.select("doc_id", "ids").mapInArrow(lambda batches: packed_groups(batches, end_id, length), PACKED)
 
-    def whole(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ids = pa.concat_arrays([b["ids"] for b in waiting]).fill_null([])
-        offsets = ids.offsets.to_numpy().astype(np.int64)
-        closed = pa.array(np.insert(ids.flatten().to_numpy(), offsets[1:] - offsets[0], end_id))
-        bounds = pa.array(offsets - offsets[0] + np.arange(len(offsets)), pa.int32())
-        return pack_group(pa.concat_arrays([b["doc_id"] for b in waiting]), pa.ListArray.from_arrays(bounds, closed), length, end_id)
 
-    return coded.select("doc_id", "ids").mapInArrow(packed, PACKED)
+def pack_texts(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Encode (doc_id, text) and pack the ids, as ``pack`` does, in one step.
+
+    ``tokenizer`` is the content of its file; its special token ends documents.
+    """
+    end_id = special_id(tokenizer)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
+        coded = (pa.RecordBatch.from_arrays([part["doc_id"], encoder.ids(part["text"])], ["doc_id", "ids"]) for batch in batches for part in parts([batch]))
+        return packed_groups(coded, end_id, length)
+
+    return docs.select("doc_id", "text").mapInArrow(packed, PACKED)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """All documents as packed training sequences of 2,048 tokens."""
-    tokenizer = tokenizer_json(tokenizer_path)
-    return pack(encoded_documents(read(spark, folder, "documents"), tokenizer), special_id(tokenizer))
+    return pack_texts(read(spark, folder, "documents"), tokenizer_json(tokenizer_path))
