@@ -3,7 +3,7 @@
 import itertools
 import re
 
-from voltsurvey.llm.urls import RULES, filter_urls, host_word_rule, site_rule, judged_pages
+from voltsurvey.llm.urls import RULES, Rule, filter_urls, host_word_rule, judged_pages, site_rule
 
 # URLs made up for the test.
 URLS = [None, "", "no scheme.org/es/", "http://", "https://ORG/x", "http://org", "http://a.org?x=/es/", "http://notexample.org/es/a", "x://y://example.org/es/"]
@@ -39,3 +39,10 @@ def test_whole_tokens_and_empty_table(spark):
     assert site_rule("block", "example.org/en/1").tokens == ("example", "org", "en")
     assert host_word_rule("free-bets").tokens == ("free", "bets")
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
+
+
+def test_rules_without_a_whole_token_apply(spark):
+    pages = spark.createDataFrame([(1, "http://12.34.56.78/a"), (2, "http://a.org/x"), (3, "http://new.example/x")], "page_id int, url string")
+    rules = [Rule("block", r"^[0-9.]+/", ()), site_rule("block", "new"), site_rule("allow", "a.org/")]
+    got = {r.page_id: (r.rule, r.verdict) for r in filter_urls(pages, rules).collect()}
+    assert got == {1: (None, "block"), 2: ("a.org/", "allow"), 3: ("new", "block")}

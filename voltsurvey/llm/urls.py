@@ -3,7 +3,8 @@
 A rule is a regular expression over host and path, with the whole tokens
 (runs of letters and digits) that every matching URL must hold.  Each rule is
 filed under the one of them that is rarest among the URLs at hand.  A URL's
-tokens fetch its candidate rules, and only those run their expression.
+tokens fetch its candidate rules, and only those run their expression.  A rule
+without such a token is tried on every URL.
 """
 
 from __future__ import annotations
@@ -75,7 +76,11 @@ def judge(addresses: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     counts = tokens.join(literals.select("token").distinct(), "token").groupBy("token").count()
     index = (literals.join(counts, "token", "left").groupBy("number", "verdict", "pattern", "site")
              .agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")))
-    matching = tokens.join(index, "token").where("concat(host, path) rlike pattern")
+    matching = tokens.join(index, "token").where("concat(host, path) rlike pattern").select("host", "path", "verdict", "site")
+    for rule in rules:
+        if not rule.tokens:
+            matching = matching.union(addresses.where(F.concat("host", "path").rlike(rule.pattern))
+                                      .select("host", "path", F.lit(rule.verdict), F.lit(rule.site).cast("string")))
     best = matching.groupBy("host", "path").agg(
         F.max(F.when(F.col("site").isNotNull(), F.struct(F.length("site").alias("length"), "site", "verdict"))).alias("site"),
         F.max("verdict").alias("other"))
