@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from voltsurvey.llm.linededup import alike, band_keys, line_hashes, line_links, runs, signatures, similar, without_repeated_lines
+from voltsurvey.llm.linededup import alike, band_keys, line_hashes, line_links, numbered_runs, runs, signatures, similar, without_repeated_lines
 
 
 def made_up_line(rng, words=12):
@@ -28,6 +28,16 @@ def test_bands_find_similar_lines():
     assert strangers.mean() < 0.01
 
 
+@pytest.mark.parametrize("letters", ["abc ", "".join(map(chr, range(0x4E00, 0x4F40)))])
+def test_runs_are_numbered(letters):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices(letters, k=rng.randint(8, 60))) for _ in range(50)] + ["é" * 30, "aaaaaaaaaaaaa"]
+    line, ids = numbered_runs(lines)
+    own = [set(ids[line == i].tolist()) for i in range(len(lines))]
+    assert list(map(len, own)) == [len(runs(x)) for x in lines] and len(line) == sum(map(len, own))
+    assert all(len(own[i] & own[j]) == len(runs(lines[i]) & runs(lines[j])) for i in range(len(lines)) for j in range(i))
+
+
 def joined(nodes, links):
     """The nodes of each group that the links join."""
     group = {n: {n} for n in nodes}

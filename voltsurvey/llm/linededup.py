@@ -141,6 +141,28 @@ def alike(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series([similar(runs(a), runs(b)) for a, b in zip(first, second)], dtype=bool)
 
 
+def numbered_runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of each line: line numbers in order, and the runs' numbers.
+
+    Up to 256 different characters are numbered, so that a run of eight packs
+    into one 64-bit number; with more, the runs are numbered as texts.
+    """
+    sizes = np.array([len(line) for line in lines])
+    letters, codes = np.unique(np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32), return_inverse=True)
+    if len(letters) <= 256:
+        packed = codes.astype(np.uint64)
+        for step in (1, 2, 4):
+            packed = packed[:-step] << np.uint64(8 * step) | packed[step:]
+        line = np.repeat(np.arange(len(lines)), sizes)
+        inside = line[:len(packed)] == line[SHINGLE - 1:]
+        different, ids = np.unique(packed[inside], return_inverse=True)
+        pairs = np.unique(line[:len(packed)][inside] * len(different) + ids)
+        return pairs // len(different), pairs % len(different)
+    number: dict[str, int] = {}
+    own = [np.array([number.setdefault(run, len(number)) for run in runs(text)]) for text in lines]
+    return np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own)
+
+
 def links_within(group: pd.DataFrame) -> pd.DataFrame:
     """Links (a, b) that join all lines alike among about SMALL_GROUP lines.
 
@@ -148,11 +170,12 @@ def links_within(group: pd.DataFrame) -> pd.DataFrame:
     how many it has in common with every other line.  Each line is linked to
     one of those it is joined with, so there are fewer links than lines.
     """
-    lines, number = group["line"].to_numpy(), {}
-    own = [np.array([number.setdefault(run, len(number)) for run in runs(text)]) for text in group["text"]]
-    sizes, ids = np.array([len(x) for x in own]), np.concatenate(own)
+    lines = group["line"].to_numpy()
+    line, ids = numbered_runs(group["text"].tolist())
+    sizes = np.bincount(line, minlength=len(lines))
+    own = np.split(ids, np.cumsum(sizes)[:-1])
     order = np.argsort(ids, kind="stable")
-    holders = np.split(np.repeat(np.arange(len(own)), sizes)[order], np.cumsum(np.bincount(ids))[:-1])
+    holders = np.split(line[order], np.cumsum(np.bincount(ids))[:-1])
     root = np.arange(len(own))
     for i, x in enumerate(own):
         if (root == root[0]).all():
