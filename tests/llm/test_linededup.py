@@ -28,6 +28,22 @@ def test_bands_find_similar_lines():
     assert strangers.mean() < 0.01
 
 
+@pytest.mark.parametrize("length", [12, 20, 25, 30, 40, 60, 75, 120])
+def test_bands_find_similar_lines_of_every_length(length):
+    rng = random.Random(length)
+    first, second = [], []
+    for _ in range(20_000):
+        line = made_up_line(rng, 30)[:length]
+        at = rng.choice([0, length, rng.randrange(length)])
+        first.append(line)
+        second.append(line[:at] + "".join(rng.choices("xyz", k=rng.randint(1, 1 + length // 12))) + line[at:])
+    own = [(runs(a), runs(b)) for a, b in zip(first, second)]
+    border = [i for i, (a, b) in enumerate(own) if 0.8 <= len(a & b) / len(a | b) < 0.86][:2000]
+    near = border or [i for i, (a, b) in enumerate(own) if similar(a, b)]
+    met = (band_keys(signatures([first[i] for i in near])) == band_keys(signatures([second[i] for i in near]))).any(1)
+    assert len(near) > 300 and met.mean() > 0.97
+
+
 def joined(nodes, links):
     """The nodes of each group that the links join."""
     group = {n: {n} for n in nodes}
@@ -76,7 +92,31 @@ def test_documents(spark):
     found = {r.doc_id: (r.text, r.lines_removed) for r in rows}
     assert len(rows) == 13
     assert found == {
-        1: ("\n".join(texts[1]), 0), 2: ("short\n" + lines[2], 1), 3: ("", 2), 4: (lines[3] + "\nshort", 1), 5: ("\n\n" + lines[4], 0),
+        1: ("\n".join(texts[1]), 0), 2: (lines[2], 2), 3: ("", 2), 4: (lines[3], 2), 5: ("\n\n" + lines[4], 0),
         6: (texts[6][0], 0), 7: ("", 1), 8: (texts[8][0], 0), 9: ("", 1), None: (lines[0], 0), 10: (None, 0), 11: ("", 0)}
     assert all(r.n_chars == len(r.text) for r in rows if r.lines_removed)
     assert without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_documents_as_all_pairs_would_have_them(spark):
+    rng = random.Random(9)
+    originals = [made_up_line(rng, 30)[:rng.choice([1, 5, 9, 14, 22, 35, 60, 150])] for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        own = []
+        for line in rng.choices(originals, k=rng.randint(0, 6)):
+            at = rng.randrange(len(line) + 1)
+            own.append(line[:at] + rng.choice(["", "", "x", "yz"]) + line[at:])
+        texts.append(own)
+    places = [(i, at, line) for i, own in enumerate(texts) for at, line in enumerate(own)]
+    distinct = sorted({line for *_, line in places if line.strip()})
+    sets = [runs(line) for line in distinct]
+    near = [(distinct[i], distinct[j]) for i in range(len(distinct)) for j in range(i) if sets[i] and sets[j] and similar(sets[i], sets[j])]
+    first = {}
+    for group in joined(distinct, near):
+        kept = min((i, at) for i, at, line in places if line in group)
+        first |= dict.fromkeys(group, kept)
+    want = {str(i): "\n".join(line for at, line in enumerate(own) if first.get(line, (i, at)) == (i, at)) for i, own in enumerate(texts)}
+    rows = [(f"{i:04}", "\n".join(own), 0) for i, own in enumerate(texts)]  # ids may be texts
+    got = {str(int(r.doc_id)): r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id string, text string, n_chars int")).collect()}
+    assert got == want

@@ -1,7 +1,7 @@
 """Finding benchmark passages in training text.
 
 Every window of ten consecutive benchmark words goes into a hash set, a bit
-table of fixed size that is sent to all tasks, however large the benchmark is.
+table of 32 MB at most that is sent to all tasks, however large the benchmark is.
 The tasks scan every window of the documents; windows that the table knows
 are then verified by a join on their exact words.  Documents are read once and
 never shuffled for the search.

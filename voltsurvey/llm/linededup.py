@@ -11,7 +11,7 @@ decides, and a distributed union-find joins the links into groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,15 +30,18 @@ SIMILARITY = 0.8
 ROWS, BANDS = 5, 12  # a pair at 0.8 meets in a band with 99 %, one at 0.9 nearly always
 FEW = 4  # lines of a group whose pairs are listed one by one
 SMALL_GROUP = 1000  # lines that one task compares among themselves
-LEAST_CHARS = 20  # shorter lines say too little to count as copies, and always stay
+SET_GROUP = 100  # lines that are compared as sets; in more, each run's holders are counted
+SIGNED_TOGETHER = 250  # lines whose runs fit into a processor's cache
 NONE = np.uint32(0xFFFFFFFF)
 
 
 def signatures(lines: list[str]) -> np.ndarray:
     """The MinHash signature of each line of at least SHINGLE characters.
 
-    All runs are hashed once.  The hash deals a run to one of the signature's
-    places, where the smallest stays; an empty place takes the next one's.
+    All runs are hashed once.  In lines with at least as many runs as a
+    signature has places, the hash deals a run to one place, where the smallest
+    stays; an empty place takes the next one's.  Shorter lines would leave too
+    many places empty, so there each place orders all runs in its own way.
     """
     sizes = np.array([len(line) for line in lines])
     hashes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -51,6 +54,12 @@ def signatures(lines: list[str]) -> np.ndarray:
     least = np.full(len(lines) * places, NONE)
     np.minimum.at(least, line * places + ((hashes >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64), hashes.astype(np.uint32))
     least = least.reshape(-1, places)
+    counts = np.bincount(line, minlength=len(lines))
+    few = np.flatnonzero(counts < places)
+    if len(few):
+        orders = mixed(np.arange(1, places + 1, dtype=np.uint64)) | np.uint64(1)
+        own = orders[:, None] * hashes[counts[line] < places] >> np.uint64(32)
+        least[few] = np.minimum.reduceat(own, np.cumsum(counts[few]) - counts[few], axis=1).T
     short = np.flatnonzero((least == NONE).any(1))
     while len(short):
         part = least[short]
@@ -79,15 +88,23 @@ def line_hashes(lines: list[str]) -> np.ndarray:
 
 
 def lines_of(text: str | None) -> list[tuple[int, str]]:
-    """The numbered lines of a text that take part."""
-    return [(i, line) for i, line in enumerate((text or "").split("\n")) if len(line) >= LEAST_CHARS]
+    """The numbered lines of a text, without blank ones, which part paragraphs."""
+    return [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip()]
+
+
+def keys_of(lines: list[str]) -> np.ndarray:
+    parts = [band_keys(signatures(lines[k:k + SIGNED_TOGETHER])) for k in range(0, len(lines), SIGNED_TOGETHER)]
+    return np.concatenate([np.empty((0, BANDS), np.int64), *parts])
 
 
 def signed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at, line, keys) for each line; keys are null where
-    the line's hash came before in the same part of the batch."""
+    """(doc_id, text_hash, at, line, keys) for each line.
+
+    keys are null where the line's hash came before in the same part of the
+    batch, and in lines too short for a run, which only equal lines are like.
+    """
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for k in range(0, whole.num_rows, 500):
                 batch = whole.slice(k, 500)
@@ -95,23 +112,23 @@ def signed_lines(docs: DataFrame) -> DataFrame:
                 row = pa.array(np.repeat(np.arange(len(numbered)), [len(x) for x in numbered]))
                 lines = [line for own in numbered for _, line in own]
                 hashes = line_hashes(lines)
-                new = np.sort(np.unique(hashes, return_index=True)[1])
-                keys = band_keys(signatures([lines[i] for i in new])) if lines else np.empty((0, BANDS), np.int64)
-                repeated = np.ones(len(lines), bool)
-                repeated[new] = False
-                bounds = pa.array(np.concatenate([[0], np.cumsum(~repeated)]) * BANDS, pa.int32())
-                lists = pa.ListArray.from_arrays(bounds, pa.array(keys.ravel()), mask=pa.array(repeated))
+                signed = np.zeros(len(lines), bool)
+                signed[np.unique(hashes, return_index=True)[1]] = True
+                signed &= np.array([len(line) >= SHINGLE for line in lines], bool)
+                keys = keys_of([lines[i] for i in np.flatnonzero(signed)])
+                bounds = pa.array(np.concatenate([[0], np.cumsum(signed)]) * BANDS, pa.int32())
+                lists = pa.ListArray.from_arrays(bounds, pa.array(keys.ravel()), mask=pa.array(~signed))
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array([i for own in numbered for i, _ in own], pa.int32()),
                     pa.array(hashes.view(np.int64)), lists,
                 ], ["doc_id", "text_hash", "at", "line", "keys"])
 
     return (docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-            .mapInArrow(signed, "doc_id long, text_hash long, at int, line long, keys array<long>"))
+            .mapInArrow(with_keys, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, at int, line long, keys array<long>"))
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, text) of the wanted line hashes."""
+    """(line, text) of the wanted line hashes, a DataFrame's only column."""
     table: BitTable = bit_table(wanted)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,24 +158,41 @@ def alike(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series([similar(runs(a), runs(b)) for a, b in zip(first, second)], dtype=bool)
 
 
-def links_within(group: pd.DataFrame) -> pd.DataFrame:
-    """Links (a, b) that join all lines alike among about SMALL_GROUP lines.
+def comparer(own: list[set[str]]) -> Callable[[int], np.ndarray]:
+    """A function that tells which lines are similar to the i-th, given all lines' runs.
 
-    Each run's holders are listed once; counting them over a line's runs tells
-    how many it has in common with every other line.  Each line is linked to
-    one of those it is joined with, so there are fewer links than lines.
+    With many lines, each run's holders are listed once; counting them over a
+    line's runs tells how many it has in common with every other line.
     """
-    lines, number = group["line"].to_numpy(), {}
-    own = [np.array([number.setdefault(run, len(number)) for run in runs(text)]) for text in group["text"]]
-    sizes, ids = np.array([len(x) for x in own]), np.concatenate(own)
+    if len(own) <= SET_GROUP:
+        return lambda i: np.array([similar(own[i], x) for x in own])
+    number: dict[str, int] = {}
+    numbered = [np.array([number.setdefault(run, len(number)) for run in x]) for x in own]
+    sizes, ids = np.array([len(x) for x in own]), np.concatenate(numbered)
     order = np.argsort(ids, kind="stable")
     holders = np.split(np.repeat(np.arange(len(own)), sizes)[order], np.cumsum(np.bincount(ids))[:-1])
-    root = np.arange(len(own))
-    for i, x in enumerate(own):
-        if (root == root[0]).all():
-            break
-        common = np.bincount(np.concatenate([holders[run] for run in x]), minlength=len(own))
-        joined = np.unique(root[common >= SIMILARITY * (sizes[i] + sizes - common)])
+
+    def near(i: int) -> np.ndarray:
+        common = np.bincount(np.concatenate([holders[run] for run in numbered[i]]), minlength=len(own))
+        return common >= SIMILARITY * (sizes[i] + sizes - common)
+
+    return near
+
+
+def links_within(group: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join all lines alike among about SMALL_GROUP lines.
+
+    The line of middle length is compared with all others first.  Those like it
+    are joined by that, so only the rest must be compared with all lines too.
+    Each line is linked to one of those it is joined with, so there are fewer
+    links than lines.
+    """
+    lines, own = group["line"].to_numpy(), [runs(text) for text in group["text"]]
+    near, root = comparer(own), np.arange(len(own))
+    centre = np.argsort([len(x) for x in own], kind="stable")[len(own) // 2]
+    root[near(centre)] = centre
+    for i in np.flatnonzero(root != centre):
+        joined = np.unique(root[near(i)])
         if len(joined) > 1:
             root[np.isin(root, joined)] = joined[0]
     linked = np.flatnonzero(root != np.arange(len(own)))
@@ -192,7 +226,7 @@ def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     groups = saved(members.distinct()
                    .select("line", F.count("*").over(by_key).alias("n"), F.bit_xor(F.xxhash64("line")).over(by_key).alias("group"))
                    .where("n > 1").distinct(), "line-groups")
-    texts = saved(texts_of(docs, groups.select(F.col("line").alias("wanted")).distinct()), "line-texts")
+    texts = saved(texts_of(docs, saved(groups.select(F.col("line").alias("wanted")).distinct(), "wanted-lines")), "line-texts")
 
     few = groups.where(F.col("n") <= FEW).groupBy("group").agg(F.sort_array(F.collect_list("line")).alias("lines"))
     each = F.flatten(F.transform("lines", lambda a, i: F.transform(F.slice("lines", i + 2, F.size("lines")), lambda b: F.struct(a.alias("line"), b.alias("centre")))))
@@ -214,7 +248,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     to match, and lines_removed.
 
     The line with the smallest doc_id stays, and in it the first.  A document
-    whose lines all stand elsewhere is left with an empty text.  Rows without
+    whose lines all stand elsewhere is left with an empty text.  Blank lines
+    stay, and lines under eight characters go only where equal.  Rows without
     an id, and null texts, stay as they are and take no part.  Rows that share
     id and text count as one document.
     """
@@ -224,7 +259,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "text_hash", "at")
     placed = lines.select("line", place.alias("place")).join(groups, "line", "left").select(F.coalesce("component", "line").alias("group"), "place")
     placed = saved(placed, "line-places")
-    repeated = placed.groupBy("group").agg(F.min("place").alias("kept"), F.max("place").alias("last")).where("kept != last").select("group", "kept")
+    # Written first, so that Spark can split the places of a very common line in the join.
+    repeated = saved(placed.groupBy("group").agg(F.min("place").alias("kept"), F.max("place").alias("last")).where("kept != last").select("group", "kept"), "kept-lines")
     gone = (placed.join(repeated, "group").where("place != kept")
             .groupBy(F.col("place.doc_id").alias("gone_id"), F.col("place.text_hash").alias("gone_hash")).agg(F.collect_set("place.at").alias("gone")))
     found = docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"]), "left")
