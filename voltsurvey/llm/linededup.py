@@ -2,7 +2,7 @@
 
 Lines are compared by their runs of eight characters.  Each line gets a
 MinHash signature; lines that agree in one of its bands are candidates, and
-each band's group is joined as a comparison of all its pairs would join it.
+each group of them is joined as a comparison of all its pairs would join it.
 In large groups all lines are first compared with one centre.  Those like it
 are joined and need no comparing among themselves; those unlike it are compared
 with all others, in blocks spread over tasks.  The exact Jaccard similarity
@@ -200,46 +200,52 @@ def links_within(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def blocks(large: DataFrame) -> DataFrame:
-    """(group, first, second, line): large groups dealt out in pairs of blocks.
+    """(centre, first, second, line): large groups dealt out in pairs of blocks.
 
-    ``large`` has group, line and whether it is joined with the group's centre.
+    ``large`` has centre, line and whether it is joined with the group's centre.
     Every line that is not meets all others of its group in some pair of blocks.
     """
     half = SMALL_GROUP // 2
-    by_group = Window.partitionBy("group")
-    unlike, joined = (F.ceil(F.count_if(x).over(by_group) / half).cast("int") for x in (~F.col("joined"), F.col("joined")))
-    salt = F.xxhash64("line", "group")
+    by_centre = Window.partitionBy("centre")
+    unlike, joined = (F.ceil(F.count_if(x).over(by_centre) / half).cast("int") for x in (~F.col("joined"), F.col("joined")))
+    salt = F.xxhash64("line", "centre")
     block = F.when(F.col("joined"), F.col("u") + F.pmod(salt, F.col("j"))).otherwise(F.pmod(salt, F.col("u"))).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("joined"), F.col("u")).otherwise(F.col("u") + F.col("j")) - 1)
-    return (large.select("group", "line", "joined", unlike.alias("u"), joined.alias("j")).where("u > 0")
-            .select("group", "line", block.alias("block"), F.explode(others).alias("other")).where("block != other")
-            .select("group", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "line"))
+    return (large.select("centre", "line", "joined", unlike.alias("u"), joined.alias("j")).where("u > 0")
+            .select("centre", "line", block.alias("block"), F.explode(others).alias("other")).where("block != other")
+            .select("centre", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "line"))
 
 
-def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (a, b) that join all lines alike in each of the (key, line) groups.
+def line_groups(members: DataFrame) -> DataFrame:
+    """(centre, line, n): lines to compare among themselves, n in a group.
 
-    ``members`` may hold rows twice.  Groups of the same lines, which near
-    copies form in several bands, get the same name and are compared once.
+    ``members`` has (key, line), and may hold rows twice.  A key's centre is its
+    smallest line.  Keys with one centre, which near copies have in several
+    bands, make one group, so a pair that meets in many bands is compared once.
     """
-    by_key, by_group = Window.partitionBy("key"), Window.partitionBy("group")
-    groups = saved(members.distinct()
-                   .select("line", F.count("*").over(by_key).alias("n"), F.bit_xor(F.xxhash64("line")).over(by_key).alias("group"))
-                   .where("n > 1").distinct(), "line-groups")
+    shared = saved(members.groupBy("key").agg(F.min("line").alias("centre"), F.max("line").alias("last"))
+                   .where("centre != last").select("key", "centre"), "shared-keys")
+    return (members.join(shared, "key").select("centre", "line").distinct()
+            .select("centre", "line", F.count("*").over(Window.partitionBy("centre")).alias("n")))
+
+
+def line_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) that join all lines alike that share a key in ``members``."""
+    groups = saved(line_groups(members), "line-groups")
     texts = saved(texts_of(docs, saved(groups.select(F.col("line").alias("wanted")).distinct(), "wanted-lines")), "line-texts")
 
-    few = groups.where(F.col("n") <= FEW).groupBy("group").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    few = groups.where(F.col("n") <= FEW).groupBy("centre").agg(F.sort_array(F.collect_list("line")).alias("lines"))
     each = F.flatten(F.transform("lines", lambda a, i: F.transform(F.slice("lines", i + 2, F.size("lines")), lambda b: F.struct(a.alias("line"), b.alias("centre")))))
-    large = groups.where(F.col("n") > SMALL_GROUP).select("group", "line", F.min("line").over(by_group).alias("centre"))
-    pairs = few.select(F.explode(each).alias("pair")).select("pair.*").union(large.where("line != centre").select("line", "centre")).distinct()
+    large = groups.where(F.col("n") > SMALL_GROUP).select("line", "centre")
+    pairs = few.select(F.explode(each).alias("pair")).select("pair.*").union(large.where("line != centre")).distinct()
     # The last join deals the pairs out by line, so one centre's many lines are compared by many tasks.
     judged = saved(pairs.join(texts.toDF("centre", "b"), "centre").join(texts.toDF("line", "a"), "line")
                    .select("line", "centre", F.pandas_udf(alike, "boolean")("a", "b").alias("alike")), "line-pairs")
 
-    near = large.join(judged, ["line", "centre"], "left").select("group", "line", F.coalesce("alike", F.lit(True)).alias("joined"))
-    whole = groups.where(F.col("n").between(FEW + 1, SMALL_GROUP)).select("group", F.lit(0).alias("first"), F.lit(0).alias("second"), "line")
-    within = (whole.union(blocks(near)).join(texts, "line").select("group", "first", "second", "line", "text")
-              .groupBy("group", "first", "second").applyInPandas(links_within, "a long, b long"))
+    near = large.join(judged, ["line", "centre"], "left").select("centre", "line", F.coalesce("alike", F.lit(True)).alias("joined"))
+    whole = groups.where(F.col("n").between(FEW + 1, SMALL_GROUP)).select("centre", F.lit(0).alias("first"), F.lit(0).alias("second"), "line")
+    within = (whole.union(blocks(near)).join(texts, "line").select("centre", "first", "second", "line", "text")
+              .groupBy("centre", "first", "second").applyInPandas(links_within, "a long, b long"))
     return judged.where("alike").select(F.col("line").alias("a"), F.col("centre").alias("b")).union(within)
 
 
