@@ -55,8 +55,9 @@ def joined(nodes, links):
     return {frozenset(g) for g in group.values()}
 
 
-@pytest.mark.parametrize("small_group", [1000, 40])
-def test_copies_edited_on_their_own_are_joined(spark, monkeypatch, small_group):
+@pytest.mark.parametrize("small_group, cells", [(1000, 1 << 24), (1000, 0), (40, 1 << 24)])
+def test_copies_edited_on_their_own_are_joined(spark, monkeypatch, small_group, cells):
+    monkeypatch.setattr("voltsurvey.llm.linededup.MATRIX_CELLS", cells)  # 0, so that holders are counted
     monkeypatch.setattr("voltsurvey.llm.linededup.SMALL_GROUP", small_group)  # 40, so that groups are split
     rng = random.Random(7)
     lines = []

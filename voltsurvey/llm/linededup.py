@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 ROWS, BANDS = 5, 12  # a pair at 0.8 meets in a band with 99 %, one at 0.9 nearly always
 FEW = 4  # lines of a group whose pairs are listed one by one
 SMALL_GROUP = 1000  # lines that one task compares among themselves
-SET_GROUP = 100  # lines that are compared as sets; in more, each run's holders are counted
+MATRIX_CELLS = 1 << 24  # lines times distinct runs that are compared as a matrix of 64 MB
 SIGNED_TOGETHER = 250  # lines whose runs fit into a processor's cache
 NONE = np.uint32(0xFFFFFFFF)
 
@@ -161,16 +161,22 @@ def alike(first: pd.Series, second: pd.Series) -> pd.Series:
 def comparer(own: list[set[str]]) -> Callable[[int], np.ndarray]:
     """A function that tells which lines are similar to the i-th, given all lines' runs.
 
-    With many lines, each run's holders are listed once; counting them over a
-    line's runs tells how many it has in common with every other line.
+    A matrix of lines and their runs, times itself, counts what all lines have
+    in common.  Where it would get too large, each run's holders are listed, and
+    counted over one line's runs at a time.
     """
-    if len(own) <= SET_GROUP:
-        return lambda i: np.array([similar(own[i], x) for x in own])
     number: dict[str, int] = {}
-    numbered = [np.array([number.setdefault(run, len(number)) for run in x]) for x in own]
-    sizes, ids = np.array([len(x) for x in own]), np.concatenate(numbered)
-    order = np.argsort(ids, kind="stable")
-    holders = np.split(np.repeat(np.arange(len(own)), sizes)[order], np.cumsum(np.bincount(ids))[:-1])
+    ids = np.array([number.setdefault(run, len(number)) for x in own for run in x])
+    sizes = np.array([len(x) for x in own])
+    line = np.repeat(np.arange(len(own)), sizes)
+    if len(own) * len(number) <= MATRIX_CELLS:
+        cells = np.zeros((len(own), len(number)), np.float32)
+        cells[line, ids] = 1
+        shared = cells @ cells.T
+        alike_all = shared >= SIMILARITY * (sizes[:, None] + sizes - shared)
+        return lambda i: alike_all[i]
+    holders = np.split(line[np.argsort(ids, kind="stable")], np.cumsum(np.bincount(ids))[:-1])
+    numbered = np.split(ids, np.cumsum(sizes)[:-1])
 
     def near(i: int) -> np.ndarray:
         common = np.bincount(np.concatenate([holders[run] for run in numbered[i]]), minlength=len(own))
