@@ -3,12 +3,13 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
-from voltsurvey.llm.bpe import TOKENIZER_FILE, bpe_round_trip, decode, encode, tokenizer_json
+from voltsurvey.llm.bpe import TOKENIZER_FILE, TextEncoder, bpe_round_trip, decode, encode, tokenizer_json
 
 # Texts made up for the test: odd spacing, marks, scripts and special tokens.
 TEXTS = [
@@ -48,3 +49,20 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert bpe_round_trip(spark, str(tmp_path)).collect() == []
     assert tokenizer_json().startswith("{")
+
+
+def test_a_piece_is_merged_once(monkeypatch):
+    """However many words hold it, and in whichever array of texts."""
+    encoder, merged = TextEncoder(tokenizer_json()), []
+    model = encoder.encoder.tokenizer.model
+
+    class Counting:
+        def tokenize(self, piece):
+            merged.append(piece)
+            return model.tokenize(piece)
+
+    monkeypatch.setattr(encoder.encoder, "model", Counting())
+    texts = ["Lamp lamp, (lamp) lamp-oil", "LAMP! oil"]
+    got = [encoder.ids(pa.array([text])).to_pylist()[0] for text in texts]
+    assert got == [encoder.encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(merged) == ["!", "(", ")", ",", "-", "lamp", "oil"]

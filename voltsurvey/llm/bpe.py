@@ -1,21 +1,22 @@
-"""BPE encoding and decoding through a table of distinct words.
+"""BPE encoding and decoding through tables of distinct words and pieces.
 
-A text is cut at white space, the distinct words of a task's texts are encoded
-once each, and the ids go back to every place where the word stands.
+A text is cut at white space, the distinct words of 1,000 texts are cut into
+pieces, each distinct piece of a task's texts is encoded once, and the ids go
+back to every place where the word stands.
 This is exact for tokenizers that never merge across white space.  Decoding
 looks up each id's piece and joins the pieces.
 
-The word table belongs to one task, not to the whole corpus: a corpus-wide
+The table of pieces belongs to one task, not to the whole corpus: a corpus-wide
 table would grow with the data, so it could not be broadcast, and shuffling
-every word occurrence to it costs far more than encoding a word again in each
-task.
+every occurrence to it costs far more than encoding a piece again in each task.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -29,11 +30,12 @@ from voltsurvey.llm.staging import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TEXTS_AT_ONCE = 1000
-TABLE_WORDS = 300_000  # a task's word table starts anew beyond
+TABLE_PIECES = 300_000  # a task's table of pieces starts anew beyond
 
-# Printable characters up to U+024F.  Their case and class are the same in
-# every Unicode version, and composing them changes nothing.
-PLAIN_WORD = re.compile("[!-~¡-ɏ]+")
+# Printable characters up to U+024F, but for U+0130, whose lower case is two
+# characters.  Their case and class are the same in every Unicode version, and
+# composing them changes nothing.
+PLAIN_WORD = "^[!-~¡-įı-ɏ]+$"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -55,11 +57,11 @@ def byte_letters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Encodes lists of words that hold no white space.
+    """Encodes arrays of distinct words that hold no white space.
 
     Plain words are lower-cased and cut here by the tokenizer's own pattern,
-    and each distinct piece goes to its merge model.  All other words go
-    through the whole tokenizer, which is slower.
+    which leaves words of letters whole, and each new piece goes to its merge
+    model.  All other words go through the whole tokenizer, which is slower.
     """
 
     def __init__(self, content: str):
@@ -69,61 +71,68 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         pattern = json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces_or_space = regex.compile(f"{pattern}| ")
-        self.letters = byte_letters()
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        ids: list[list[int]] = [[] for _ in words]
-        plain = [i for i, w in enumerate(words) if PLAIN_WORD.fullmatch(w) and "<|" not in w]
-        pieces = self.pieces_or_space.findall(" ".join(words[i] for i in plain).lower())
-        table = {p: self.piece_ids(p) for p in set(pieces) if p != " "}
-        places = iter(plain)
-        at = next(places, None)
-        for piece in pieces:
-            if piece == " ":
-                at = next(places)
-            else:
-                ids[at] += table[piece]
-        known = set(plain)
-        rest = [i for i, w in enumerate(words) if w and i not in known]
-        for k in range(0, len(rest), 1000):
-            part = rest[k:k + 1000]
-            found = self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)
-            for i, encoding in zip(part, found):
-                ids[i] = encoding.ids
-        return ids
-
-    def piece_ids(self, piece: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(
-            "".join(self.letters[b] for b in piece.encode()))]
+        letters = byte_letters() | {ord(" "): " "}
+        self.letters = "".join(letters[b] for b in range(256))
+        self.table: dict[str, bytes] = {}  # the ids of the pieces seen so far
+
+    def encode(self, words: pa.StringArray) -> pa.ListArray:
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN_WORD), pc.match_substring(words, "<|"))
+        letters = pc.and_(plain, pc.utf8_is_alpha(words))
+        whole, cut, rest = (np.flatnonzero(mask) for mask in (letters, pc.and_not(plain, letters), pc.invert(plain)))
+
+        found = pa.array(self.pieces_or_space.findall(" ".join(_strings(words.take(pa.array(cut)))).lower()), pa.string())
+        space = np.asarray(pc.equal(found, " "))
+        pieces = pa.concat_arrays([pc.utf8_lower(words.take(pa.array(whole))), found.filter(pa.array(~space))]).dictionary_encode()
+        ids = self.piece_ids(_strings(pieces.dictionary)) + self.whole_ids(_strings(words.take(pa.array(rest))))
+
+        # Pieces and words that were encoded whole, in the order of their words.
+        word = np.concatenate([whole, cut[np.cumsum(space)[~space]], rest])
+        entry = np.concatenate([pieces.indices, len(pieces.dictionary) + np.arange(len(rest))])
+        return joined(_lists(ids).take(pa.array(entry[np.argsort(word, kind="stable")])),
+                      np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(words)))]))
+
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        if len(self.table) > TABLE_PIECES:
+            self.table = {}
+        new = [p for p in pieces if p not in self.table]
+        spelled = codecs.charmap_decode(" ".join(new).encode(), "strict", self.letters)[0].split(" ")
+        self.table.update((p, array("i", [t.id for t in self.model.tokenize(s)]).tobytes()) for p, s in zip(new, spelled))
+        return [self.table[p] for p in pieces]
+
+    def whole_ids(self, words: list[str]) -> list[bytes]:
+        return [array("i", encoding.ids).tobytes() for k in range(0, len(words), 1000)
+                for encoding in self.tokenizer.encode_batch_fast(words[k:k + 1000], add_special_tokens=False)]
+
+
+def _strings(texts: pa.StringArray) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Neighbouring lists as one: the k-th result joins those from ``bounds[k]`` to ``bounds[k + 1]``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(pa.array(bounds)), lists.values)
 
 
 class TextEncoder:
-    """Token ids of texts, by a table of the words seen so far."""
+    """Token ids of texts, each distinct word of an array encoded once."""
 
     def __init__(self, tokenizer: str):
         self.encoder = WordEncoder(tokenizer)
-        self.table: dict[str, bytes] = {}
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.table) > TABLE_WORDS:
-            self.table = {}
-        new = [w for w in distinct if w not in self.table]
-        self.table.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, self.encoder.encode(new)))
-        ids = [self.table[w] for w in distinct]
-        values = np.frombuffer(b"".join(ids), np.int32)
-        starts = np.cumsum([0, *map(len, ids)]) // 4
-        place = coded.indices.to_numpy()
-        sizes = np.diff(starts)[place]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        take = np.arange(ends[-1]) + np.repeat(starts[place] - ends[:-1], sizes)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values[take]))
+        return joined(self.encoder.encode(coded.dictionary).take(coded.indices), bounds)
 
 
 class Decoder:
