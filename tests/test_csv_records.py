@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from voltsurvey.plans.codebook import CLEAN_CODEBOOK_SQL, CLEAN_COLUMNS, DEFINITION_LINES_SQL, clean_codebook, definition_lines, read_definition_sheets
-from voltsurvey.sources.csv_readers import read_census_csv, read_csv_by_name
+from voltsurvey.sources.csv_readers import read_census_csv, read_csv_by_name, read_survey_csv, survey_table_catalog
 from voltsurvey.sources.records import numbered_records
 from voltsurvey.sources.tables import CENSUS_HOUSEHOLDS
 
@@ -71,3 +71,24 @@ def test_census_files(spark, tables, duck, tmp_path):
     duck.execute(f"COPY (SELECT 'x' AS NEWCOL, {turned} FROM census_households WHERE NP % 2 = 1) TO '{tmp_path}/psam_husb.csv' (HEADER)")
     (tmp_path / "psam_pusa.csv").write_text("RT,SERIALNO\nP,1\n")
     assert_same_rows(read_census_csv(spark, str(tmp_path)), duck, "SELECT * FROM census_households")
+
+
+@pytest.mark.parametrize("large", [1000, 128 << 20])
+def test_survey_files_with_line_breaks(spark, tmp_path, split_size, large, monkeypatch):
+    """Read by many tasks, whether a table is one file or a folder of parts."""
+    monkeypatch.setattr("voltsurvey.sources.csv_readers.LARGE_FILE", large)
+    # Comments made up for the test.
+    rows = [(k, None if k % 7 == 0 else k / 2, ["two\nlines, both kept", 'say "x"', None, "plain"][k % 4]) for k in range(200)]
+    (tmp_path / "a" / "survey_res_person.csv").mkdir(parents=True)
+    for name, part in (("survey_res_main.csv", rows), ("a/survey_res_person.csv/part-0.csv", rows[:90]), ("a/survey_res_person.csv/part-1.csv", rows[90:])):
+        with open(tmp_path / name, "w", newline="") as f:
+            writer = csv.writer(f, lineterminator="\n")
+            writer.writerow(["id", " share", "comments"])
+            writer.writerows([[" " if v is None else v for v in row] for row in part])
+    tables = survey_table_catalog(spark, str(tmp_path))
+    assert sorted(tables) == ["main", "person"]
+    for df in tables.values():
+        assert df.dtypes == [("id", "int"), ("share", "double"), ("comments", "string")]
+        assert sorted(map(tuple, df.collect())) == rows
+    tasks = read_survey_csv(spark, str(tmp_path / "survey_res_main.csv"), multiline=True).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert (split_size, large) != ("300", 1000) or max(tasks) < 200

@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltsurvey.sources.records import numbered_records
 from voltsurvey.sources.tables import CENSUS_DICTIONARY, CENSUS_HOUSEHOLDS
 
 
+LARGE_FILE = 128 << 20  # bytes that one task may read of a file with line breaks
+
+
 def read_census_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     """The headerless dictionary file with its seven named fields."""
     return (spark.read.schema(CENSUS_DICTIONARY).option("header", False).option("quote", '"')
@@ -70,29 +74,42 @@ def read_survey_csv(spark: SparkSession, path: str, multiline: bool = False,
                     conform_to: T.StructType | None = None) -> DataFrame:
     """A survey export with types inferred from all rows.
 
-    ``multiline`` allows quoted line breaks; it keeps each file in one task,
-    so it is off unless a file needs it.  ``conform_to`` then casts the
-    columns it names to their declared types (inference picks the narrowest
-    type that fits, such as int for identifiers that a table keeps as bigint).
+    ``multiline`` allows quoted line breaks.  Such files are read whole, one task
+    per file, up to LARGE_FILE bytes; larger ones are cut into records by many
+    tasks, which takes longer.  ``conform_to`` then casts the columns it names to their declared types
+    (inference picks the narrowest type that fits, such as int for identifiers
+    that a table keeps as bigint).
     """
+    source = path
+    if multiline and _largest_file(spark, path) > LARGE_FILE:  # the reader takes the first record as the header, and leaves out those like it
+        records = numbered_records(spark, path)
+        source = records.where("record = 0").union(records.where("record > 0")).rdd.map(lambda r: r.text)
     df = (spark.read.option("header", True).option("inferSchema", True).option("samplingRatio", 1.0)
             .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
             .option("nullValue", "NA").option("emptyValue", None).option("escape", '"')
-            .option("multiLine", multiline).csv(path))
+            .option("multiLine", multiline).csv(source))
     if conform_to is not None:
         declared = {f.name: f.dataType for f in conform_to.fields}
         df = df.select([F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns])
     return df
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
 def find_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """Paths of files below ``root`` (recursively) whose name matches ``pattern``.
 
+    A table that Spark wrote in parts, ``main.csv/part-...``, counts as one file
+    of the folder's name.
     Only the ``path`` column of the binary-file source is read, so file
     contents are never loaded; the list itself is metadata.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select("path").where(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).rlike(pattern)))
+             .select(F.regexp_replace("path", r"(\.csv)/part-[^/]*$", "$1").alias("path")).distinct()
+             .where(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).rlike(pattern)))
     return sorted(r["path"] for r in files.collect())
 
 
@@ -107,8 +124,7 @@ def survey_table_catalog(spark: SparkSession, root: str, pattern: str = "survey_
     """Load every matching survey file under its short table name.
 
     Raises when two files give the same name, rather than silently keeping
-    one of them.  Free-text answers may hold line breaks, so files are read
-    whole (``multiline``), one task per file.
+    one of them.  Free-text answers may hold line breaks (``multiline``).
     """
     tables: dict[str, str] = {}
     for path in find_files(spark, root, pattern):
