@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 
 import pytest
 
@@ -38,6 +39,15 @@ def test_records_keep_their_numbers(spark, tmp_path, split_size):
     assert sorted(got) == sorted(want)
 
 
+def test_lines_are_not_sorted(spark, tmp_path):
+    """A split's lines are counted as they are read: a sort would hold them all in one task."""
+    (tmp_path / "a.csv").write_text('id,comments\n1,"two\nlines"\n2,plain\n')
+    records = numbered_records(spark, str(tmp_path))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and not re.search(r"Sort \[[^\]]*\bline#", plan)
+    assert sorted((r.record, r.text) for r in records.collect()) == [(0, "id,comments"), (1, '1,"two\nlines"'), (2, "2,plain")]
+
+
 def write_sheets(duck, folder):
     """The codebook lines as one CSV file per sheet, with Python's own writer."""
     for (sheet,) in duck.sql("SELECT DISTINCT sheet_name FROM codebook_rows").fetchall():

@@ -2,17 +2,23 @@
 
 Spark cuts large text files into splits, and a quoted field may hold line
 breaks, so neither a record's number nor where it begins can be told from one
-split alone.  Here every line is read once and saved; each split then reports
-how many lines and quotation marks it holds, and running totals over the splits
-of a file tell what comes before each of them.  A line that an odd number of
-quotation marks precedes continues the record before it.
+split alone.  Here every line is read once and saved with running totals of
+its task; each split then reports how many lines and quotation marks it holds,
+and running totals over the splits of a file tell what comes before each of
+them.  A line that an odd number of quotation marks precedes continues the
+record before it.  Lines are counted in the order they are read, so that none
+are sorted and a task holds one batch of them, however large its split.
 """
 
 from __future__ import annotations
 
 import csv
 import functools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +29,25 @@ from voltsurvey.sources.sinks import write_table
 PARSING = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
 
 
-def _before(splits: Window, column: str) -> F.Column:
-    return F.coalesce(F.sum(column).over(splits), F.lit(0))
+COUNTED = "file string, split bigint, text string, quotes bigint, line bigint, quotes_before bigint, even_before bigint"
+
+
+def _before(column: str) -> F.Column:
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add what comes before each line in its task: lines, quotation marks, and
+    lines that an even number of quotation marks precedes."""
+    lines = marks = even = 0
+    for batch in batches:
+        quotes = pc.count_substring(batch.column("text"), '"').to_numpy(zero_copy_only=False).astype("int64")
+        before = marks + np.cumsum(quotes) - quotes
+        is_even = before % 2 == 0
+        totals = [quotes, lines + np.arange(len(quotes)), before, even + np.cumsum(is_even) - is_even]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, totals)], [*batch.schema.names, "quotes", "line", "quotes_before", "even_before"])
+        lines, marks, even = lines + len(quotes), marks + int(quotes.sum()), even + int(is_even.sum())
 
 
 def numbered_records(spark: SparkSession, path: str) -> DataFrame:
@@ -35,21 +58,21 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     marks are kept as they are.
     """
     read = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(path)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                    F.monotonically_increasing_id().alias("line"), F.col("value").alias("text")))
-    quotes = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
-    lines = spark.read.parquet(write_table(read.withColumn("quotes", quotes), f"{run_folder(spark, 'lines')}/lines"))
-
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    above = Window.partitionBy("file", "split").orderBy("line")
-    quotes_before = (lines.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"))
-                     .select("file", "split", _before(earlier, "quotes").alias("_quotes_before")))
-    marked = lines.join(quotes_before, ["file", "split"]).withColumn(
-        "begins", ((F.col("_quotes_before") + F.sum("quotes").over(above) - F.col("quotes")) % 2 == 0).cast("int"))
-    records_before = (marked.groupBy("file", "split").agg(F.sum("begins").alias("begins"))
-                      .select("file", "split", _before(earlier, "begins").alias("_records_before")))
-    numbered = marked.join(records_before, ["file", "split"]).withColumn(
-        "record", F.col("_records_before") + F.sum("begins").over(above) - 1)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text")))
+    lines = spark.read.parquet(write_table(read.mapInArrow(_counted, COUNTED), f"{run_folder(spark, 'lines')}/lines"))
+
+    # One row per split.  "odd" says that its records begin at lines which an odd number of its task's quotation marks precedes.
+    is_even = F.col("quotes_before") % 2 == 0
+    splits = (lines.groupBy("file", "split").agg(
+        F.sum("quotes").alias("quotes"), F.count_if(is_even).alias("even"), F.count_if(~is_even).alias("uneven"),
+        *[F.min(c).alias(f"first_{c}") for c in ("line", "quotes_before", "even_before")])
+        .withColumn("odd", (_before("quotes") + F.col("first_quotes_before")) % 2 == 1)
+        .withColumn("begins", F.when(F.col("odd"), F.col("uneven")).otherwise(F.col("even")))
+        .select("file", "split", "odd", "first_line", "first_even_before", _before("begins").alias("records_before")))
+    even_before = F.col("even_before") - F.col("first_even_before")
+    begun = F.when(F.col("odd"), F.col("line") - F.col("first_line") - even_before).otherwise(even_before)
+    numbered = (lines.join(F.broadcast(splits), ["file", "split"]).withColumn("begins", (is_even != F.col("odd")).cast("int"))
+                .withColumn("record", F.col("records_before") + begun + F.col("begins") - 1))
 
     whole = (F.col("begins") == 1) & (F.col("quotes") % 2 == 0)
     broken = numbered.where(~whole).groupBy("file", "record").agg(
