@@ -3,7 +3,7 @@
 import re
 from math import ceil
 
-from voltsurvey.llm.licenses import BASE_PHRASES, NOTICES, licensed_documents
+from voltsurvey.llm.licenses import BASE_PHRASES, NOTICES, licensed_documents, words_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WRAPPED = {
@@ -48,6 +48,13 @@ def test_equals_a_plain_search(spark, tmp_path):
     assert got == sorted(((i, *expected(t)) for i, t, _ in rows), key=str)
 
 
+def test_words_are_those_of_a_plain_search(spark):
+    # Texts made up for the test: separators at both ends, and capitals that only a full lower-casing would change.
+    texts = [*TEXTS, " ", "a", "--MIT--", "\x00A\x7fB\n", "ÄPFEL Äpfel", "M\u0130T LICENSE", "LI\u212aE like", "\U0001f600MIT \U0001f600", "\u00a0MIT\u2028LICENSE"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert {r.id: r.words for r in rows.select("id", words_of(rows.text).alias("words")).collect()} == {i: words(t) for i, t in enumerate(texts)}
+
+
 def test_wrapped_notices(spark, tmp_path):
     spark.createDataFrame(list(WRAPPED.items()), "doc_id string, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id: (r.labels, r.score) for r in licensed_documents(spark, str(tmp_path)).collect()} == {k: (k, 1.0) for k in WRAPPED}

License scan splits texts between words

Symptom: op9_licensed_documents took 447 CPU seconds a GB, nearly all of it in two scans that cut texts into words.
Evidence: On 0.1 GB of texts in local mode, matching word by word took 20 s, reading the texts 1 s. The regular expression was run once for each of 27 million words.
Fix: Texts are split at what stands between words. Those of ASCII letters only are lower-cased by lower instead of translate. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1240 -> 303 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.67 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 10933 -> 1220 s, shuffle 0.84 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 6.70 GB, longest task 119 -> 22 s, peak JVM execution memory of a task 173 -> 173 MB; with hot keys, at 0.6 GB of input CPU 460 -> 214 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsurvey.llm.staging import read, saved
-from voltsurvey.llm.wordhash import LOWER, UPPER, WORD
+from voltsurvey.llm.wordhash import BETWEEN_WORDS, LOWER, UPPER
 
 BASE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
@@ -46,8 +46,15 @@ NOTICE_SHARE = 0.8
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    """The words of a text, in order.
+
+    Only A-Z are lower-cased.  ``lower`` does the same to a text without other
+    letters, and in less time than ``translate``.
+    """
+    text = F.coalesce(text, F.lit(""))
+    is_ascii = F.length(text) == F.octet_length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
 def literal(words) -> Column:
