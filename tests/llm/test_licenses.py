@@ -3,6 +3,7 @@
 import re
 from math import ceil
 
+from voltsurvey.llm import licenses
 from voltsurvey.llm.licenses import BASE_PHRASES, NOTICES, licensed_documents, words_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -55,6 +56,16 @@ def test_words_are_those_of_a_plain_search(spark):
     assert {r.id: r.words for r in rows.select("id", words_of(rows.text).alias("words")).collect()} == {i: words(t) for i, t in enumerate(texts)}
 
 
+def test_texts_are_cut_into_words_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plans, calls = [], []
+    monkeypatch.setattr(licenses, "saved", lambda df, name, save=licenses.saved: plans.append(df) or save(df, name))
+    monkeypatch.setattr(licenses, "words_of", lambda text, cut=words_of: calls.append(text) or cut(text))
+    licensed_documents(spark, str(tmp_path))
+    assert len(calls) == 1
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("split(") for df in plans] == [1]
+
+
 def test_wrapped_notices(spark, tmp_path):
     spark.createDataFrame(list(WRAPPED.items()), "doc_id string, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id: (r.labels, r.score) for r in licensed_documents(spark, str(tmp_path)).collect()} == {k: (k, 1.0) for k in WRAPPED}

License scan cuts texts into words once

Symptom: op9_licensed_documents read and split all texts twice; the two scans took nearly all of its 250 CPU seconds a GB.
Evidence: The first scan only counted how many texts hold each template word, the second cut the same texts again to look for candidates. Each took half of the time.
Fix: One scan saves each text's template words, and all words only of texts that hold enough of some template's. The counts and candidates come from that table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1240 -> 303 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.67 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 10933 -> 1220 s, shuffle 0.84 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 6.70 GB, longest task 119 -> 22 s, peak JVM execution memory of a task 173 -> 173 MB; with hot keys, at 0.6 GB of input CPU 460 -> 214 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,6 +7,9 @@ template's first few words in this order, so only blocks with such a word
 become candidates.  Length and position filters drop more of them, and the
 exact share is computed for the rest.
 
+Texts are cut into words once.  What the order needs of them is saved, and all
+words of the texts that hold enough of some template's words to match it.
+
 Base phrases take whole documents as blocks and must be found in full; their
 words must then stand side by side.  Notices may be wrapped anywhere: they take
 overlapping runs of words as blocks, whatever the line breaks, and must reach
@@ -16,6 +19,8 @@ functions.
 
 from __future__ import annotations
 
+import functools
+import operator
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,8 +67,11 @@ def literal(words) -> Column:
 
 
 def rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The template words, ordered by the number of documents that hold them."""
-    found = docs.select(F.explode(F.array_intersect(words_of(F.col("text")), literal(sorted(vocabulary)))).alias("word"))
+    """The template words, ordered by the number of documents that hold them.
+
+    ``docs`` has the template words of each document, once each, as ``known``.
+    """
+    found = docs.select(F.explode("known").alias("word"))
     counts = {r.word: r["count"] for r in found.groupBy("word").count().collect()}  # one row a template word
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
@@ -72,6 +80,12 @@ def needed(words: list[str], share: float) -> int:
     return ceil(round(share * len(words), 9))
 
 
+def holds_enough(known: Column, templates: list[str], share: float) -> Column:
+    """Whether ``known``, a text's template words, has enough of any template's, in whatever order."""
+    wanted = [sorted(set(t.split())) for t in templates]
+    return functools.reduce(operator.or_, [F.size(F.array_intersect(known, literal(w))) >= needed(w, share) for w in wanted], F.lit(False))
+
+
 def span(template: str, share: float) -> int:
     """How many words in a row may hold the template: its own and, for what is
     put between them, as many more as the share allows to be missing."""
@@ -149,20 +163,20 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notice
     text share the result.
     """
     vocabulary = {w for t in [*phrases.values(), *(n for _, n in notices)] for w in t.split()}
-    order = rarest_first(docs, vocabulary)
+    words = F.col("words")
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
+             .withColumn("known", F.array_intersect(words, literal(sorted(vocabulary)))))
+    can_match = holds_enough(F.col("known"), list(phrases.values()), 1) | holds_enough(F.col("known"), [n for _, n in notices], share)
+    scanned = saved(texts.select(
+        "doc_id", "text_hash", F.size(words).cast("long").alias("n_words"), "known", F.when(can_match, words).alias("words")), "license-words")
+    order = rarest_first(scanned, vocabulary)
     phrase_keys = sorted({w for p in phrases.values() for w in prefix(p, 1, order)})
     notice_keys = sorted({w for _, n in notices for w in prefix(n, share, order)})
     longest = max((span(n, share) for _, n in notices), default=1)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
-    words = F.col("words")
-    scanned = saved(texts.select(
-        "doc_id", "text_hash", F.size(words).cast("long").alias("n_words"),
-        F.when(F.arrays_overlap(words, literal(phrase_keys)), words).alias("whole"),
-        F.when(F.arrays_overlap(words, literal(notice_keys)), F.filter(
-            overlapping_runs(words, longest), lambda run: F.arrays_overlap(run, literal(notice_keys)))).alias("runs")), "license-words")
 
     key = F.struct("doc_id", "text_hash")
-    documents = scanned.where("whole is not null").select(key.alias("block"), F.col("whole").alias("words")).dropDuplicates(["block"])
+    matching = scanned.where("words is not null")
+    documents = matching.where(F.arrays_overlap("known", literal(phrase_keys))).select(key.alias("block"), "words").dropDuplicates(["block"])
     labels = list(phrases)
     in_place = F.array_sort(F.flatten(F.array(*(
         F.when(F.array_contains("templates", F.lit(i)), F.transform(places(F.col("words"), phrases[label]), lambda at: F.struct(at.alias("at"), F.lit(label).alias("label"))))
@@ -171,7 +185,8 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = BASE_PHRASES, notice
               .groupBy("block").agg(F.collect_set("template").alias("templates"))
               .join(documents, "block").select("block", in_place.alias("places")))
 
-    blocks = scanned.where("runs is not null").select(key.alias("row"), F.explode("runs").alias("words")).distinct()
+    runs = F.filter(overlapping_runs(words, longest), lambda run: F.arrays_overlap(run, literal(notice_keys)))
+    blocks = matching.where(F.arrays_overlap("known", literal(notice_keys))).select(key.alias("row"), F.explode(runs).alias("words")).distinct()
     blocks = blocks.select(F.struct("row", F.xxhash64("words")).alias("block"), "words")
     names = F.element_at(literal([label for label, _ in notices]), F.col("template") + 1)
     noticed = (notices_found(blocks, [n for _, n in notices], share, order)
