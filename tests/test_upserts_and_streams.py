@@ -76,6 +76,23 @@ def test_latest_wins_whatever_the_arrival_order(spark):
     assert got == {1: 2, 2: 1}
 
 
+def test_one_delivery_is_read_back_without_a_shuffle(spark, tmp_path):
+    # Rows made up for the test: repeated and null keys, and a row without a time.
+    rows = spark.createDataFrame([(1, "a", 1), (1, None, 2), (None, "c", 1), (None, "d", 3), (2, "e", None)], "k int, v string, t int")
+    table = KeyedTable(spark, f"{tmp_path}/t", rows.schema, ["k"], order="t").merge(rows)
+    want = {(1, None, 2), (None, "d", 3), (2, None, None)}
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in table.read().collect()} == want
+    assert {tuple(r) for r in table.merge(rows.where("t = 1")).read().collect()} == want
+    assert {tuple(r) for r in table.tidy().read().collect()} == want
+
+
+def test_answers_and_parking_of_a_household_are_shuffled_together(spark, small_tables):
+    households, vehicles = (spark.read.parquet(f"{small_tables}/survey_{n}.parquet") for n in ("households", "vehicles"))
+    facts = upserts.facts_of_pairs(households.join(vehicles, "sampno"), jobs.SurveyData(spark, small_tables).codebook)
+    assert facts._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 2  # the same one, read by both
+
+
 def test_stream_restart_resumes_without_double_counting(spark, tables):
     """Answers arrive as several files; the job stops after the first files and
     is restarted with more, then once more with nothing new."""

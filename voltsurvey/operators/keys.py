@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str, whole: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
     Written as ``max_by`` aggregates rather than a window so that every map
@@ -14,8 +14,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     partition.  Each column has its own aggregate, so Spark drops those that
     a query does not use, down to the scan.  Rows that tie on (key, order)
     must be copies of each other.
+
+    Each of these aggregates shuffles an order value of its own.  Where all
+    columns are used, ``whole`` keeps them together as one value with one order.
     """
-    best = {c: F.max_by(c, order_col) for c in df.columns if c not in keys}
+    others = [c for c in df.columns if c not in keys]
+    if whole:
+        rows = df.groupBy(*keys).agg(F.max_by(F.struct(*others), order_col).alias("_row"))
+        return rows.select([F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
+    best = {c: F.max_by(c, order_col) for c in others}
     return df.groupBy(*keys).agg(*(b.alias(c) for c, b in best.items())).select(*df.columns)
 
 

@@ -86,17 +86,22 @@ class KeyedTable:
         self.made.add(path)
         rows.write.parquet(path)
 
-    def _rows(self, folders: list[Folder]) -> DataFrame:
-        """Current rows of some folders, with keys that are gone marked as ``_gone``."""
+    def _rows(self, folders: list[Folder], whole: bool = False) -> DataFrame:
+        """Current rows of some folders, with keys that are gone marked as ``_gone``.
+
+        ``whole`` says that all columns will be used.
+        """
         stored = StructType([*self.schema, StructField("_gone", BooleanType())])
         if not folders:
             return self.spark.createDataFrame([], stored)
         rows = self.spark.read.schema(stored).parquet(*[f.path for f in folders])
+        if len(folders) == 1:  # has each key's current rows only, as it was written
+            return rows
         if self.order:
-            return latest_per_key(rows, self.keys, self.order)
+            return latest_per_key(rows, self.keys, self.order, whole)
         rows = rows.withColumn("_merge", F.regexp_extract("_metadata.file_path", r"/rows-\d+-(\d+)-\w+/[^/]*$", 1).cast("long"))
         if not self.groups:
-            return latest_per_key(rows, self.keys, "_merge").drop("_merge")
+            return latest_per_key(rows, self.keys, "_merge", whole).drop("_merge")
         last = rows.groupBy([F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(F.max("_merge").alias("_last"))
         same = functools.reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in self.keys])
         return rows.join(last, same & (F.col("_merge") == F.col("_last"))).select(*self.schema.names, "_gone")
@@ -108,7 +113,7 @@ class KeyedTable:
         """Add ``updates``.  With ``groups``, ``replaced`` names further keys whose rows go."""
         rows = updates.select(*self.schema.names)
         if self.order:
-            rows = latest_per_key(rows, self.keys, self.order)
+            rows = latest_per_key(rows, self.keys, self.order, whole=True)
         elif not self.groups:
             rows = rows.dropDuplicates(self.keys)
         rows = rows.withColumn("_gone", F.lit(False))
@@ -129,7 +134,7 @@ class KeyedTable:
             size, take = size + own, k + 1
         if take > 1:
             newest = folders[-take:]
-            self._write(self._rows(newest), newest[0].first, newest[-1].last)
+            self._write(self._rows(newest, whole=True), newest[0].first, newest[-1].last)
         return self
 
     def clean_up(self, after: float = KEEP_SECONDS) -> list[str]:

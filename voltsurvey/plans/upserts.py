@@ -9,6 +9,8 @@ their latest answers and swapped in as a group.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,8 +57,13 @@ def household_history(versions: DataFrame) -> DataFrame:
 
 
 def facts_of_pairs(pairs: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Fact rows of vehicles that are stored with their household's latest answers."""
-    latest = latest_per_key(pairs.select(*SURVEY_HOUSEHOLDS.fieldNames()), HOUSEHOLD_KEY, "submitted_at")
+    """Fact rows of vehicles that are stored with their household's latest answers.
+
+    The answers and the parking options of a household are read and shuffled together.
+    """
+    used = [c for c in SURVEY_HOUSEHOLDS.fieldNames()
+            if c in (*facts.HOUSEHOLD_FACT_COLUMNS, "submitted_at") or re.match(parking.PARKING_COLUMN, c)]
+    latest = latest_per_key(pairs.select(*used), HOUSEHOLD_KEY, "submitted_at", whole=True)
     cars = pairs.select(*SURVEY_VEHICLES.fieldNames())
     return facts.household_vehicle_facts(
         decode_survey(latest, codebook, HOUSEHOLD_SOURCE), parking.best_parking(latest, parking.parking_options(codebook, latest.columns)),
