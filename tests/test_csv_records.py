@@ -48,6 +48,15 @@ def test_lines_are_not_sorted(spark, tmp_path):
     assert sorted((r.record, r.text) for r in records.collect()) == [(0, "id,comments"), (1, '1,"two\nlines"'), (2, "2,plain")]
 
 
+@pytest.mark.parametrize("comment,scans", [("plain", 1), ('say ""x""', 1), ("two\nlines", 2)])
+def test_lines_are_read_once_if_no_record_has_line_breaks(spark, tmp_path, comment, scans):
+    (tmp_path / "a.csv").write_text(f'id,comments\n1,"{comment}"\n2,\n')
+    records = numbered_records(spark, str(tmp_path))
+    relations = re.findall(r"Relation \[(.*?)\]", records._jdf.queryExecution().optimizedPlan().toString())
+    assert sum("text#" in columns for columns in relations) == scans
+    assert sorted((r.record, r.text) for r in records.collect()) == [(0, "id,comments"), (1, f'1,"{comment}"'), (2, "2,")]
+
+
 def write_sheets(duck, folder):
     """The codebook lines as one CSV file per sheet, with Python's own writer."""
     for (sheet,) in duck.sql("SELECT DISTINCT sheet_name FROM codebook_rows").fetchall():

@@ -6,8 +6,10 @@ split alone.  Here every line is read once and saved with running totals of
 its task; each split then reports how many lines and quotation marks it holds,
 and running totals over the splits of a file tell what comes before each of
 them.  A line that an odd number of quotation marks precedes continues the
-record before it.  Lines are counted in the order they are read, so that none
-are sorted and a task holds one batch of them, however large its split.
+record before it.  What the splits report is saved too; it also tells whether
+any record has line breaks, and so whether lines must be put together.  Lines
+are counted in the order they are read, so that none are sorted and a task
+holds one batch of them, however large its split.
 """
 
 from __future__ import annotations
@@ -59,25 +61,31 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     """
     read = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text")))
-    lines = spark.read.parquet(write_table(read.mapInArrow(_counted, COUNTED), f"{run_folder(spark, 'lines')}/lines"))
+    folder = run_folder(spark, "lines")
+    lines = spark.read.schema(COUNTED).parquet(write_table(read.mapInArrow(_counted, COUNTED), f"{folder}/lines"))
 
     # One row per split.  "odd" says that its records begin at lines which an odd number of its task's quotation marks precedes.
     is_even = F.col("quotes_before") % 2 == 0
-    splits = (lines.groupBy("file", "split").agg(
+    closed = F.col("quotes") % 2 == 0
+    reports = lines.groupBy("file", "split").agg(
         F.sum("quotes").alias("quotes"), F.count_if(is_even).alias("even"), F.count_if(~is_even).alias("uneven"),
+        F.count_if(is_even & closed).alias("whole_even"), F.count_if(~is_even & closed).alias("whole_uneven"),
         *[F.min(c).alias(f"first_{c}") for c in ("line", "quotes_before", "even_before")])
-        .withColumn("odd", (_before("quotes") + F.col("first_quotes_before")) % 2 == 1)
-        .withColumn("begins", F.when(F.col("odd"), F.col("uneven")).otherwise(F.col("even")))
-        .select("file", "split", "odd", "first_line", "first_even_before", _before("begins").alias("records_before")))
+    splits = (spark.read.schema(reports.schema).parquet(write_table(reports, f"{folder}/splits"))
+              .withColumn("odd", (_before("quotes") + F.col("first_quotes_before")) % 2 == 1)
+              .withColumn("begins", F.when(F.col("odd"), F.col("uneven")).otherwise(F.col("even")))
+              .withColumn("broken", F.col("even") + F.col("uneven") > F.when(F.col("odd"), F.col("whole_uneven")).otherwise(F.col("whole_even")))
+              .select("file", "split", "odd", "first_line", "first_even_before", _before("begins").alias("records_before"), "broken"))
     even_before = F.col("even_before") - F.col("first_even_before")
     begun = F.when(F.col("odd"), F.col("line") - F.col("first_line") - even_before).otherwise(even_before)
     numbered = (lines.join(F.broadcast(splits), ["file", "split"]).withColumn("begins", (is_even != F.col("odd")).cast("int"))
                 .withColumn("record", F.col("records_before") + begun + F.col("begins") - 1))
 
-    whole = (F.col("begins") == 1) & (F.col("quotes") % 2 == 0)
-    broken = numbered.where(~whole).groupBy("file", "record").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("split", "line", "text"))), lambda p: p.text), "\n").alias("text"))
-    records = numbered.where(whole).select("file", "record", "text").unionByName(broken)
+    whole = (F.col("begins") == 1) & closed
+    records = numbered.where(whole).select("file", "record", "text")
+    if not splits.where("broken").isEmpty():
+        records = records.unionByName(numbered.where(~whole).groupBy("file", "record").agg(
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("split", "line", "text"))), lambda p: p.text), "\n").alias("text")))
     return records.select("file", "record", F.regexp_replace("text", "^\ufeff|\r$", "").alias("text"))
 
 
